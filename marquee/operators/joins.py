@@ -1,0 +1,97 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+A plain shuffle join sends every row of a key to one task. When a key holds, say, a
+tenth of all rating events, that task does a tenth of the work alone. ``skew_safe_join``
+first finds the keys of the left side that hold more than ``hot_rows`` rows (one
+aggregate over the key columns, partially combined on every task). Only keys above
+that bound are collected, so the list has at most ``rows / hot_rows`` entries and is
+also capped by ``max_hot_keys``; keys beyond the cap simply take the ordinary path.
+
+Rows of hot keys are spread over ``ceil(count / hot_rows)`` salt buckets by a hash of
+the whole row (deterministic, so a recomputed task after a lost executor sends every
+row to the same bucket again), and the right side's rows of those keys are repeated
+once per bucket. All other rows take an ordinary join, which Spark plans as a
+broadcast when the measured size allows and otherwise as a sort-merge join. The result
+is the same bag of rows as ``left.join(right, on, how)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALT = "_marquee_salt"
+_BUCKETS = "_marquee_buckets"
+
+DEFAULT_HOT_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
+    """Keys of ``df`` holding at least ``hot_rows`` rows, with their salt-bucket count.
+
+    Returned as a small local DataFrame (at most ``max_keys`` rows, so safe to
+    broadcast), or None when no key is hot.
+    """
+    spark = df.sparkSession
+    counted = (
+        df.select(*on)
+        .dropna()
+        .groupBy(*on)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= hot_rows)
+        .orderBy(F.desc("_n"))
+        .limit(max_keys)
+        .withColumn(_BUCKETS, F.ceil(F.col("_n") / F.lit(float(hot_rows))).cast("int"))
+        .drop("_n")
+    )
+    rows = counted.collect()
+    if not rows:
+        return None
+    return spark.createDataFrame(rows, counted.schema)
+
+
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """``left.join(right, on, how)`` with hot keys of ``left`` split across tasks.
+
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``: the joins in
+    which every output row comes from one left row, so the left rows of a hot key can
+    be divided freely.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"skew_safe_join does not support how={how!r}")
+    on = list(on)
+    if hot_rows is None:
+        hot_rows = int(left.sparkSession.conf.get("marquee.skew.hotRows", str(DEFAULT_HOT_ROWS)))
+    hot = hot_keys(left, on, hot_rows)
+    if hot is None:
+        return left.join(right, on, how)
+
+    hot = F.broadcast(hot)
+    left_tagged = left.join(hot, on, "left")
+    right_tagged = right.join(hot, on, "left")
+    is_hot_l = F.col(_BUCKETS).isNotNull()
+    is_hot_r = F.col(_BUCKETS).isNotNull()
+
+    left_cols = left.columns
+    left_cold = left_tagged.filter(~is_hot_l).drop(_BUCKETS)
+    right_cold = right_tagged.filter(~is_hot_r).drop(_BUCKETS)
+    cold = left_cold.join(right_cold, on, how)
+
+    left_hot = left_tagged.filter(is_hot_l).withColumn(
+        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col(_BUCKETS))
+    ).drop(_BUCKETS)
+    right_hot = right_tagged.filter(is_hot_r).withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.col(_BUCKETS) - 1))
+    ).drop(_BUCKETS)
+    warm = left_hot.join(right_hot, on + [_SALT], how).drop(_SALT)
+    return cold.unionByName(warm.select(*cold.columns))
