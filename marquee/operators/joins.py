@@ -2,17 +2,21 @@
 
 A plain shuffle join sends every row of a key to one task. When a key holds, say, a
 tenth of all rating events, that task does a tenth of the work alone. ``skew_safe_join``
-first finds the keys of the left side that hold more than ``hot_rows`` rows (one
-aggregate over the key columns, partially combined on every task). Only keys above
-that bound are collected, so the list has at most ``rows / hot_rows`` entries and is
-also capped by ``max_hot_keys``; keys beyond the cap simply take the ordinary path.
-
-Rows of hot keys are spread over ``ceil(count / hot_rows)`` salt buckets by a hash of
-the whole row (deterministic, so a recomputed task after a lost executor sends every
-row to the same bucket again), and the right side's rows of those keys are repeated
-once per bucket. All other rows take an ordinary join, which Spark plans as a
-broadcast when the measured size allows and otherwise as a sort-merge join. The result
-is the same bag of rows as ``left.join(right, on, how)``.
+first finds the keys of the left side that hold at least ``hot_rows`` rows: one
+aggregate over the key columns, partially combined on every task, of which only the
+keys above that bound reach the driver, so the list has at most ``rows / hot_rows``
+entries (and is capped at ``max_hot_keys``; keys beyond the cap take the plain path).
+
+The join then runs once, on the key plus a salt. A row of a hot key gets a salt in
+``[0, ceil(count / hot_rows))`` from a hash of the whole row (deterministic, so a task
+recomputed after a lost executor sends every row to the same place again); the other
+side's rows of that key are repeated once per salt. Every other row gets salt 0 and is
+not repeated. Each input is scanned once and shuffled once, and the result is the same
+bag of rows as ``left.join(right, on, how)``. When no key is hot the plain join runs.
+
+Spark's adaptive execution can also split skewed partitions at run time
+(``spark.sql.adaptive.skewJoin.enabled``); the salting here does not depend on that
+setting, and spreads a hot key even when its partition stays under AQE's size bound.
 """
 
 from __future__ import annotations
@@ -60,38 +64,38 @@ def skew_safe_join(
     on: Sequence[str],
     how: str = "inner",
     hot_rows: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with hot keys of ``left`` split across tasks.
 
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``: the joins in
     which every output row comes from one left row, so the left rows of a hot key can
-    be divided freely.
+    be divided freely. ``hot`` may pass known hot keys (key columns plus a bucket
+    count) to skip the detection pass.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"skew_safe_join does not support how={how!r}")
     on = list(on)
-    if hot_rows is None:
-        hot_rows = int(left.sparkSession.conf.get("marquee.skew.hotRows", str(DEFAULT_HOT_ROWS)))
-    hot = hot_keys(left, on, hot_rows)
+    if hot is None:
+        if hot_rows is None:
+            hot_rows = int(left.sparkSession.conf.get("marquee.skew.hotRows", str(DEFAULT_HOT_ROWS)))
+        hot = hot_keys(left, on, hot_rows)
     if hot is None:
         return left.join(right, on, how)
 
     hot = F.broadcast(hot)
-    left_tagged = left.join(hot, on, "left")
-    right_tagged = right.join(hot, on, "left")
-    is_hot_l = F.col(_BUCKETS).isNotNull()
-    is_hot_r = F.col(_BUCKETS).isNotNull()
-
-    left_cols = left.columns
-    left_cold = left_tagged.filter(~is_hot_l).drop(_BUCKETS)
-    right_cold = right_tagged.filter(~is_hot_r).drop(_BUCKETS)
-    cold = left_cold.join(right_cold, on, how)
-
-    left_hot = left_tagged.filter(is_hot_l).withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col(_BUCKETS))
-    ).drop(_BUCKETS)
-    right_hot = right_tagged.filter(is_hot_r).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.col(_BUCKETS) - 1))
-    ).drop(_BUCKETS)
-    warm = left_hot.join(right_hot, on + [_SALT], how).drop(_SALT)
-    return cold.unionByName(warm.select(*cold.columns))
+    buckets = F.col(_BUCKETS)
+    left_salted = (
+        left.join(hot, on, "left")
+        # Cold keys have one bucket, so their salt is 0; the expression is never null.
+        .withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
+                                  F.coalesce(buckets, F.lit(1))).cast("int"))
+        .drop(_BUCKETS)
+    )
+    right_salted = (
+        right.join(hot, on, "left")
+        .withColumn(_SALT, F.explode(F.when(buckets.isNull(), F.array(F.lit(0)))
+                                     .otherwise(F.sequence(F.lit(0), buckets - 1))))
+        .drop(_BUCKETS)
+    )
+    return left_salted.join(right_salted, on + [_SALT], how).drop(_SALT)

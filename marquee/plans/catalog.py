@@ -31,7 +31,7 @@ from marquee.operators.profile import (
 )
 from marquee.operators.sampling import keyed_sample
 from marquee.plans.sqlbits import film_no, not_nan, num, trunc_int
-from marquee.session import materialize, scratch_path
+from marquee.session import land, materialize, scratch_path
 from marquee.sinks.csv import write_csv, write_csv_and_read
 from marquee.sinks.text import (
     report_lines,
@@ -255,7 +255,8 @@ def run_catalog_job(
     """
     out = output_dir.rstrip("/")
     if input_format == "csv":
-        df = read_csv_text(spark, input_path, CATALOG_TEXT_SCHEMA)
+        # Six outputs read the input: parse the CSV once into a columnar copy.
+        df = land(read_csv_text(spark, input_path, CATALOG_TEXT_SCHEMA), "catalog-landing")
     else:
         df = spark.read.format(input_format).load(input_path).select(*CATALOG_COLUMNS)
 
@@ -272,8 +273,8 @@ def run_catalog_job(
 
     write_csv(profitable_rows(df), f"{out}/profitable", mode)
     write_csv(titles_with_digits(df), f"{out}/digit_titles", mode)
-    joined = join_profitable(df)
-    write_csv(joined, f"{out}/joined", mode)
+    # The recast copy is made from the written join, not by joining again.
+    joined = write_csv_and_read(join_profitable(df), f"{out}/joined", mode)
     write_csv(recast_joined(joined), f"{out}/joined_recast", mode)
     return summary
 
@@ -331,10 +332,8 @@ def ingest_catalog(
     The CSV is parsed once into a landing copy under the shared folder; both outputs
     are then written from that columnar copy instead of parsing the CSV twice.
     """
-    raw = read_csv_text(spark, csv_path, CATALOG_TEXT_SCHEMA)
-    landing = scratch_path(spark, "catalog-landing")
-    raw.write.parquet(landing)
-    typed, bad = typed_catalog(spark.read.schema(CATALOG_TEXT_SCHEMA).parquet(landing))
+    raw = land(read_csv_text(spark, csv_path, CATALOG_TEXT_SCHEMA), "catalog-landing")
+    typed, bad = typed_catalog(raw)
     typed.write.mode(mode).parquet(table_path)
     bad.write.mode(mode).parquet(quarantine_path)
 

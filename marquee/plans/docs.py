@@ -12,7 +12,7 @@ from marquee.operators.joins import skew_safe_join
 from marquee.operators.profile import distinct_values, null_profile
 from marquee.operators.topk import top_k
 from marquee.plans.catalog import write_profile_report
-from marquee.session import materialize, scratch_path
+from marquee.session import land, materialize, scratch_path
 from marquee.sinks.csv import write_csv, write_csv_and_read
 from marquee.sinks.text import write_report, write_text_column
 from marquee.sources.files import read_json_records, read_table
@@ -161,7 +161,8 @@ def run_docs_job(
     """
     out = output_dir.rstrip("/")
     if input_format == "json":
-        df = read_json_records(spark, input_path)
+        # Two outputs read the records: parse the JSON once into a columnar copy.
+        df = land(read_json_records(spark, input_path), "docs-landing")
     else:
         df = spark.read.format(input_format).load(input_path)
 

@@ -28,7 +28,7 @@ from marquee.operators.profile import (
 from marquee.operators.sampling import keyed_side, keyed_split
 from marquee.plans.catalog import write_matrix_report, write_profile_report
 from marquee.plans.sqlbits import not_nan
-from marquee.session import materialize, scratch_path
+from marquee.session import land, materialize, scratch_path
 from marquee.sinks.csv import write_csv, write_csv_and_read
 from marquee.sinks.text import report_lines, write_report, write_scalar_report, write_text_column
 from marquee.sources.files import read_csv_inferred, read_table
@@ -241,7 +241,8 @@ def _file_order():
 
 def _read_manifest(spark: SparkSession, input_path: str, input_format: str) -> DataFrame:
     if input_format == "csv":
-        return read_csv_inferred(spark, input_path)
+        # Inference and every later output would each parse the CSV: parse it once.
+        return land(read_csv_inferred(spark, input_path), "manifest-landing")
     return spark.read.format(input_format).load(input_path)
 
 

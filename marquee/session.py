@@ -46,3 +46,15 @@ def materialize(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def land(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and return the stored copy.
+
+    Jobs that derive several outputs from a text input (CSV, JSON) parse it once this
+    way; every later read is a columnar, column-pruned scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
