@@ -237,6 +237,21 @@ def profitability_report(spark: SparkSession, folder: str, out: str | None = Non
     return run_catalog_job(spark, f"{folder.rstrip('/')}/{CATALOG}.parquet", out, input_format="parquet")
 
 
+def genre_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre named in the ``|``-separated genres text: records, profitable records
+    and their share. Names are trimmed; empty names are skipped."""
+    df = catalog(spark, folder).select(
+        F.explode(F.split(F.col("genres"), r"\|")).alias("genre"),
+        F.coalesce(is_profitable(), F.lit(False)).alias("profitable"),
+    )
+    return (
+        df.withColumn("genre", F.trim("genre")).filter(F.col("genre") != "")
+        .groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("profitable").alias("n_profitable"))
+        .withColumn("share", F.col("n_profitable") / F.col("n_records"))
+    )
+
+
 # -- the catalog job -------------------------------------------------------------------
 
 def run_catalog_job(
@@ -452,3 +467,10 @@ TYPED_INGEST_SQL = (
         for c in CATALOG_COLUMNS
     ) + f" FROM movie_records WHERE {film_no('movie_id')} IS NOT NULL"
 )
+
+GENRE_PROFITABILITY_SQL = (
+    "SELECT genre, count(*)::BIGINT AS n_records, count(*) FILTER (WHERE p)::BIGINT AS n_profitable, "
+    "(count(*) FILTER (WHERE p))::DOUBLE / count(*) AS share FROM ("
+    f"SELECT trim(unnest(string_split(genres, '|'))) AS genre, coalesce({_PROFITABLE}, false) AS p "
+    "FROM movie_records) WHERE genre <> '' GROUP BY genre"
+)

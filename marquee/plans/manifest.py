@@ -237,6 +237,15 @@ def _file_order():
     return Window.orderBy("_at")
 
 
+def survival_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate per ticket class and sex, over every manifest row."""
+    return manifest(spark, folder).groupBy("pclass", "sex").agg(
+        F.count(F.lit(1)).alias("n_passengers"),
+        F.sum("survived").cast("bigint").alias("n_survived"),
+        F.avg(F.col("survived").cast("double")).alias("survival_rate"),
+    )
+
+
 # -- jobs ------------------------------------------------------------------------------
 
 def _read_manifest(spark: SparkSession, input_path: str, input_format: str) -> DataFrame:
@@ -402,3 +411,8 @@ FEATURES_SKIP_INVALID_SQL = (
     f"FROM passengers WHERE pclass IS NOT NULL AND age IS NOT NULL AND {not_nan('age')} AND sib_sp IS NOT NULL "
     f"AND parch IS NOT NULL AND fare IS NOT NULL AND {not_nan('fare')}"
 )
+
+SURVIVAL_BY_GROUP_SQL = (
+    "SELECT pclass, sex, count(*)::BIGINT AS n_passengers, sum(survived)::BIGINT AS n_survived, "
+    "avg(survived::DOUBLE) AS survival_rate FROM passengers GROUP BY pclass, sex"
+)

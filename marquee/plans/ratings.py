@@ -230,6 +230,47 @@ def late(spark: SparkSession, folder: str, hours: int = 1) -> DataFrame:
     return ratings(spark, folder).filter(is_late(hours))
 
 
+def per_event(df: DataFrame) -> DataFrame:
+    """One row per ``rating_id`` with the values every copy shares."""
+    return df.groupBy("rating_id").agg(
+        F.first("user_id").alias("user_id"), F.first("movie_id").alias("movie_id"),
+        F.max("rating").alias("rating"), F.min("rated_at").alias("rated_at"),
+    )
+
+
+def film_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rated film: distinct events, rated events, mean rating and the least catalog
+    title. Events are reduced to one row per film before meeting the catalog, so the
+    hot film is one row by then."""
+    per_film = per_event(ratings(spark, folder)).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    titles = (catalog_films(catalog(spark, folder), "title").filter(F.col("title").isNotNull())
+              .groupBy("movie_id").agg(F.min("title").alias("title")))
+    return per_film.join(titles, "movie_id", "left").select(
+        "movie_id", "title", "n_events", "n_rated", "mean_rating")
+
+
+def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: distinct events, rated events, mean rating, first and last rating time.
+    Very active users are combined on every task before the shuffle."""
+    return per_event(ratings(spark, folder)).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"),
+    )
+
+
+def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month of ``rated_at`` (``yyyy-MM``): distinct events, rated events
+    and their mean rating."""
+    return per_event(ratings(spark, folder)).groupBy(
+        F.date_format("rated_at", "yyyy-MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
+          F.avg("rating").alias("mean_rating"))
+
+
 # -- the merge -------------------------------------------------------------------------
 
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str,
@@ -337,3 +378,22 @@ STREAM_COUNTS_SQL = (
     "count(*) FILTER (WHERE received_at > rated_at + INTERVAL 1 HOUR)::BIGINT AS n_late, "
     f"count(*) FILTER (WHERE rating IS NULL)::BIGINT AS n_no_rating FROM ({MERGED_TABLE_SQL})"
 )
+
+_PER_EVENT = ("SELECT rating_id, any_value(user_id) AS user_id, any_value(movie_id) AS movie_id, "
+              "max(rating) AS rating, min(rated_at) AS rated_at FROM ratings GROUP BY rating_id")
+
+FILM_STATS_SQL = (
+    "SELECT e.movie_id, (SELECT min(title) FROM (" + _FILMS + ") f WHERE f.movie_id = e.movie_id) AS title, "
+    "count(*)::BIGINT AS n_events, count(rating)::BIGINT AS n_rated, avg(rating) AS mean_rating "
+    f"FROM ({_PER_EVENT}) e GROUP BY e.movie_id"
+)
+
+USER_ACTIVITY_SQL = (
+    "SELECT user_id, count(*)::BIGINT AS n_events, count(rating)::BIGINT AS n_rated, avg(rating) AS mean_rating, "
+    f"min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at FROM ({_PER_EVENT}) GROUP BY user_id"
+)
+
+MONTHLY_COUNTS_SQL = (
+    "SELECT strftime(rated_at, '%Y-%m') AS month, count(*)::BIGINT AS n_events, "
+    f"count(rating)::BIGINT AS n_rated, avg(rating) AS mean_rating FROM ({_PER_EVENT}) GROUP BY 1"
+)

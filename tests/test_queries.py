@@ -63,6 +63,11 @@ CASES = [
     (ratings.missing_rating, ratings.MISSING_RATING_SQL),
     (ratings.most_rated, ratings.MOST_RATED_SQL),
     (ratings.late, ratings.LATE_SQL),
+    (ratings.film_stats, ratings.FILM_STATS_SQL),
+    (ratings.user_activity, ratings.USER_ACTIVITY_SQL),
+    (ratings.monthly_counts, ratings.MONTHLY_COUNTS_SQL),
+    (manifest.survival_by_group, manifest.SURVIVAL_BY_GROUP_SQL),
+    (catalog.genre_profitability, catalog.GENRE_PROFITABILITY_SQL),
 ]
 
 
