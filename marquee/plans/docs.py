@@ -14,7 +14,7 @@ from marquee.operators.topk import top_k
 from marquee.plans.catalog import write_profile_report
 from marquee.session import land, materialize, scratch_path
 from marquee.sinks.csv import write_csv, write_csv_and_read
-from marquee.sinks.text import write_report, write_text_column
+from marquee.sinks.text import write_by_format, write_report
 from marquee.sources.files import read_json_records, read_table
 from marquee.sources.schemas import DOCS_SCHEMA
 
@@ -166,12 +166,12 @@ def run_docs_job(
     else:
         df = spark.read.format(input_format).load(input_path)
 
-    write_csv(horror_2011(df), f"{out}/horror_2011", mode)
+    write_by_format(horror_2011(df), f"{out}/horror_2011", "csv", mode)
     summary = materialize(lookups_summary(df))
     write_report(summary.filter(F.col("longest_length").isNotNull()).select("longest_title"),
                  f"{out}/longest_title", mode)
     seq = spark.range(10).select(parity_transform("id").alias("value"))
-    write_text_column(seq, "value", f"{out}/even_odd", mode)
+    write_by_format(seq, f"{out}/even_odd", "text", mode)
     return summary
 
 
