@@ -273,18 +273,38 @@ def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the merge -------------------------------------------------------------------------
 
+# Width of the rating-id ranges the ratings table is partitioned by. Event ids grow
+# with arrival, so a batch of deliveries touches few ranges and the merge reads only
+# those ranges' ids from the table.
+ID_RANGE_WIDTH = 10_000_000
+# Above this many distinct ranges in one batch the merge reads every range.
+MAX_PRUNED_RANGES = 10_000
+
+
+def ratings_table(spark: SparkSession, path: str, id_range_width: int = ID_RANGE_WIDTH) -> AppendOnlyTable:
+    """The merged ratings table, partitioned by ``id_range = rating_id div width``."""
+    return AppendOnlyTable(spark, path, RATINGS_SCHEMA,
+                           partition_by={"id_range": F.floor(F.col("rating_id") / id_range_width)})
+
+
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str,
-                     commit_id: str | None = None) -> DataFrame:
+                     commit_id: str | None = None, id_range_width: int = ID_RANGE_WIDTH) -> DataFrame:
     """Insert the events of ``deliveries`` that the ratings table lacks, one row per
     ``rating_id`` from its earliest delivery, in one atomic commit.
 
-    Running it again over the same deliveries inserts nothing; a run stopped before its
-    commit leaves the table as it was. Returns the rows this call inserted.
+    The table is read only in the id ranges the deliveries touch (their list is at most
+    ``MAX_PRUNED_RANGES`` long; beyond that every range is read). Running it again over
+    the same deliveries inserts nothing; a run stopped before its commit leaves the
+    table as it was. Returns the rows this call inserted.
     """
-    table = AppendOnlyTable(spark, table_path, RATINGS_SCHEMA)
-    fresh = one_per_event(deliveries.select(*_COLUMNS))
-    known = table.read().select("rating_id")
-    new = fresh.join(known, "rating_id", "left_anti")
+    table = ratings_table(spark, table_path, id_range_width)
+    batch = deliveries.select(*_COLUMNS)
+    id_range = F.floor(F.col("rating_id") / id_range_width)
+    ranges = [r[0] for r in batch.select(id_range.alias("r")).distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+    known = table.read_partitioned()
+    if len(ranges) <= MAX_PRUNED_RANGES:
+        known = known.filter(F.col("id_range").isin(ranges))
+    new = one_per_event(batch).join(known.select("rating_id"), "rating_id", "left_anti")
     cid = table.append(new, commit_id)
     return table.read_commit(cid)
 
@@ -293,7 +313,7 @@ def merge_delivery_folder(spark: SparkSession, deliveries_path: str, table_path:
     """Read the delivery folder with the declared schema and merge it; returns the table."""
     deliveries = spark.read.schema(RATINGS_SCHEMA).parquet(deliveries_path)
     merge_deliveries(spark, deliveries, table_path)
-    return AppendOnlyTable(spark, table_path, RATINGS_SCHEMA).read()
+    return ratings_table(spark, table_path).read()
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------

@@ -5,6 +5,9 @@ it) and is then published by one directory rename to ``commit=<id>``. A run that
 before the rename leaves the table as it was; after the rename the whole append is
 visible. Commit ids are unique names, so an append never replaces earlier data.
 
+Inside a commit, rows may be partitioned by derived columns (``partition_by``), so that
+readers which filter on them list and read only the matching folders.
+
 Renames go through Hadoop's FileSystem API on the driver, which is atomic on HDFS and
 local file systems. Object stores without atomic rename need a table format with a
 transaction log instead.
@@ -14,17 +17,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _COMMIT = "commit"
 
 
 class AppendOnlyTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: Mapping[str, Column] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = dict(partition_by or {})
 
     # -- file system helpers ------------------------------------------------
     def _fs_path(self, p: str):
@@ -46,17 +53,24 @@ class AppendOnlyTable:
     # -- reading ------------------------------------------------------------
     def read(self) -> DataFrame:
         """The committed rows; empty when nothing was committed yet."""
+        return self.read_partitioned().select(*self.schema.names)
+
+    def read_partitioned(self) -> DataFrame:
+        """The committed rows with the partition columns, for filters that prune folders."""
         if not self._exists(self.path) or not self._committed():
-            return self.spark.createDataFrame([], self.schema)
-        return (
-            self.spark.read.schema(self.schema)
-            .option("basePath", self.path)
-            .parquet(f"{self.path}/{_COMMIT}=*")
-            .select(*self.schema.names)
-        )
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumns(self.partition_by) if self.partition_by else empty
+        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(
+            f"{self.path}/{_COMMIT}=*")
+        # Commits that inserted no rows have no partition folders to discover.
+        missing = {c: e for c, e in self.partition_by.items() if c not in df.columns}
+        if missing:
+            df = df.withColumns(missing)
+        return df.select(*self.schema.names, *self.partition_by)
 
     def read_commit(self, commit_id: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.commit_path(commit_id))
+        return self.spark.read.schema(self.schema).option("basePath", self.commit_path(commit_id)).parquet(
+            self.commit_path(commit_id)).select(*self.schema.names)
 
     def _committed(self) -> bool:
         fs, hp = self._fs_path(self.path)
@@ -77,7 +91,11 @@ class AppendOnlyTable:
         if self._exists(final):
             return commit_id
         staging = f"{self.path}/_staging/{commit_id}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.mode("errorifexists").parquet(staging)
+        out = rows.select(*self.schema.names)
+        writer = out.withColumns(self.partition_by).write if self.partition_by else out.write
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.mode("errorifexists").parquet(staging)
         fs, src = self._fs_path(staging)
         _, dst = self._fs_path(final)
         if not fs.rename(src, dst):

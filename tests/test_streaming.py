@@ -3,8 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans.ratings import merge_deliveries, merge_delivery_folder
-from marquee.sinks.table import AppendOnlyTable
+from marquee.plans.ratings import merge_deliveries, merge_delivery_folder, ratings_table
 from marquee.sources.schemas import RATINGS_SCHEMA
 from marquee.streaming import latest_totals, start_counts, start_hourly_windows, start_ingest
 
@@ -32,7 +31,7 @@ def write_deliveries(spark, folder, files=FILES):
 
 
 def table_rows(spark, path):
-    return sorted(tuple(r) for r in AppendOnlyTable(spark, path, RATINGS_SCHEMA).read().collect())
+    return sorted(tuple(r) for r in ratings_table(spark, path).read().collect())
 
 
 EXPECTED_IDS = [1, 2, 3, 4, 5, 6, 7]
@@ -100,3 +99,20 @@ def test_hourly_windows_drop_events_behind_the_watermark(spark, tmp):
     # Event 5 (rated 27 hours before the stream's clock) is dropped; the copies of
     # event 2 count once.
     assert got == {(h(0), 2), (h(1), 1), (h(2), 1), (h(3), 1), (h(6), 1)}
+
+
+def test_merge_reads_only_the_id_ranges_of_the_batch(spark, tmp):
+    table = os.path.join(tmp, "table")
+    first = spark.createDataFrame([(i, 1, 1, 3.0, h(0), h(0)) for i in range(0, 40)], RATINGS_SCHEMA)
+    merge_deliveries(spark, first, table, id_range_width=10)
+    commit = [d for d in os.listdir(table) if d.startswith("commit=")][0]
+    assert sorted(d for d in os.listdir(os.path.join(table, commit)) if d.startswith("id_range=")) == [
+        "id_range=0", "id_range=1", "id_range=2", "id_range=3"]
+    # A batch in range 3 with one id already present and one new id.
+    batch = spark.createDataFrame([(35, 1, 1, 3.0, h(0), h(5)), (45, 1, 1, 3.0, h(1), h(1))], RATINGS_SCHEMA)
+    inserted = merge_deliveries(spark, batch, table, id_range_width=10).collect()
+    assert [r.rating_id for r in inserted] == [45]
+    known = ratings_table(spark, table, 10).read_partitioned().filter("id_range IN (3, 4)")
+    formatted = spark._jvm.PythonSQLUtils.explainString(known._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(id_range" in formatted or "PartitionFilters: [id_range" in formatted
+    assert sorted(r.rating_id for r in ratings_table(spark, table, 10).read().collect()) == list(range(40)) + [45]
