@@ -17,7 +17,7 @@ from marquee.functions import (
     parse_truncated_int,
 )
 from marquee.operators.correlation import correlation_matrix
-from marquee.operators.filters import drop_incomplete, filter_contains
+from marquee.operators.filters import drop_incomplete
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.profile import (
     count_matching,

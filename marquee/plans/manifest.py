@@ -30,7 +30,7 @@ from marquee.plans.catalog import write_matrix_report, write_profile_report
 from marquee.plans.sqlbits import not_nan
 from marquee.session import land, materialize, scratch_path
 from marquee.sinks.csv import write_csv, write_csv_and_read
-from marquee.sinks.text import report_lines, write_report, write_scalar_report, write_text_column
+from marquee.sinks.text import write_scalar_report, write_text_column
 from marquee.sources.files import read_csv_inferred, read_table
 from marquee.sources.schemas import MANIFEST_COLUMNS
 

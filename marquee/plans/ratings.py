@@ -213,13 +213,16 @@ def most_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     )
     best = top_k(counts, [F.col("n_ratings").desc(), F.col("movie_id").asc()], k)
+    # A title belongs to a film when the record's trimmed id text is the film's number
+    # written out. ``best`` has at most k rows: a broadcast of known size.
+    ids = F.broadcast(best.select("movie_id", F.col("movie_id").cast("string").alias("id_text")))
     titles = (
-        catalog_films(catalog(spark, folder), "title")
+        catalog(spark, folder)
+        .select(F.trim("movie_id").alias("id_text"), "title")
         .filter(F.col("title").isNotNull())
-        .join(F.broadcast(best.select("movie_id")), "movie_id", "left_semi")
+        .join(ids, "id_text", "inner")
         .groupBy("movie_id").agg(F.min("title").alias("title"))
     )
-    # ``best`` has at most k rows: a broadcast of known size.
     return (
         titles.join(F.broadcast(best), "movie_id", "right")
         .select(F.col("rank").cast("int"), "movie_id", "n_ratings", "title")
@@ -384,7 +387,8 @@ FILTERED_BY_PREDICATE_SQL = f"SELECT {_ALL} FROM ratings WHERE rating_id % 2 = 1
 MOST_RATED_SQL = (
     "WITH c AS (SELECT movie_id, count(DISTINCT rating_id)::BIGINT AS n_ratings FROM ratings GROUP BY movie_id), "
     "b AS (SELECT row_number() OVER (ORDER BY n_ratings DESC, movie_id ASC)::INTEGER AS rank, movie_id, n_ratings FROM c) "
-    f"SELECT b.rank, b.movie_id, b.n_ratings, (SELECT min(title) FROM ({_FILMS}) f WHERE f.movie_id = b.movie_id) AS title "
+    "SELECT b.rank, b.movie_id, b.n_ratings, (SELECT min(title) FROM movie_records m "
+    "WHERE trim(m.movie_id) = b.movie_id::VARCHAR) AS title "
     "FROM b WHERE b.rank <= 10"
 )
 

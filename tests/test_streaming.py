@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from marquee.plans.ratings import merge_deliveries, merge_delivery_folder, ratings_table
 from marquee.sources.schemas import RATINGS_SCHEMA
