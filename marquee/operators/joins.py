@@ -2,21 +2,29 @@
 
 A plain shuffle join sends every row of a key to one task. When a key holds, say, a
 tenth of all rating events, that task does a tenth of the work alone. ``skew_safe_join``
-first finds the keys of the left side that hold at least ``hot_rows`` rows: one
-aggregate over the key columns, partially combined on every task, of which only the
-keys above that bound reach the driver, so the list has at most ``rows / hot_rows``
-entries (and is capped at ``max_hot_keys``; keys beyond the cap take the plain path).
-
-The join then runs once, on the key plus a salt. A row of a hot key gets a salt in
-``[0, ceil(count / hot_rows))`` from a hash of the whole row (deterministic, so a task
-recomputed after a lost executor sends every row to the same place again); the other
-side's rows of that key are repeated once per salt. Every other row gets salt 0 and is
-not repeated. Each input is scanned once and shuffled once, and the result is the same
-bag of rows as ``left.join(right, on, how)``. When no key is hot the plain join runs.
+first finds the hot keys: keys holding at least ``hot_rows`` rows on a side. That is one
+aggregate over the key columns, partially combined on every task, of which only keys
+above the bound reach the driver, so the list has at most ``rows / hot_rows`` entries
+(and is capped at ``MAX_HOT_KEYS``; keys beyond the cap take the unsalted path, which
+is still exact).
+
+The join then runs once, on the key plus two salts, as a grid. A key with ``bl`` left
+buckets and ``br`` right buckets (``ceil(count / hot_rows)`` on a hot side, 1 otherwise)
+becomes ``bl * br`` cells: a left row picks its left bucket from a hash of the whole
+row and is repeated for each right bucket; a right row picks its right bucket and is
+repeated for each left bucket. Each pair of rows meets in exactly one cell, so the
+result is the same bag of rows as ``left.join(right, on, how)``, and no task holds more
+than about ``hot_rows`` rows of a side for one key. The hash makes the buckets
+deterministic: a task recomputed after a lost executor sends every row to the same
+cell again. Cold keys get salts (0, 0) and are not repeated. Each input is scanned once
+and shuffled once.
+
+Only inner joins split the right side: in left outer, semi and anti joins a left row
+must see all right rows of its key at once, so there only the left side is split.
 
 Spark's adaptive execution can also split skewed partitions at run time
 (``spark.sql.adaptive.skewJoin.enabled``); the salting here does not depend on that
-setting, and spreads a hot key even when its partition stays under AQE's size bound.
+setting and also splits a hot key whose partition stays under AQE's size bound.
 """
 
 from __future__ import annotations
@@ -26,8 +34,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_marquee_salt"
+_SALT_L = "_marquee_salt_l"
+_SALT_R = "_marquee_salt_r"
 _BUCKETS = "_marquee_buckets"
+_BL = "_marquee_bl"
+_BR = "_marquee_br"
 
 DEFAULT_HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
@@ -35,7 +46,7 @@ MAX_HOT_KEYS = 10_000
 
 def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys of ``df`` holding at least ``hot_rows`` rows, with their salt-bucket count.
+    """Keys of ``df`` holding at least ``hot_rows`` rows, with their bucket count.
 
     Returned as a small local DataFrame (at most ``max_keys`` rows, so safe to
     broadcast), or None when no key is hot.
@@ -58,6 +69,37 @@ def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int,
     return spark.createDataFrame(rows, counted.schema)
 
 
+def _bucket_table(on: list[str], left_hot: DataFrame | None, right_hot: DataFrame | None) -> DataFrame:
+    """One small table of hot keys with their left and right bucket counts."""
+    if left_hot is not None:
+        left_hot = left_hot.withColumnRenamed(_BUCKETS, _BL)
+    if right_hot is not None:
+        right_hot = right_hot.withColumnRenamed(_BUCKETS, _BR)
+    if left_hot is None:
+        return right_hot.withColumn(_BL, F.lit(None).cast("int"))
+    if right_hot is None:
+        return left_hot.withColumn(_BR, F.lit(None).cast("int"))
+    # Both lists are local and bounded by MAX_HOT_KEYS rows.
+    return left_hot.join(right_hot, on, "full")
+
+
+def _salted(df: DataFrame, table: DataFrame, on: list[str], own: str, other: str,
+            own_salt: str, other_salt: str, repeat: bool) -> DataFrame:
+    tagged = df.join(table, on, "left")
+    # A row's own bucket: a hash of the whole row modulo its key's bucket count (1 for
+    # cold keys, so 0). The expression is never null.
+    out = tagged.withColumn(
+        own_salt,
+        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce(F.col(own), F.lit(1))).cast("int"),
+    )
+    if repeat:
+        # One copy per bucket of the other side (one copy for cold keys).
+        out = out.withColumn(other_salt, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)))
+    else:
+        out = out.withColumn(other_salt, F.lit(0))
+    return out.drop(_BL, _BR)
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
@@ -66,36 +108,30 @@ def skew_safe_join(
     hot_rows: int | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """``left.join(right, on, how)`` with hot keys of ``left`` split across tasks.
+    """``left.join(right, on, how)`` with hot keys split across tasks.
 
-    ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``: the joins in
-    which every output row comes from one left row, so the left rows of a hot key can
-    be divided freely. ``hot`` may pass known hot keys (key columns plus a bucket
-    count) to skip the detection pass.
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``hot`` may
+    pass known hot keys of the left side (key columns plus ``_marquee_buckets``) to skip
+    the detection passes; the right side is then not split.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"skew_safe_join does not support how={how!r}")
     on = list(on)
-    if hot is None:
+    if hot is not None:
+        left_hot, right_hot = hot, None
+    else:
         if hot_rows is None:
             hot_rows = int(left.sparkSession.conf.get("marquee.skew.hotRows", str(DEFAULT_HOT_ROWS)))
-        hot = hot_keys(left, on, hot_rows)
-    if hot is None:
+        left_hot = hot_keys(left, on, hot_rows)
+        right_hot = hot_keys(right, on, hot_rows) if how == "inner" else None
+    if left_hot is None and right_hot is None:
         return left.join(right, on, how)
 
-    hot = F.broadcast(hot)
-    buckets = F.col(_BUCKETS)
-    left_salted = (
-        left.join(hot, on, "left")
-        # Cold keys have one bucket, so their salt is 0; the expression is never null.
-        .withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                                  F.coalesce(buckets, F.lit(1))).cast("int"))
-        .drop(_BUCKETS)
-    )
-    right_salted = (
-        right.join(hot, on, "left")
-        .withColumn(_SALT, F.explode(F.when(buckets.isNull(), F.array(F.lit(0)))
-                                     .otherwise(F.sequence(F.lit(0), buckets - 1))))
-        .drop(_BUCKETS)
-    )
-    return left_salted.join(right_salted, on + [_SALT], how).drop(_SALT)
+    table = F.broadcast(_bucket_table(on, left_hot, right_hot))
+    split_right = right_hot is not None
+    left_salted = _salted(left, table, on, _BL, _BR, _SALT_L, _SALT_R, repeat=split_right)
+    right_salted = _salted(right, table, on, _BR, _BL, _SALT_R, _SALT_L, repeat=left_hot is not None)
+    if not split_right:
+        right_salted = right_salted.withColumn(_SALT_R, F.lit(0))
+    joined = left_salted.join(right_salted, on + [_SALT_L, _SALT_R], how)
+    return joined.drop(_SALT_L, _SALT_R)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from helpers import bag
 from marquee.operators.correlation import correlation_matrix
 from marquee.operators.filters import drop_incomplete, filter_equals, rows_where_null
-from marquee.operators.joins import hot_keys, skew_safe_join
+from marquee.operators.joins import _bucket_table, _salted, hot_keys, skew_safe_join
 from marquee.operators.profile import (
     count_rows,
     describe_mixed,
@@ -100,6 +100,26 @@ def test_skew_safe_join_matches_plain_join(spark, how):
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_skew_safe_join_splits_keys_hot_on_both_sides(spark):
+    # Made-up rows: key 1 is hot on both sides, key 2 only on the right.
+    left = spark.createDataFrame([(i, 1) for i in range(300)] + [(1000 + i, 2) for i in range(5)] + [(9, None)],
+                                 "a long, k long")
+    right = spark.createDataFrame([(1, i) for i in range(250)] + [(2, i) for i in range(120)] + [(3, 0)],
+                                  "k long, b long")
+    got = skew_safe_join(left, right, ["k"], "inner", hot_rows=100)
+    plain = left.join(right, ["k"], "inner")
+    assert got.count() == 300 * 250 + 5 * 120
+    assert bag(got.collect()) == bag(plain.collect())
+    # Key 1 fills 3 x 3 cells: each left row of it lands in one left bucket and is
+    # repeated for the 3 right buckets; key 2 is split on the right only.
+    table = _bucket_table(["k"], hot_keys(left, ["k"], 100), hot_keys(right, ["k"], 100))
+    assert sorted(tuple(r) for r in table.collect()) == [(1, 3, 3), (2, None, 2)]
+    salted = _salted(left, table, ["k"], "_marquee_bl", "_marquee_br", "l", "r", repeat=True)
+    hot = salted.filter("k = 1")
+    assert hot.count() == 900
+    assert sorted(tuple(r) for r in hot.select("l", "r").distinct().collect()) == [(i, j) for i in range(3) for j in range(3)]
+
+
 def test_skew_safe_join_spreads_the_hot_key(spark):
     left = spark.createDataFrame([(i, 1) for i in range(1000)] + [(5000, 2)], "id long, k long")
     right = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
