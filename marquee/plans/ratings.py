@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import film_number, halve_even_square_odd, keyed_uniform, parse_number
 from marquee.operators.joins import skew_safe_join
-from marquee.operators.profile import describe_numeric, null_profile
+from marquee.operators.profile import describe_numeric, match_share, null_profile
 from marquee.operators.python_udf import filter_values, map_values
 from marquee.operators.topk import top_k
 from marquee.plans.catalog import catalog, is_profitable, write_profile_report
@@ -274,6 +274,16 @@ def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
           F.avg("rating").alias("mean_rating"))
 
 
+def pi_estimate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Monte Carlo estimate of pi from the rating events: each distinct event is a point
+    of two keyed uniform draws, and pi is about 4 times the share of points inside the
+    unit quarter circle. Reproducible, and it sharpens as events accumulate."""
+    points = ratings(spark, folder).select("rating_id").distinct().select(
+        keyed_uniform("rating_id", seed, "x").alias("x"), keyed_uniform("rating_id", seed, "y").alias("y"))
+    inside = F.col("x") * F.col("x") + F.col("y") * F.col("y") < 1.0
+    return match_share(points, inside, "n_points", "n_inside", "pi_estimate", scale=4.0)
+
+
 # -- the merge -------------------------------------------------------------------------
 
 # Width of the rating-id ranges the ratings table is partitioned by. Event ids grow
@@ -421,3 +431,11 @@ MONTHLY_COUNTS_SQL = (
     "SELECT strftime(rated_at, '%Y-%m') AS month, count(*)::BIGINT AS n_events, "
     f"count(rating)::BIGINT AS n_rated, avg(rating) AS mean_rating FROM ({_PER_EVENT}) GROUP BY 1"
 )
+
+_DRAW_X = "('0x' || substr(md5('42:x' || rating_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0"
+_DRAW_Y = "('0x' || substr(md5('42:y' || rating_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0"
+PI_ESTIMATE_SQL = (
+    "SELECT count(*)::BIGINT AS n_points, count(*) FILTER (WHERE x * x + y * y < 1.0)::BIGINT AS n_inside, "
+    "4.0 * (count(*) FILTER (WHERE x * x + y * y < 1.0))::DOUBLE / count(*) AS pi_estimate FROM ("
+    f"SELECT {_DRAW_X} AS x, {_DRAW_Y} AS y FROM (SELECT DISTINCT rating_id FROM ratings))"
+)

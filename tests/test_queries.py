@@ -68,6 +68,7 @@ CASES = [
     (ratings.monthly_counts, ratings.MONTHLY_COUNTS_SQL),
     (manifest.survival_by_group, manifest.SURVIVAL_BY_GROUP_SQL),
     (catalog.genre_profitability, catalog.GENRE_PROFITABILITY_SQL),
+    (ratings.pi_estimate, ratings.PI_ESTIMATE_SQL),
 ]
 
 
