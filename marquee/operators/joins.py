@@ -69,6 +69,31 @@ def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int,
     return spark.createDataFrame(rows, counted.schema)
 
 
+def hot_keys_both(left: DataFrame, right: DataFrame, on: Sequence[str], hot_rows: int,
+                  max_keys: int = MAX_HOT_KEYS) -> tuple[DataFrame | None, DataFrame | None]:
+    """Hot keys of both sides from one aggregate job over the two key columns."""
+    spark = left.sparkSession
+    on = list(on)
+    tagged = left.select(*on, F.lit("l").alias("_side")).unionByName(
+        right.select(*on, F.lit("r").alias("_side")))
+    counted = (
+        tagged.dropna(subset=on)
+        .groupBy(*on, "_side")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= hot_rows)
+        .orderBy(F.desc("_n"))
+        .limit(2 * max_keys)
+        .withColumn(_BUCKETS, F.ceil(F.col("_n") / F.lit(float(hot_rows))).cast("int"))
+    )
+    rows = counted.collect()
+    schema = counted.drop("_side", "_n").schema
+    out = []
+    for side in ("l", "r"):
+        mine = [tuple(r[c] for c in schema.names) for r in rows if r["_side"] == side][:max_keys]
+        out.append(spark.createDataFrame(mine, schema) if mine else None)
+    return out[0], out[1]
+
+
 def _bucket_table(on: list[str], left_hot: DataFrame | None, right_hot: DataFrame | None) -> DataFrame:
     """One small table of hot keys with their left and right bucket counts."""
     if left_hot is not None:
@@ -122,8 +147,10 @@ def skew_safe_join(
     else:
         if hot_rows is None:
             hot_rows = int(left.sparkSession.conf.get("marquee.skew.hotRows", str(DEFAULT_HOT_ROWS)))
-        left_hot = hot_keys(left, on, hot_rows)
-        right_hot = hot_keys(right, on, hot_rows) if how == "inner" else None
+        if how == "inner":
+            left_hot, right_hot = hot_keys_both(left, right, on, hot_rows)
+        else:
+            left_hot, right_hot = hot_keys(left, on, hot_rows), None
     if left_hot is None and right_hot is None:
         return left.join(right, on, how)
 
