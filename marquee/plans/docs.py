@@ -175,10 +175,18 @@ def run_docs_job(
     return summary
 
 
-def ingest_docs(spark: SparkSession, json_path: str, table_path: str, mode: str = "errorifexists") -> DataFrame:
+def ingest_docs(spark: SparkSession, json_path: str, table_path: str, mode: str = "errorifexists",
+                columns: list[str] | None = None) -> DataFrame:
     """Read multiline JSON film files (schema inferred as the union of all keys) and
-    write them as a Parquet table; returns the table as read back."""
+    write them as a Parquet table; returns the table as read back.
+
+    Inference orders columns by name; ``columns`` puts the named ones first, in that
+    order, and keeps any others after them.
+    """
     df = read_json_records(spark, json_path)
+    if columns:
+        first = [c for c in columns if c in df.columns]
+        df = df.select(*first, *[c for c in df.columns if c not in first])
     df.write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path)
 
