@@ -41,9 +41,22 @@ def tmp(tmp_path):
     return str(tmp_path)
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_folder(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables")
+    return folder

@@ -2,6 +2,7 @@
 
 import pytest
 
+from conftest import duck_over
 from helpers import bag
 from marquee.plans import catalog, docs, manifest, ratings
 
@@ -81,6 +82,13 @@ def test_query_matches_reference_sql(spark, duck, sf001, query, sql):
     assert bag(got) == bag(rel.fetchall())
 
 
+@pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_folder, query, sql):
+    df = query(spark, odd_folder)
+    rel = duck_over(odd_folder).sql(sql)
+    assert bag(df.collect()) == bag(rel.fetchall())
+
+
 def test_distinct_users_within_five_percent(spark, duck, sf001):
     approx = ratings.distinct_users_approx(spark, sf001).first().approx_users
     exact = duck.sql("SELECT count(DISTINCT user_id) FROM ratings").fetchall()[0][0]
