@@ -353,7 +353,7 @@ def ingest_catalog(
     bad.write.mode(mode).parquet(quarantine_path)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------
+# -- the same results stated in SQL (DuckDB) -------------------------------------------
 
 _TEXT = ", ".join(c for c in CATALOG_COLUMNS)
 _CAST_SELECT = ", ".join(

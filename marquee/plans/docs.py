@@ -191,7 +191,7 @@ def ingest_docs(spark: SparkSession, json_path: str, table_path: str, mode: str
     return spark.read.parquet(table_path)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------
+# -- the same results stated in SQL (DuckDB) -------------------------------------------
 
 _ALL = ", ".join(f'"{c}"' for c in _COLUMNS)
 

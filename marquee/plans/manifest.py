@@ -316,7 +316,7 @@ def run_training_job(
     return result
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------
+# -- the same results stated in SQL (DuckDB) -------------------------------------------
 
 _ALL = ", ".join(MANIFEST_COLUMNS)
 _COMPLETE = " AND ".join(

@@ -329,7 +329,7 @@ def merge_delivery_folder(spark: SparkSession, deliveries_path: str, table_path:
     return ratings_table(spark, table_path).read()
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------------
+# -- the same results stated in SQL (DuckDB) -------------------------------------------
 
 _ALL = ", ".join(_COLUMNS)
 _FILMS = f"SELECT {film_no('movie_id')} AS movie_id, title, release_date, vote_average, budget, revenue FROM movie_records"

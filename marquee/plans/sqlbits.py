@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference SQL of the queries."""
+"""SQL fragments (DuckDB dialect) shared by the SQL statements of the query results."""
 
 NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python recomputation."""
+"""Queries whose result SQL cannot state, checked against plain-Python recomputation."""
 
 import hashlib
 

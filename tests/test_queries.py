@@ -1,4 +1,4 @@
-"""Each query against its reference SQL over the sf0.01 tables, as an order-free bag."""
+"""Each query against the SQL statement of its result over the sf0.01 tables, as an order-free bag."""
 
 import pytest
 
@@ -74,7 +74,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in CASES])
-def test_query_matches_reference_sql(spark, duck, sf001, query, sql):
+def test_query_matches_its_sql(spark, duck, sf001, query, sql):
     df = query(spark, sf001)
     got = df.collect()
     rel = duck.sql(sql)
@@ -83,7 +83,7 @@ def test_query_matches_reference_sql(spark, duck, sf001, query, sql):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in CASES])
-def test_query_matches_reference_sql_on_odd_rows(spark, odd_folder, query, sql):
+def test_query_matches_its_sql_on_odd_rows(spark, odd_folder, query, sql):
     df = query(spark, odd_folder)
     rel = duck_over(odd_folder).sql(sql)
     assert bag(df.collect()) == bag(rel.fetchall())
