@@ -212,9 +212,10 @@ def most_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         ratings(spark, folder).select("movie_id", "rating_id").distinct()
         .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     )
-    best = top_k(counts, [F.col("n_ratings").desc(), F.col("movie_id").asc()], k)
+    # The k best films are computed once and stored; both uses below read them.
+    best = materialize(top_k(counts, [F.col("n_ratings").desc(), F.col("movie_id").asc()], k))
     # A title belongs to a film when the record's trimmed id text is the film's number
-    # written out. ``best`` has at most k rows: a broadcast of known size.
+    # written out. Both small sides below hold at most k rows: broadcasts of known size.
     ids = F.broadcast(best.select("movie_id", F.col("movie_id").cast("string").alias("id_text")))
     titles = (
         catalog(spark, folder)
@@ -224,7 +225,7 @@ def most_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         .groupBy("movie_id").agg(F.min("title").alias("title"))
     )
     return (
-        titles.join(F.broadcast(best), "movie_id", "right")
+        best.join(F.broadcast(titles), "movie_id", "left")
         .select(F.col("rank").cast("int"), "movie_id", "n_ratings", "title")
     )
 
