@@ -474,3 +474,8 @@ GENRE_PROFITABILITY_SQL = (
     f"SELECT trim(unnest(string_split(genres, '|'))) AS genre, coalesce({_PROFITABLE}, false) AS p "
     "FROM movie_records) WHERE genre <> '' GROUP BY genre"
 )
+
+SAMPLE_RECORDS_SQL = (
+    f"SELECT {_TEXT} FROM movie_records "
+    "WHERE ('0x' || substr(md5('42:' || movie_id), 1, 13))::BIGINT / 4503599627370496.0 < 0.1"
+)

@@ -20,6 +20,7 @@ CASES = [
     (catalog.unparseable, catalog.UNPARSEABLE_SQL),
     (catalog.repeated_records, catalog.REPEATED_RECORDS_SQL),
     (catalog.profitable_share, catalog.PROFITABLE_SHARE_SQL),
+    (catalog.sample_records, catalog.SAMPLE_RECORDS_SQL),
     (catalog.csv_round_trip, catalog.CSV_ROUND_TRIP_SQL),
     (catalog.titles_text, catalog.TITLES_TEXT_SQL),
     (catalog.lenient_catalog, catalog.LENIENT_CAST_SQL),
