@@ -106,15 +106,16 @@ def vote_correlation(events: DataFrame, cat: DataFrame) -> DataFrame:
         F.sum(F.col("sr") * F.col("sv")).alias("sxy"),
     )
     n = F.coalesce(F.col("n"), F.lit(0.0))
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    cxx = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
+    cyy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
+    cxy = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
     # Relative rounding noise of the sums; a spread below it means a constant side.
     eps = F.lit(1e-12)
     defined = (n >= 2) & (cxx > eps * F.col("sxx")) & (cyy > eps * F.col("syy"))
-    corr = F.when(defined, cxy / F.sqrt(cxx * cyy))
-    return s.select(n.cast("bigint").alias("n_pairs"),
-                    F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("corr"))
+    corr = F.when(defined, F.try_divide(cxy, F.sqrt(cxx * cyy)))
+    # Clamp rounding overshoot into [-1, 1]; least/greatest skip nulls, so keep null as is.
+    clamped = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    return s.select(n.cast("bigint").alias("n_pairs"), clamped.alias("corr"))
 
 
 # -- queries --------------------------------------------------------------------------
@@ -437,6 +438,7 @@ _DRAW_X = "('0x' || substr(md5('42:x' || rating_id::VARCHAR), 1, 13))::BIGINT /
 _DRAW_Y = "('0x' || substr(md5('42:y' || rating_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0"
 PI_ESTIMATE_SQL = (
     "SELECT count(*)::BIGINT AS n_points, count(*) FILTER (WHERE x * x + y * y < 1.0)::BIGINT AS n_inside, "
-    "4.0 * (count(*) FILTER (WHERE x * x + y * y < 1.0))::DOUBLE / count(*) AS pi_estimate FROM ("
+    "CASE WHEN count(*) = 0 THEN NULL ELSE 4.0 * (count(*) FILTER (WHERE x * x + y * y < 1.0))::DOUBLE "
+    "/ count(*) END AS pi_estimate FROM ("
     f"SELECT {_DRAW_X} AS x, {_DRAW_Y} AS y FROM (SELECT DISTINCT rating_id FROM ratings))"
 )

@@ -161,3 +161,28 @@ def test_filter_equals_never_matches_null(spark):
     df = spark.createDataFrame([(2011, "Horror"), (2011, "horror"), (None, "Horror"), (2011, None)],
                                "year long, genre string")
     assert filter_equals(df, {"year": 2011, "genre": "Horror"}).count() == 1
+
+
+def test_vote_correlation_edge_cases(spark):
+    from marquee.plans.ratings import vote_correlation
+    from marquee.sources import CATALOG_TEXT_SCHEMA, RATINGS_SCHEMA
+
+    empty_r = spark.createDataFrame([], RATINGS_SCHEMA)
+    empty_c = spark.createDataFrame([], CATALOG_TEXT_SCHEMA)
+    assert tuple(vote_correlation(empty_r, empty_c).first()) == (0, None)
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    cat = spark.createDataFrame([("1",) + (None,) * 8 + ("7.0",) + (None,) * 5,
+                                 (" 2 ",) + (None,) * 8 + ("5.0",) + (None,) * 5], CATALOG_TEXT_SCHEMA)
+    r = spark.createDataFrame([(1, 1, 1, 4.0, t, t), (2, 1, 1, 5.0, t, t), (3, 1, 2, 1.0, t, t), (4, 1, 9, 2.0, t, t)],
+                              RATINGS_SCHEMA)
+    row = vote_correlation(r, cat).first()
+    # Pairs: (4, 7), (5, 7), (1, 5); film 9 has no catalog record.
+    xs, ys = [4.0, 5.0, 1.0], [7.0, 7.0, 5.0]
+    mx, my = sum(xs) / 3, sum(ys) / 3
+    cov = sum((a - mx) * (b - my) for a, b in zip(xs, ys))
+    want = cov / (sum((a - mx) ** 2 for a in xs) * sum((b - my) ** 2 for b in ys)) ** 0.5
+    assert row.n_pairs == 3 and abs(row.corr - want) < 1e-12
+    constant = spark.createDataFrame([(1, 1, 1, 4.0, t, t), (2, 1, 1, 4.0, t, t)], RATINGS_SCHEMA)
+    assert vote_correlation(constant, cat).first().corr is None
