@@ -309,6 +309,10 @@ def run_training_job(
     """
     out = output_dir.rstrip("/")
     clean = clean_rows(_read_manifest(spark, input_path, input_format))
+    train, _ = keyed_split(clean, ID, seed, TRAIN_SHARE)
+    if train.isEmpty():
+        # Nothing to learn from: no model and no accuracy to report.
+        return spark.createDataFrame([], "n_test bigint, accuracy double, majority_rate double")
     forest, scored = _train_and_score(clean, seed)
     forest.write().save(f"{out}/model")
     result = materialize(model.accuracy_summary(scored, LABEL))

@@ -21,3 +21,10 @@ def empty_folder(spark, sf001, tmp_path_factory):
 def test_query_on_empty_tables(spark, empty_folder, query, sql):
     got = query(spark, empty_folder).collect()
     assert bag(got) == bag(duck_over(empty_folder).sql(sql).fetchall())
+
+
+def test_training_job_on_empty_manifest(spark, empty_folder, tmp):
+    from marquee.plans import manifest
+
+    res = manifest.run_training_job(spark, f"{empty_folder}/passengers.parquet", tmp, input_format="parquet")
+    assert res.count() == 0
