@@ -165,9 +165,21 @@ def distinct_values(df: DataFrame, column: str | Column) -> DataFrame:
 
 def repeated_rows(df: DataFrame, keep: Sequence[str], count_name: str = "n_copies") -> DataFrame:
     """Rows that occur more than once (all columns equal, nulls equal to nulls), once
-    each, with ``keep`` columns and the number of copies."""
+    each, with ``keep`` columns and the number of copies.
+
+    Grouping by every column would shuffle every whole row. Instead a 64-bit hash of
+    the row is counted first (eight bytes per row, partially combined on each task),
+    and only rows whose hash occurs twice or more are grouped exactly. Copies always
+    share a hash, so none is missed; a hash collision only adds a candidate, which the
+    exact grouping then drops.
+    """
+    row_hash = F.xxhash64(*[df[c] for c in df.columns]).alias("_row_hash")
+    repeated_hashes = (
+        df.select(row_hash).groupBy("_row_hash").count().filter(F.col("count") > 1).select("_row_hash")
+    )
+    candidates = df.select("*", row_hash).join(repeated_hashes, "_row_hash", "left_semi").drop("_row_hash")
     return (
-        df.groupBy(*df.columns)
+        candidates.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_name))
         .filter(F.col(count_name) > 1)
         .select(*keep, count_name)

@@ -63,6 +63,17 @@ def test_repeated_rows(spark):
     assert bag(repeated_rows(df, ["a", "b"]).collect()) == bag([(1, None, 2), (3, "y", 3)])
 
 
+def test_repeated_rows_survive_hash_collisions(spark):
+    # ("a", null) and (null, "a") hash alike (a null adds nothing to the row hash) but
+    # are different rows.
+    df = spark.createDataFrame([("a", None), (None, "a"), ("b", "b"), ("b", "b")], "x string, y string")
+    from pyspark.sql import functions as F
+
+    hashes = df.select(F.xxhash64("x", "y").alias("h")).collect()
+    assert hashes[0].h == hashes[1].h
+    assert bag(repeated_rows(df, ["x", "y"]).collect()) == bag([("b", "b", 2)])
+
+
 def test_correlation_constant_column_and_diagonal(spark):
     df = spark.createDataFrame([(float(i), 1.0, 2.0 * i) for i in range(5)], "x double, y double, z double")
     m = {(r.col_x, r.col_y): r.corr for r in correlation_matrix(df, ["x", "y", "z"]).collect()}
