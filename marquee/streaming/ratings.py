@@ -59,7 +59,12 @@ def start_ingest(
     """Merge deliveries into ``table_path`` batch by batch; restartable."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(batch.sparkSession, batch, table_path, commit_id=f"{batch_id:012d}")
+        # The merge reads the batch twice (its id ranges, then its rows): keep it.
+        batch.persist()
+        try:
+            merge_deliveries(batch.sparkSession, batch, table_path, commit_id=f"{batch_id:012d}")
+        finally:
+            batch.unpersist()
 
     writer = (
         delivery_stream(spark, source, files_per_batch)
@@ -86,7 +91,11 @@ def start_counts(
         cid = f"{batch_id:012d}"
         if totals.has_commit(cid):
             return
-        inserted = merge_deliveries(batch.sparkSession, batch, table_path, commit_id=cid)
+        batch.persist()
+        try:
+            inserted = merge_deliveries(batch.sparkSession, batch, table_path, commit_id=cid)
+        finally:
+            batch.unpersist()
         delta = inserted.agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count_if(is_late(1)).alias("n_late"),
