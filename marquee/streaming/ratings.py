@@ -86,10 +86,20 @@ def start_counts(
 ) -> StreamingQuery:
     """Ingest as ``start_ingest`` and append the updated totals after each batch."""
     totals = AppendOnlyTable(spark, totals_path, TOTALS_SCHEMA)
+    # The newest totals: read from the table when the query starts (so a restart picks
+    # up where the last run left off), then carried from batch to batch.
+    running: dict[str, tuple[int, int, int]] = {}
+
+    def previous(session: SparkSession) -> tuple[int, int, int]:
+        if "totals" not in running:
+            prev = latest_totals(session, totals_path).first()
+            running["totals"] = tuple(prev) if prev else (0, 0, 0)
+        return running["totals"]
 
     def merge_and_count(batch: DataFrame, batch_id: int) -> None:
         cid = f"{batch_id:012d}"
         if totals.has_commit(cid):
+            running.pop("totals", None)
             return
         batch.persist()
         try:
@@ -100,17 +110,11 @@ def start_counts(
             F.count(F.lit(1)).alias("n_events"),
             F.count_if(is_late(1)).alias("n_late"),
             F.count_if(F.col("rating").isNull()).alias("n_no_rating"),
-        )
-        # The previous totals are the newest row of the totals table: three numbers.
-        prev = latest_totals(batch.sparkSession, totals_path).first()
-        e, lt, nr = (prev["n_events"], prev["n_late"], prev["n_no_rating"]) if prev else (0, 0, 0)
-        row = delta.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            (F.col("n_events") + F.lit(e)).alias("n_events"),
-            (F.col("n_late") + F.lit(lt)).alias("n_late"),
-            (F.col("n_no_rating") + F.lit(nr)).alias("n_no_rating"),
-        )
-        totals.append(row, cid)
+        ).first()
+        e, lt, nr = previous(batch.sparkSession)
+        now = (e + delta.n_events, lt + delta.n_late, nr + delta.n_no_rating)
+        totals.append(batch.sparkSession.createDataFrame([(batch_id, *now)], TOTALS_SCHEMA), cid)
+        running["totals"] = now
 
     writer = (
         delivery_stream(spark, source, files_per_batch)

@@ -115,3 +115,16 @@ def test_merge_reads_only_the_id_ranges_of_the_batch(spark, tmp):
     formatted = spark._jvm.PythonSQLUtils.explainString(known._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(id_range" in formatted or "PartitionFilters: [id_range" in formatted
     assert sorted(r.rating_id for r in ratings_table(spark, table, 10).read().collect()) == list(range(40)) + [45]
+
+
+def test_stream_counts_survive_a_restart(spark, tmp):
+    src, table, totals, ckpt = (os.path.join(tmp, n) for n in ("in", "table", "totals", "ckpt"))
+    write_deliveries(spark, src, FILES[:2])
+    start_counts(spark, src, table, totals, ckpt, files_per_batch=1).awaitTermination()
+    assert tuple(latest_totals(spark, totals).first()) == (4, 0, 0)
+    write_deliveries(spark, src, FILES[2:])
+    start_counts(spark, src, table, totals, ckpt, files_per_batch=1).awaitTermination()
+    assert tuple(latest_totals(spark, totals).first()) == (7, 1, 1)
+    per_batch = sorted(tuple(r) for r in spark.read.parquet(totals).select("batch_id", "n_events").collect())
+    # File 1 holds events 1 and 2 (twice); file 3 repeats event 2 and adds 5 and 6.
+    assert [n for _, n in per_batch] == [2, 4, 6, 7]
