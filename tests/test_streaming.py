@@ -128,3 +128,21 @@ def test_stream_counts_survive_a_restart(spark, tmp):
     per_batch = sorted(tuple(r) for r in spark.read.parquet(totals).select("batch_id", "n_events").collect())
     # File 1 holds events 1 and 2 (twice); file 3 repeats event 2 and adds 5 and 6.
     assert [n for _, n in per_batch] == [2, 4, 6, 7]
+
+
+def test_hourly_windows_restart_gives_the_same_windows(spark, tmp):
+    far = [[(99, 1, 1, 1.0, h(48), h(48))]]
+    one, two = os.path.join(tmp, "one"), os.path.join(tmp, "two")
+    write_deliveries(spark, os.path.join(one, "in"), FILES + far)
+    start_hourly_windows(spark, os.path.join(one, "in"), os.path.join(one, "out"), os.path.join(one, "ckpt"),
+                         files_per_batch=1).awaitTermination()
+    # The same deliveries, with a stop and a restart after the second file.
+    write_deliveries(spark, os.path.join(two, "in"), FILES[:2])
+    start_hourly_windows(spark, os.path.join(two, "in"), os.path.join(two, "out"), os.path.join(two, "ckpt"),
+                         files_per_batch=1).awaitTermination()
+    write_deliveries(spark, os.path.join(two, "in"), FILES[2:] + far)
+    start_hourly_windows(spark, os.path.join(two, "in"), os.path.join(two, "out"), os.path.join(two, "ckpt"),
+                         files_per_batch=1).awaitTermination()
+    a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(one, "out")).collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(two, "out")).collect())
+    assert a == b and a
