@@ -1,2 +1,2 @@
-"""DataFrame -> DataFrame building blocks. Each returns a lazy DataFrame; only the
-skew-aware join runs a small job up front (to find hot keys)."""
+"""DataFrame -> DataFrame building blocks. Each returns a lazy DataFrame, except where
+a small job must run first: the skew-safe join counts its keys to find hot ones."""

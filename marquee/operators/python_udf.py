@@ -27,10 +27,15 @@ def _elementwise(fn: Callable, out_dtype: str | None):
 
 
 def map_values(df: DataFrame, column: str, fn: Callable, out: str,
-               return_type: T.DataType = T.DoubleType(), keep: list[str] | None = None) -> DataFrame:
-    """Apply ``fn`` to every non-null value of ``column``; null stays null."""
+               return_type: T.DataType = T.DoubleType(), keep: list[str] | None = None,
+               vectorized: bool = False) -> DataFrame:
+    """Apply ``fn`` to every non-null value of ``column``; null stays null.
+
+    With ``vectorized``, ``fn`` takes and returns a whole pandas Series (one Arrow
+    batch) instead of one value, and handles nulls itself.
+    """
     dtype = "float64" if isinstance(return_type, (T.DoubleType, T.FloatType)) else None
-    udf = F.pandas_udf(_elementwise(fn, dtype), return_type)
+    udf = F.pandas_udf(fn if vectorized else _elementwise(fn, dtype), return_type)
     cols = keep if keep is not None else df.columns
     return df.select(*cols, udf(F.col(column)).alias(out))
 

@@ -74,3 +74,19 @@ def test_two_keyed_draws_estimate_pi(spark):
         keyed_uniform("id", 42, "x").alias("x"), keyed_uniform("id", 42, "y").alias("y"))
     share = df.agg(F.avg(((F.col("x") ** 2 + F.col("y") ** 2) < 1).cast("double"))).first()[0]
     assert abs(4 * share - 3.14159) < 0.02
+
+
+def test_caller_functions_run_on_the_executors(spark):
+    from marquee.operators.python_udf import filter_values, map_values
+
+    df = spark.createDataFrame([(n,) for n in [-3, 0, 1, 2, 7, None]], "n long")
+    mapped = map_values(df, "n", halve_even_square_odd, "v", keep=["n"]).collect()
+    assert [(r.n, r.v) for r in mapped] == [(-3, 9.0), (0, 0.0), (1, 1.0), (2, 1.0), (7, 49.0), (None, None)]
+
+    def halve_all(s):
+        return s / 2
+
+    vec = map_values(df, "n", halve_all, "v", keep=["n"], vectorized=True).collect()
+    assert [r.v for r in vec][:5] == [-1.5, 0.0, 0.5, 1.0, 3.5] and vec[5].v is None
+    kept = filter_values(df, "n", lambda n: n % 2 == 1).collect()
+    assert sorted(r.n for r in kept) == [-3, 1, 7]
