@@ -39,17 +39,45 @@ def check_features(features: Sequence[str], label: str, excluded: Sequence[str]
         raise ValueError("at least one feature is needed")
 
 
+# Rows per partition of the training input; see ``stable_layout``.
+TRAIN_ROWS_PER_PARTITION = 500_000
+
+
+def stable_layout(df: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by a function of their key alone: hash-partitioned on ``key`` into a
+    number of partitions set by the row count, sorted within each partition.
+
+    MLlib's bootstrap samples and split candidates are drawn per partition, so a seeded
+    forest is only reproducible when the rows fall into the same partitions in the
+    same order; this makes that independent of file splits and session settings.
+    """
+    n = df.count()
+    parts = max(1, -(-n // TRAIN_ROWS_PER_PARTITION))
+    return df.repartition(parts, key).sortWithinPartitions(key)
+
+
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, seed: int,
                excluded: Sequence[str] = (), num_trees: int = 20, max_depth: int = 5,
-               max_bins: int = 32) -> PipelineModel:
-    """Random forest for classification (Gini impurity) on ``features``, seeded."""
+               max_bins: int = 32, min_instances_per_node: int = 5,
+               feature_subset: str = "onethird", key: str | None = None) -> PipelineModel:
+    """Random forest for classification (Gini impurity) on ``features``, seeded.
+
+    Leaves keep at least ``min_instances_per_node`` rows and each split considers a
+    third of the features, which keeps trees from fitting noise in small tables. With
+    ``key``, the training rows are first laid out by ``stable_layout`` so that the same
+    seed gives the same forest in any session.
+    """
     check_features(features, label, excluded)
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="error")
     forest = RandomForestClassifier(
         labelCol=label, featuresCol=FEATURES, numTrees=num_trees, maxDepth=max_depth,
         maxBins=max_bins, impurity="gini", seed=seed,
+        minInstancesPerNode=min_instances_per_node, featureSubsetStrategy=feature_subset,
     )
-    return Pipeline(stages=[assembler, forest]).fit(train.withColumn(label, F.col(label).cast("double")))
+    rows = train.withColumn(label, F.col(label).cast("double"))
+    if key is not None:
+        rows = stable_layout(rows, key)
+    return Pipeline(stages=[assembler, forest]).fit(rows)
 
 
 def feature_importances(spark, model: PipelineModel, features: Sequence[str]) -> DataFrame:

@@ -83,9 +83,10 @@ def split_sides(df: DataFrame, seed: int = SEED, train_share: float = TRAIN_SHAR
 
 
 def fit_survival_forest(train: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED):
-    """Random forest (20 trees, depth 5, Gini, 32 bins), seeded; rejects the label or
-    the id listed as a feature before fitting."""
-    return model.fit_forest(train, features, LABEL, seed, excluded=[ID])
+    """Random forest (20 trees, depth 5, Gini, 32 bins), seeded and laid out by
+    passenger id, so reruns in any session agree; rejects the label or the id listed
+    as a feature before fitting."""
+    return model.fit_forest(train, features, LABEL, seed, excluded=[ID], key=ID)
 
 
 def _train_and_score(clean: DataFrame, seed: int = SEED):

@@ -63,3 +63,10 @@ def test_training_job_on_sf001(spark, sf001, tmp):
     with open(next((f"{tmp}/accuracy/{f}" for f in __import__("os").listdir(f"{tmp}/accuracy")
                     if f.startswith("part-")))) as fh:
         assert fh.read().startswith("Accuracy: ")
+
+
+def test_seeded_forest_ignores_input_partitioning(spark):
+    rows = made_up_rows(spark)
+    a = model.feature_importances(spark, manifest.fit_survival_forest(rows.coalesce(1)), manifest.FEATURES)
+    b = model.feature_importances(spark, manifest.fit_survival_forest(rows.repartition(7)), manifest.FEATURES)
+    assert [r.importance for r in a.collect()] == [r.importance for r in b.collect()]
