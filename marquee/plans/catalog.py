@@ -294,11 +294,6 @@ def run_catalog_job(
     return summary
 
 
-def write_record_count(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """The record count as a one-line text report."""
-    write_report(count_rows(df).select(F.col("n_records").cast("string")), path, mode)
-
-
 def write_profile_report(profile: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """A null profile as ``column: count`` lines, in column order."""
     write_report(report_lines(profile, "column_name", "null_count", keep=("position",)),
@@ -434,7 +429,7 @@ UNPARSEABLE_SQL = " UNION ALL ".join(
 
 REPEATED_RECORDS_SQL = (
     f"SELECT movie_id, title, count(*)::BIGINT AS n_copies FROM movie_records "
-    f"GROUP BY ALL HAVING count(*) > 1".replace("GROUP BY ALL", "GROUP BY " + _TEXT)
+    f"GROUP BY {_TEXT} HAVING count(*) > 1"
 )
 
 PROFITABLE_SHARE_SQL = (
