@@ -42,7 +42,12 @@ def materialize(df):
     second use reads the stored rows instead of recomputing them, and the lineage is
     cut, so a lost executor does not send the job back to the sources.
     """
-    sc = df.sparkSession.sparkContext
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext handle (Spark Connect) checkpoint
+        # into the folder the server was started with.
+        return df.checkpoint(eager=True)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
