@@ -22,6 +22,11 @@ and shuffled once.
 Only inner joins split the right side: in left outer, semi and anti joins a left row
 must see all right rows of its key at once, so there only the left side is split.
 
+When a side that Spark may broadcast is small enough to broadcast (its estimated size,
+from the plan's file sizes, is under ``spark.sql.autoBroadcastJoinThreshold``), no key
+goes to a single task anyway: every task streams its own slice of the other side past
+the broadcast table. Then the plain join runs and no detection pass is spent.
+
 Spark's adaptive execution can also split skewed partitions at run time
 (``spark.sql.adaptive.skewJoin.enabled``); the salting here does not depend on that
 setting and also splits a hot key whose partition stays under AQE's size bound.
@@ -29,9 +34,10 @@ setting and also splits a hot key whose partition stays under AQE's size bound.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SALT_L = "_marquee_salt_l"
@@ -44,6 +50,33 @@ DEFAULT_HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; -1 when broadcasts are off."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m").strip().lower()
+    m = re.fullmatch(r"(-?\d+)\s*([bkmgt]?)b?", text)
+    if not m:
+        return -1
+    n = int(m.group(1))
+    return -1 if n < 0 else n * _UNITS[m.group(2)]
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and the columns kept);
+    None when the plan does not say."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
+
+def _broadcastable(df: DataFrame, threshold: int) -> bool:
+    size = estimated_bytes(df)
+    return threshold > 0 and size is not None and size <= threshold
+
+
 def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
     """Keys of ``df`` holding at least ``hot_rows`` rows, with their bucket count.
@@ -145,6 +178,10 @@ def skew_safe_join(
     if hot is not None:
         left_hot, right_hot = hot, None
     else:
+        threshold = broadcast_threshold(left.sparkSession)
+        # Only the right side can be broadcast in outer, semi and anti joins.
+        if _broadcastable(right, threshold) or (how == "inner" and _broadcastable(left, threshold)):
+            return left.join(right, on, how)
         if hot_rows is None:
             hot_rows = int(left.sparkSession.conf.get("marquee.skew.hotRows", str(DEFAULT_HOT_ROWS)))
         if how == "inner":

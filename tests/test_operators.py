@@ -97,8 +97,30 @@ def test_correlation_agrees_with_mllib(spark):
             assert ours[(x, y)] == pytest.approx(mat[i][j], abs=1e-12)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins of these small test frames would be broadcast; turn that off so the
+    salted shuffle join is what runs."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_small_side_skips_detection(spark, tmp):
+    from marquee.operators.joins import broadcast_threshold
+
+    assert broadcast_threshold(spark) == 10 * 1024 * 1024
+    left = spark.createDataFrame([(i, 1) for i in range(300)], "a long, k long")
+    # A side read from files has a size estimate; this one is far under the threshold.
+    spark.createDataFrame([(1, "x")], "k long, b string").write.parquet(f"{tmp}/right")
+    right = spark.read.parquet(f"{tmp}/right")
+    got = skew_safe_join(left, right, ["k"], "inner", hot_rows=10)
+    assert "_marquee_salt" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert got.count() == 300
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_safe_join_matches_plain_join(spark, how):
+def test_skew_safe_join_matches_plain_join(spark, no_broadcast, how):
     # One key holds most left rows; the right side repeats keys and has nulls.
     left = spark.createDataFrame(
         [(i, 1 if i % 10 < 7 else i % 13, f"r{i}") for i in range(600)] + [(999, None, "n")],
@@ -111,7 +133,7 @@ def test_skew_safe_join_matches_plain_join(spark, how):
     assert bag(got.collect()) == bag(expected.collect())
 
 
-def test_skew_safe_join_splits_keys_hot_on_both_sides(spark):
+def test_skew_safe_join_splits_keys_hot_on_both_sides(spark, no_broadcast):
     # Made-up rows: key 1 is hot on both sides, key 2 only on the right.
     left = spark.createDataFrame([(i, 1) for i in range(300)] + [(1000 + i, 2) for i in range(5)] + [(9, None)],
                                  "a long, k long")
@@ -131,7 +153,7 @@ def test_skew_safe_join_splits_keys_hot_on_both_sides(spark):
     assert sorted(tuple(r) for r in hot.select("l", "r").distinct().collect()) == [(i, j) for i in range(3) for j in range(3)]
 
 
-def test_skew_safe_join_spreads_the_hot_key(spark):
+def test_skew_safe_join_spreads_the_hot_key(spark, no_broadcast):
     left = spark.createDataFrame([(i, 1) for i in range(1000)] + [(5000, 2)], "id long, k long")
     right = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
     hot = hot_keys(left, ["k"], 100).collect()
