@@ -48,12 +48,17 @@ def catalog_films(cat: DataFrame, *columns: str) -> DataFrame:
 
 
 def one_per_event(df: DataFrame) -> DataFrame:
-    """One row per ``rating_id``, from its earliest delivery. Copies of an event share
-    every value but ``received_at``; the shuffle is on ``rating_id``, spread evenly."""
+    """One row per ``rating_id``: the values of its earliest delivery.
+
+    Deliveries of one event that share ``received_at`` are identical, so taking each
+    column at the least ``received_at`` reads one whole delivery. Every buffer is
+    fixed-width, so Spark aggregates by hash, partially on each task, with the shuffle
+    on ``rating_id`` spread evenly.
+    """
     rest = [c for c in df.columns if c not in ("rating_id", "received_at")]
-    first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy("rating_id").agg(first).select(
-        "rating_id", *[F.col(f"_first.{c}").alias(c) for c in rest], F.col("_first.received_at").alias("received_at")
+    return df.groupBy("rating_id").agg(
+        *[F.min_by(c, "received_at").alias(c) for c in rest],
+        F.min("received_at").alias("received_at"),
     ).select(*df.columns)
 
 

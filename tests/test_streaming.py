@@ -146,3 +146,13 @@ def test_hourly_windows_restart_gives_the_same_windows(spark, tmp):
     a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(one, "out")).collect())
     b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(two, "out")).collect())
     assert a == b and a
+
+
+def test_earliest_delivery_keeps_a_null_rating(spark):
+    from marquee.plans.ratings import one_per_event
+
+    # The first delivery has no rating; a later one (made up here) carries a value.
+    rows = [(1, 10, 1, None, h(0), h(1)), (1, 10, 1, 5.0, h(0), h(2)), (2, 11, 1, 3.0, h(0), h(3)),
+            (2, 11, 1, 3.0, h(0), h(3))]
+    got = sorted(tuple(r) for r in one_per_event(spark.createDataFrame(rows, RATINGS_SCHEMA)).collect())
+    assert got == [(1, 10, 1, None, h(0), h(1)), (2, 11, 1, 3.0, h(0), h(3))]
