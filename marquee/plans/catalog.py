@@ -252,6 +252,30 @@ def genre_profitability(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def release_year(c="release_date"):
+    """The year of a release date written ``yyyy-MM-dd``, ``MM/dd/yyyy`` or as a bare
+    ``yyyy`` (spaces trimmed); null for any other text."""
+    t = F.trim(F.col(c))
+    return (
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(t, 1, 4))
+        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.substring(t, 7, 4))
+        .when(t.rlike(r"^[0-9]{4}$"), t)
+        .cast("int")
+    )
+
+
+def releases_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release year (null where the date text has no known form): records,
+    profitable records and their share."""
+    return (
+        catalog(spark, folder)
+        .select(release_year().alias("year"), F.coalesce(is_profitable(), F.lit(False)).alias("profitable"))
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("profitable").alias("n_profitable"))
+        .withColumn("share", F.col("n_profitable") / F.col("n_records"))
+    )
+
+
 # -- the catalog job -------------------------------------------------------------------
 
 def run_catalog_job(
@@ -474,3 +498,16 @@ SAMPLE_RECORDS_SQL = (
     f"SELECT {_TEXT} FROM movie_records "
     "WHERE ('0x' || substr(md5('42:' || movie_id), 1, 13))::BIGINT / 4503599627370496.0 < 0.1"
 )
+
+_YEAR = (
+    "(CASE WHEN regexp_full_match(trim(release_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN substr(trim(release_date), 1, 4) "
+    "WHEN regexp_full_match(trim(release_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN substr(trim(release_date), 7, 4) "
+    "WHEN regexp_full_match(trim(release_date), '[0-9]{4}') THEN trim(release_date) END)::INTEGER"
+)
+RELEASES_BY_YEAR_SQL = (
+    f"SELECT {_YEAR} AS year, count(*)::BIGINT AS n_records, "
+    f"count(*) FILTER (WHERE coalesce({_PROFITABLE}, false))::BIGINT AS n_profitable, "
+    f"(count(*) FILTER (WHERE coalesce({_PROFITABLE}, false)))::DOUBLE / count(*) AS share "
+    "FROM movie_records GROUP BY 1"
+)

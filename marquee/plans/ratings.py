@@ -291,6 +291,27 @@ def pi_estimate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     return match_share(points, inside, "n_points", "n_inside", "pi_estimate", scale=4.0)
 
 
+def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre named in a film's catalog records: distinct rating events on films of
+    that genre, how many carry a rating, and their mean.
+
+    Events are reduced to one row of sums per film before they meet the film-to-genre
+    table (one row per film and genre), so the hot film is a single row by then and
+    nothing fans out.
+    """
+    per_film = per_event(ratings(spark, folder)).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("nr"), F.sum("rating").alias("sr"))
+    genres = (
+        catalog_films(catalog(spark, folder), F.explode(F.split(F.col("genres"), r"\|")).alias("genre"))
+        .withColumn("genre", F.trim("genre")).filter(F.col("genre") != "")
+        .distinct()
+    )
+    return per_film.join(genres, "movie_id", "inner").groupBy("genre").agg(
+        F.sum("n").alias("n_events"), F.sum("nr").alias("n_rated"),
+        F.try_divide(F.sum("sr"), F.sum("nr")).alias("mean_rating"),
+    )
+
+
 # -- the merge -------------------------------------------------------------------------
 
 # Width of the rating-id ranges the ratings table is partitioned by. Event ids grow
@@ -447,3 +468,10 @@ PI_ESTIMATE_SQL = (
     "/ count(*) END AS pi_estimate FROM ("
     f"SELECT {_DRAW_X} AS x, {_DRAW_Y} AS y FROM (SELECT DISTINCT rating_id FROM ratings))"
 )
+
+GENRE_RATINGS_SQL = (
+    "WITH g AS (SELECT DISTINCT movie_id, genre FROM (SELECT " + film_no("movie_id") + " AS movie_id, "
+    "trim(unnest(string_split(genres, '|'))) AS genre FROM movie_records) WHERE movie_id IS NOT NULL AND genre <> '') "
+    "SELECT g.genre, count(*)::BIGINT AS n_events, count(e.rating)::BIGINT AS n_rated, avg(e.rating) AS mean_rating "
+    f"FROM ({_PER_EVENT}) e JOIN g ON e.movie_id = g.movie_id GROUP BY g.genre"
+)

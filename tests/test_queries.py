@@ -71,6 +71,8 @@ CASES = [
     (manifest.survival_by_group, manifest.SURVIVAL_BY_GROUP_SQL),
     (catalog.genre_profitability, catalog.GENRE_PROFITABILITY_SQL),
     (ratings.pi_estimate, ratings.PI_ESTIMATE_SQL),
+    (catalog.releases_by_year, catalog.RELEASES_BY_YEAR_SQL),
+    (ratings.genre_ratings, ratings.GENRE_RATINGS_SQL),
 ]
 
 
