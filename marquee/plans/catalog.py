@@ -276,6 +276,12 @@ def releases_by_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def misparsed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the typed ingest sets aside: their id is not 1 to 18 digits, typically
+    because an unescaped quote shifted every field one column; all columns as stored."""
+    return typed_catalog(catalog(spark, folder))[1]
+
+
 # -- the catalog job -------------------------------------------------------------------
 
 def run_catalog_job(
@@ -511,3 +517,5 @@ RELEASES_BY_YEAR_SQL = (
     f"(count(*) FILTER (WHERE coalesce({_PROFITABLE}, false)))::DOUBLE / count(*) AS share "
     "FROM movie_records GROUP BY 1"
 )
+
+MISPARSED_RECORDS_SQL = f"SELECT {_TEXT} FROM movie_records WHERE {film_no('movie_id')} IS NULL"

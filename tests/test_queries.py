@@ -73,6 +73,7 @@ CASES = [
     (ratings.pi_estimate, ratings.PI_ESTIMATE_SQL),
     (catalog.releases_by_year, catalog.RELEASES_BY_YEAR_SQL),
     (ratings.genre_ratings, ratings.GENRE_RATINGS_SQL),
+    (catalog.misparsed_records, catalog.MISPARSED_RECORDS_SQL),
 ]
 
 
