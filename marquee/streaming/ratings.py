@@ -25,6 +25,9 @@ from marquee.plans.ratings import is_late, merge_deliveries
 from marquee.sinks.table import AppendOnlyTable
 from marquee.sources.schemas import RATINGS_SCHEMA
 
+# The zone-less epoch, for moving between wall-clock values and instants.
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -133,18 +136,26 @@ def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 def hourly_windows(events: DataFrame, watermark: str = "2 hours") -> DataFrame:
     """Hourly counts by ``rated_at``, watermarked; duplicates within it count once.
 
-    Watermarks need a zoned timestamp, so the zone-less ``rated_at`` is read in the
-    session time zone and the window bounds are turned back into zone-less values.
+    Watermarks need a zoned timestamp. The zone-less ``rated_at`` is mapped to the
+    instant with the same UTC clock reading, built from its date and clock fields (a
+    cast would go through the session time zone and shift across daylight-saving
+    changes), and the window bounds are mapped back by zone-less arithmetic: windows
+    start on whole clock hours in any session.
     """
+    event_time = F.expr(
+        "timestamp_micros(unix_date(to_date(rated_at)) * 86400000000L"
+        " + (hour(rated_at) * 3600L + minute(rated_at) * 60L) * 1000000L"
+        " + CAST(date_part('SECOND', rated_at) * 1000000 AS BIGINT))"
+    )
     return (
-        events.withColumn("event_time", F.col("rated_at").cast("timestamp"))
+        events.withColumn("event_time", event_time)
         .withWatermark("event_time", watermark)
         .dropDuplicatesWithinWatermark(["rating_id"])
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("n_ratings"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            F.expr(f"timestampadd(MICROSECOND, unix_micros(window.start), {_EPOCH})").alias("window_start"),
+            F.expr(f"timestampadd(MICROSECOND, unix_micros(window.end), {_EPOCH})").alias("window_end"),
             "n_ratings",
         )
     )

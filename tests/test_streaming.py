@@ -156,3 +156,20 @@ def test_earliest_delivery_keeps_a_null_rating(spark):
             (2, 11, 1, 3.0, h(0), h(3))]
     got = sorted(tuple(r) for r in one_per_event(spark.createDataFrame(rows, RATINGS_SCHEMA)).collect())
     assert got == [(1, 10, 1, None, h(0), h(1)), (2, 11, 1, 3.0, h(0), h(3))]
+
+
+def test_hourly_windows_start_on_clock_hours_in_any_time_zone(spark, tmp):
+    src, out = os.path.join(tmp, "in"), os.path.join(tmp, "out")
+    write_deliveries(spark, src, [[(1, 1, 1, 1.0, h(0.25), h(0.3)), (2, 1, 1, 1.0, h(5.5), h(5.6))],
+                                  [(3, 1, 1, 1.0, h(48), h(48))]])
+    # Half-hour offset from UTC, and a zone with daylight saving in summer.
+    for zone in ("Asia/Kolkata", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            start_hourly_windows(spark, src, f"{out}-{zone[:4]}", os.path.join(tmp, f"ckpt-{zone[:4]}"),
+                                 files_per_batch=1).awaitTermination()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        got = sorted((r.window_start, r.window_end, r.n_ratings)
+                     for r in spark.read.parquet(f"{out}-{zone[:4]}").collect())
+        assert got == [(h(0), h(1), 1), (h(5), h(6), 1)]
