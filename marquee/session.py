@@ -35,22 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df):
-    """Compute ``df`` once into the checkpoint folder and return the stored copy.
+def materialize(df, purpose: str = "result"):
+    """Compute ``df`` once into the shared folder and return the stored copy.
 
     Used for small results that are both written as a report and returned: the
     second use reads the stored rows instead of recomputing them, and the lineage is
-    cut, so a lost executor does not send the job back to the sources.
+    cut, so a lost executor does not send the job back to the sources. Writing a
+    Parquet copy costs one job (``DataFrame.checkpoint`` would compute the plan twice:
+    once to count it, once to save it).
     """
-    try:
-        sc = df.sparkSession.sparkContext
-    except Exception:
-        # Sessions without a local SparkContext handle (Spark Connect) checkpoint
-        # into the folder the server was started with.
-        return df.checkpoint(eager=True)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    return land(df, purpose)
 
 
 def land(df, purpose: str):

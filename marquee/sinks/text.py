@@ -36,10 +36,12 @@ def write_report(
     Reports are a handful of lines (a count, one line per column of a profiled table),
     so a single file is the right shape.
     """
-    if ordered_by is not None:
-        df = df.orderBy(ordered_by)
     line = [c for c in df.columns if c != ordered_by][0]
-    df.select(F.col(line).cast("string").alias("value")).coalesce(1).write.mode(mode).text(path)
+    one = df.coalesce(1)
+    if ordered_by is not None:
+        # One partition sorted in place: no range-partitioning pass for a few lines.
+        one = one.sortWithinPartitions(ordered_by)
+    one.select(F.col(line).cast("string").alias("value")).write.mode(mode).text(path)
 
 
 def write_scalar_report(df: DataFrame, path: str, label: str | None = None,
