@@ -305,16 +305,10 @@ def run_catalog_job(
     else:
         df = spark.read.format(input_format).load(input_path).select(*CATALOG_COLUMNS)
 
-    summary = report_summary(df)
-    counts = summary.select(
-        F.array(
-            F.struct(F.lit(1).alias("k"), F.col("n_records").cast("string").alias("line")),
-            F.struct(F.lit(2).alias("k"), F.col("n_2012").cast("string").alias("line")),
-        ).alias("r")
-    ).select(F.inline("r")).cache()
-    write_report(counts.filter("k = 1").select("line"), f"{out}/num_records", mode)
-    write_report(counts.filter("k = 2").select("line"), f"{out}/num_2012", mode)
-    counts.unpersist()
+    # Stored once: both one-line reports and the returned row read this copy.
+    summary = materialize(report_summary(df), "catalog-summary")
+    write_scalar_report(summary.select("n_records"), f"{out}/num_records", mode=mode)
+    write_scalar_report(summary.select("n_2012"), f"{out}/num_2012", mode=mode)
 
     write_csv(profitable_rows(df), f"{out}/profitable", mode)
     write_csv(titles_with_digits(df), f"{out}/digit_titles", mode)
