@@ -45,3 +45,8 @@ def test_vote_correlation_joins_per_film_sums_not_rows(spark, sf001):
     join_at = optimized.index("Join Inner")
     # Both inputs of the join are aggregates: one row per film on each side.
     assert optimized.count("Aggregate") >= 3 and join_at < optimized.rindex("Aggregate")
+
+
+def test_earliest_delivery_uses_hash_aggregation(spark, sf001):
+    p = plan(ratings.one_per_event(ratings.ratings(spark, sf001)))
+    assert "HashAggregate" in p and "SortAggregate" not in p
