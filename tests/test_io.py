@@ -117,3 +117,25 @@ def test_append_only_table_commits_once(spark, tmp):
     # A staging folder left by a stopped run is invisible to readers.
     rows.write.parquet(os.path.join(tmp, "tbl", "_staging", "stopped"))
     assert table.read().count() == 2
+
+
+def test_json_ingest_round_trip_on_odd_rows(spark, odd_folder, tmp):
+    import math
+
+    from helpers import bag
+    from marquee.plans.docs import ingest_docs
+    from marquee.sources import DOCS_SCHEMA
+
+    src = spark.read.parquet(f"{odd_folder}/movie_docs.parquet")
+    rows = [r.asDict() for r in src.collect()]
+    folder = os.path.join(tmp, "json")
+    os.makedirs(folder)
+    for part in range(3):
+        objs = [{k: v for k, v in r.items() if v is not None and not (isinstance(v, float) and math.isnan(v))}
+                for r in rows[part::3]]
+        with open(os.path.join(folder, f"part-{part}.json"), "w", encoding="utf-8") as fh:
+            json.dump(objs, fh, indent=2, ensure_ascii=False)
+    got = ingest_docs(spark, folder, os.path.join(tmp, "table"), columns=DOCS_SCHEMA.names)
+    assert got.columns == DOCS_SCHEMA.names
+    assert dict(got.dtypes) == dict(src.dtypes)
+    assert bag(got.collect()) == bag(src.collect())
