@@ -100,3 +100,16 @@ def test_manifest_job_from_csv_is_idempotent(spark, tmp, sf001):
     assert again.count() == n
     lines = [r.value for r in spark.read.text(f"{out}/null_counts").collect()]
     assert lines[0].startswith("passenger_id: ") and len(lines) == 12
+
+
+def test_command_line_runs_a_job(spark, tmp):
+    from marquee.__main__ import parse, run
+
+    src = os.path.join(tmp, "catalog.csv")
+    write(src, CATALOG_CSV)
+    out = os.path.join(tmp, "out")
+    run(parse(["catalog-report", src, out]), spark)
+    assert spark.read.text(f"{out}/num_records").first().value == "8"
+    run(parse(["catalog-report", src, out, "--overwrite"]), spark)
+    with pytest.raises(SystemExit):
+        parse(["catalog-report", src])
