@@ -48,16 +48,19 @@ def read_csv_text(
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, multi_line: bool = True
+    spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0
 ) -> DataFrame:
     """CSV files with a header and per-column type inference (int, double or text).
 
     Inference costs an extra pass over the input; pass a schema to ``read_csv_text`` or
-    ``spark.read.schema`` when the layout is known.
+    ``spark.read.schema`` when the layout is known. ``sampling_ratio`` below 1 infers
+    from that share of the rows: faster on large inputs, but a rare value outside the
+    sample can then fail to fit the inferred type and read as null.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nanValue", "NaN")
@@ -66,11 +69,17 @@ def read_csv_inferred(
 
 
 def read_json_records(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | None = None, sampling_ratio: float = 1.0
 ) -> DataFrame:
     """Multiline JSON (arrays of objects spread over lines). Without a schema the
-    inferred one is the union of all keys; a missing key reads as null."""
+    inferred one is the union of all keys; a missing key reads as null.
+
+    ``sampling_ratio`` below 1 infers from a share of the records, which is faster but
+    can miss a key that only rare records carry.
+    """
     reader = spark.read.option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.json(path)
