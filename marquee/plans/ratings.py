@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import film_number, halve_even_square_odd, keyed_uniform, parse_number
+from marquee.functions import film_number, halve_even_square_odd, keyed_uniform, parity_transform, parse_number
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.profile import describe_numeric, match_share, null_profile
 from marquee.operators.python_udf import filter_values, map_values
@@ -172,6 +172,12 @@ def mapped_ids(spark: SparkSession, folder: str, fn: Callable = halve_even_squar
     return map_values(ratings(spark, folder), "rating_id", fn, "value", keep=["rating_id"])
 
 
+def parity_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The even/odd transform of every ``rating_id`` as a column expression: the same
+    values as ``mapped_ids`` without leaving the JVM."""
+    return ratings(spark, folder).select("rating_id", parity_transform("rating_id").alias("value"))
+
+
 def is_odd(n) -> bool:
     """Example predicate: the value is odd."""
     return n % 2 == 1

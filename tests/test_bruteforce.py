@@ -43,3 +43,9 @@ def test_pi_estimate_matches_python(spark, sf001):
     got = ratings.pi_estimate(spark, sf001).first()
     assert (got.n_points, got.n_inside) == (len(ids), inside)
     assert abs(got.pi_estimate - 3.14159) < 0.05
+
+
+def test_native_and_python_parity_agree(spark, sf001):
+    native = ratings.parity_ids(spark, sf001).collect()
+    python = ratings.mapped_ids(spark, sf001).collect()
+    assert sorted(map(tuple, native)) == sorted(map(tuple, python))

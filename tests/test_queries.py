@@ -74,6 +74,7 @@ CASES = [
     (catalog.releases_by_year, catalog.RELEASES_BY_YEAR_SQL),
     (ratings.genre_ratings, ratings.GENRE_RATINGS_SQL),
     (catalog.misparsed_records, catalog.MISPARSED_RECORDS_SQL),
+    (ratings.parity_ids, ratings.MAPPED_IDS_SQL),
 ]
 
 
