@@ -242,6 +242,18 @@ def most_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     )
 
 
+# The rating scale: 0.5 to 5.0 in steps of 0.5.
+SCALE_LOW, SCALE_HIGH, SCALE_STEP = 0.5, 5.0, 0.5
+
+
+def off_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating rows whose value is not on the 0.5-5.0 half-star scale (for example a
+    10.0 sent by a client on another scale); rows without a value are not included."""
+    r = F.col("rating")
+    on_scale = r.between(SCALE_LOW, SCALE_HIGH) & (F.pmod(r, F.lit(SCALE_STEP)) == 0)
+    return ratings(spark, folder).filter(r.isNotNull() & ~on_scale)
+
+
 def late(spark: SparkSession, folder: str, hours: int = 1) -> DataFrame:
     return ratings(spark, folder).filter(is_late(hours))
 
@@ -481,3 +493,8 @@ GENRE_RATINGS_SQL = (
     "SELECT g.genre, count(*)::BIGINT AS n_events, count(e.rating)::BIGINT AS n_rated, avg(e.rating) AS mean_rating "
     f"FROM ({_PER_EVENT}) e JOIN g ON e.movie_id = g.movie_id GROUP BY g.genre"
 )
+
+OFF_SCALE_SQL = (
+    f"SELECT {_ALL} FROM ratings WHERE rating IS NOT NULL "
+    "AND NOT (rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))"
+)

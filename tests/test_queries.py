@@ -75,6 +75,7 @@ CASES = [
     (ratings.genre_ratings, ratings.GENRE_RATINGS_SQL),
     (catalog.misparsed_records, catalog.MISPARSED_RECORDS_SQL),
     (ratings.parity_ids, ratings.MAPPED_IDS_SQL),
+    (ratings.off_scale, ratings.OFF_SCALE_SQL),
 ]
 
 
