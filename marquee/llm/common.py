@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,3 +48,18 @@ def slices(texts: list, most_chars: int) -> Iterator[tuple[int, int]]:
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """UTF-8 bytes of an Arrow text column, without decoding them."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
+
+
+def keep_rows(docs: DataFrame, text_col: str, judge: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """Rows of ``docs`` whose text ``judge`` accepts, all columns unchanged.
+
+    Rows are judged where they are read: nothing is shuffled or joined, and rows with null
+    or repeated ids are judged like others.
+    """
+    at = docs.columns.index(text_col)
+
+    def run(batches):
+        for b in batches:
+            yield b.filter(pa.array([bool(k) for k in judge(b.column(at).to_pylist())], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

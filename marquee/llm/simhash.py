@@ -238,6 +238,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document of each component: that with the smallest id.
+
+    Rows that repeat an id count as one document and stay together, as do rows without an id.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
+    others = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("other"))
+    return docs.join(others, docs[id_col] == F.col("other"), "left_anti")
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
