@@ -31,7 +31,7 @@ SHARD_IDS = 1 << 20
 ROUNDS = 5
 LEAST_USES = 24
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 class Encoder:
@@ -71,25 +71,26 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         """Ids of new words. A full stop or comma after a letter is a token of its own, and
         plain words are tokenized in lower case anyway, so most words share a stem."""
-        known, stems = self.known, {}
-        for w in words:
-            stem, tail = (w[:-1], w[-1]) if w[-1] in ".," and w[-2:-1].isalpha() else (w, "")
-            stems[w] = (stem.lower() if stem.isascii() and stem.isalpha() else stem), tail
-        new = {s for pair in stems.values() for s in pair} - known.keys()
-        plain = sorted(s for s in new if s.isalpha())
-        for at in range(0, len(plain), 256):
-            some = plain[at:at + 256]
-            ids = np.array(self._ids(" ".join(some)), "<u4")
-            cuts = np.flatnonzero(self.ends[ids]) + 1
+        known = self.known
+        stopped = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        stems = (words - stopped.keys()).union(stopped.values())
+        lower = {s: s.lower() for s in stems if not s.islower() and s.isascii() and s.isalpha()}
+        new = (stems - lower.keys()).union(lower.values(), ".,") - known.keys()
+        plain = [s for s in new if s.isalpha()]
+        parts = [plain[at:at + 256] for at in range(0, len(plain), 256)]
+        for some, found in zip(parts, self.tokenizer.encode_batch_fast(list(map(" ".join, parts)), add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(cuts) == len(some):  # one run of ids per word
-                raw, start = ids.tobytes(), 0
-                for s, end in zip(some, (4 * cuts).tolist(), strict=True):
-                    known[s] = raw[start:end]
-                    start = end
+                raw = ids.tobytes()
+                known.update(zip(some, [raw[i:j] for i, j in zip([0, *cuts], cuts, strict=False)], strict=True))
         for s in new - known.keys():
             known[s] = np.array(self._ids(s), "<u4").tobytes()
-        for w, (stem, tail) in stems.items():
-            known[w] = known[stem] + known[tail]
+        for s, low in lower.items():
+            known[s] = known[low]
+        tails = {".": known["."], ",": known[","]}
+        for w, s in stopped.items():
+            known[w] = known[s] + tails[w[-1]]
 
 
 def compress(ids: np.ndarray, vocabulary: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,14 +116,13 @@ def compress(ids: np.ndarray, vocabulary: int, end: int) -> tuple[np.ndarray, np
             break
         first = vocabulary + sum(map(len, rules))
         rules.append(np.stack([pairs >> code(shift), pairs & code((1 << shift) - 1)], 1).astype("<u4"))
-        begins, follows = np.zeros(1 << 17 if small else int(seq.max()) + 1, bool), np.zeros(1 << 17 if small else int(seq.max()) + 1, bool)
-        begins[rules[-1][:, 0]] = True
-        follows[rules[-1][:, 1]] = True
-        at = np.flatnonzero(begins[left] & follows[right])
-        found = np.searchsorted(pairs, pair[at])
-        found[found == len(pairs)] = 0
-        hit = pairs[found] == pair[at]
-        at, found = at[hit], found[hit]
+        # a hash table of the pairs; of two in one slot, the other waits for the next round
+        slot = lambda p: (p * code(0x9E3779B1 if small else 0x9E3779B97F4A7C15)) >> code((32 if small else 64) - 20)
+        table = np.zeros(1 << 20, np.uint32)
+        table[slot(pairs)] = np.arange(len(pairs))
+        found = table[slot(pair)]
+        at = np.flatnonzero(pairs[found] == pair)
+        found = found[at]
         # of overlapping pairs take every other one, from the left
         run = np.flatnonzero(np.concatenate([[True], np.diff(at) != 1]))
         offset = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
