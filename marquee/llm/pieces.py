@@ -30,7 +30,10 @@ from marquee.llm.common import id_and_text
 
 SPACE = "▁"
 #: No piece spans the end of a word or a line break, so these parts are independent.
-PARTS = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
+#: A part without either is cut after a million characters.
+PARTS = f"\n|{SPACE}{{0,1000000}}[^{SPACE}\n]{{1,1000000}}|{SPACE}{{1,1000000}}"
+#: Blocks per shuffle partition. A block's lattice is held in memory at once.
+BLOCKS = 4
 
 
 @dataclass
@@ -58,59 +61,85 @@ class PieceModel:
                    m.trainer_spec.model_type == proto.TrainerSpec.UNIGRAM, m.trainer_spec.unk_id)
 
 
+def _pack(rank: Column, at: Column, size: Column, id_: Column) -> Column:
+    """An edge as one number, which sorts by rank and then by position."""
+    put = lambda c, bits: F.shiftleft(c.cast("long"), bits)
+    return put(rank, 45) + put(at, 24) + put(size, 18) + id_
+
+
+def _at(e: Column) -> Column:
+    return F.shiftright(e, 24).bitwiseAND(F.lit((1 << 21) - 1)).cast("int")
+
+
+def _size(e: Column) -> Column:
+    return F.shiftright(e, 18).bitwiseAND(F.lit(63)).cast("int")
+
+
+def _id(e: Column) -> Column:
+    return e.bitwiseAND(F.lit((1 << 18) - 1)).cast("int")
+
+
 def _merged(edges: Column, size: Column) -> Column:
     """Edges left after merging from the best score down. The state is one character per
     position, 1 where a piece begins or ends."""
 
     def merge(cuts: Column, e: Column) -> Column:
-        span = F.substring(cuts, e["at"] + 1, e["size"] + 1)
+        span = F.substring(cuts, _at(e) + 1, _size(e) + 1)
         two = (F.length(F.replace(span, F.lit("0"), F.lit(""))) == 3) & F.startswith(span, F.lit("1")) & F.endswith(span, F.lit("1"))
-        return F.when(two, F.overlay(cuts, F.repeat(F.lit("0"), e["size"] - 1), e["at"] + 2)).otherwise(cuts)
+        return F.when(two, F.overlay(cuts, F.repeat(F.lit("0"), _size(e) - 1), _at(e) + 2)).otherwise(cuts)
 
-    alive = lambda cuts, e: F.substring(cuts, e["at"] + 1, e["size"] + 1) == F.concat(
-        F.lit("1"), F.repeat(F.lit("0"), e["size"] - 1), F.lit("1"))
-    order = F.array_sort(F.filter(edges, lambda e: e["size"] > 1))
+    alive = lambda cuts, e: F.substring(cuts, _at(e) + 1, _size(e) + 1) == F.concat(F.lit("1"), F.repeat(F.lit("0"), _size(e) - 1), F.lit("1"))
+    order = F.sort_array(F.filter(edges, lambda e: _size(e) > 1))
     return F.aggregate(order, F.repeat(F.lit("1"), size + 1), merge, lambda cuts: F.filter(edges, lambda e: alive(cuts, e)))
 
 
-def _best_path(by_end: Column) -> Column:
-    """(at, id) of the path with the highest summed score, last piece first. ``by_end`` has
-    the edges that end at each position in order; the state holds, for every position so
-    far, the best score there and the piece that led to it."""
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("at"), F.lit(0).alias("id")))
-    best = F.aggregate(by_end, start, lambda best, step: F.concat(best, F.array(F.array_max(F.transform(
-        step["edges"], lambda e: F.struct((F.element_at(best, e["at"] + 1)["score"] - e["cost"]).alias("score"),
-                                          e["at"].alias("at"), e["id"].alias("id")))))))
+def _best_path(edges: Column, size: Column, scores: Column) -> Column:
+    """Edges of the path with the highest summed score. The state holds, for every position
+    so far, the best score there and the edge that led to it. ``edges`` are sorted by end."""
+    start = F.struct(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("edge"))
+
+    def extend(state: Column, e: Column) -> Column:
+        end, best = _at(e) + _size(e), state["best"]
+        new = F.struct((F.element_at(best, _at(e) + 1)["score"] + F.element_at(scores, F.shiftright(e, 45).cast("int") + 1)).alias("score"), e.alias("edge"))
+        last = F.size(best) - 1
+        return F.struct(F.when(end > last, F.concat(best, F.array(new)))
+                        .when(new["score"] > F.element_at(best, -1)["score"], F.concat(F.slice(best, F.lit(1), last), F.array(new)))
+                        .otherwise(best).alias("best"))
+
+    by_end = F.array_sort(edges, lambda a, b: (_at(a) + _size(a)) - (_at(b) + _size(b)))
+    best = F.aggregate(by_end, F.struct(F.array(start).alias("best")), extend, lambda s: s["best"])
 
     def back(state: Column, _: Column) -> Column:
-        last = F.element_at(state["best"], state["end"] + 1)
+        edge = F.element_at(state["best"], state["end"] + 1)["edge"]
         return F.when(state["end"] == 0, state).otherwise(F.struct(
-            last["at"].alias("end"), F.concat(state["taken"], F.array(F.struct(last["at"].alias("at"), last["id"].alias("id")))).alias("taken"),
-            state["best"].alias("best")))
+            _at(edge).alias("end"), F.concat(state["taken"], F.array(edge)).alias("taken"), state["best"].alias("best")))
 
-    first = F.struct(F.size(by_end).alias("end"), F.array().cast("array<struct<at:int,id:int>>").alias("taken"), best.alias("best"))
-    return F.aggregate(by_end, first, back, lambda state: state["taken"])
+    first = F.struct(size.alias("end"), F.array().cast("array<long>").alias("taken"), best.alias("best"))
+    return F.aggregate(F.sequence(F.lit(1), size), first, back, lambda state: state["taken"])
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``words`` (block, word), each pair once -> (block, word, ids)."""
     spark = words.sparkSession
     longest = max((len(p[0]) for p in model.pieces), default=1)
-    table = spark.createDataFrame([(p, -float(s), i) for p, s, i in model.pieces], "piece string, cost double, id int")
+    scores = sorted({s for _, s, _ in model.pieces}, reverse=True)
+    rank = {s: r for r, s in enumerate(scores)}
+    if longest > 63 or len(scores) >= 1 << 18 or any(i >= 1 << 18 for _, _, i in model.pieces):
+        raise ValueError("too large a model for packed edges")
+    table = spark.createDataFrame([(p, rank[s], i) for p, s, i in model.pieces], "piece string, rank int, id int")
     spots = (words.select("block", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
              .select("block", "word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
              .withColumn("piece", F.substring("word", F.col("at") + 1, F.col("size"))))
-    edges = spots.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")  # one model's pieces
-    if model.unigram:
-        unknown = 10 - min((s for _, s, _ in model.pieces), default=0.0)
-        edges = (edges.groupBy("block", "word", (F.col("at") + F.col("size")).alias("end"))
-                 .agg(F.collect_list(F.struct(F.coalesce("cost", F.lit(unknown)).alias("cost"), "at", "id")).alias("edges"))
-                 .groupBy("block", "word").agg(F.array_sort(F.collect_list(F.struct("end", "edges"))).alias("edges")))
-        taken = _best_path(F.col("edges"))
+    none = (1 << 18) - 1  # the id of a character without a piece
+    edges = (spots.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")  # one model's pieces
+             .select("block", "word", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
+             .groupBy("block", "word").agg(F.collect_list("edge").alias("edges")))
+    if model.unigram:  # a character without a piece scores ten less than the worst piece
+        listed = F.split(F.lit(",".join(map(repr, [*scores, min(scores, default=0.0) - 10]))), ",").cast("array<double>")
+        taken = _best_path(F.col("edges"), F.length("word"), listed)
     else:
-        edges = edges.groupBy("block", "word").agg(F.collect_list(F.struct("cost", "at", "size", "id")).alias("edges"))
         taken = _merged(F.col("edges"), F.length("word"))
-    in_order = F.array_sort(F.transform(taken, lambda e: F.struct(e["at"].alias("at"), e["id"].alias("id"))))
+    in_order = F.array_sort(F.transform(taken, lambda e: F.struct(_at(e).alias("at"), _id(e).alias("id"))))
     if model.byte_ids:
         ids = F.array(*[F.lit(i) for i in model.byte_ids])
         raw = lambda at: F.hex(F.substring("word", at + 1, F.lit(1)).cast("binary"))
@@ -119,13 +148,13 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     else:
         spelled = lambda at: F.array(F.lit(model.unknown))
     return edges.select("block", "word", F.flatten(F.transform(
-        in_order, lambda e: F.when(e["id"].isNull(), spelled(e["at"])).otherwise(F.array(e["id"])))).alias("ids"))
+        in_order, lambda e: F.when(e["id"] == none, spelled(e["at"])).otherwise(F.array(e["id"])))).alias("ids"))
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece."""
     rows = id_and_text(docs, id_col, text_col)
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
     marked = F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))
     words = rows.select("block", "id", F.explode(F.regexp_extract_all(marked, F.lit(PARTS), F.lit(0))).alias("word"))
