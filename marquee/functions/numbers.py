@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or scientific notation, optional sign: 12, -3.5, .5, 5., 1.5E+07.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A film number: 1 to 18 ASCII digits, so that it always fits a 64-bit integer.
-FILM_NUMBER_PATTERN = r"^[0-9]{1,18}$"
+FILM_NUMBER_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def _col(c: Column | str) -> Column:

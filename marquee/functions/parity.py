@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 def parity_transform(c: Column | str) -> Column:
     """JVM-side form: ``n / 2`` when n is even, ``n * n`` when odd, null for null."""
-    n = (F.col(c) if isinstance(c, str) else c).cast("double")
-    return F.when(F.pmod(n, F.lit(2.0)) == 0, n / 2).otherwise(n * n)
+    c = F.col(c) if isinstance(c, str) else c
+    n = c.cast("double")  # parity comes from the value itself: doubles skip odd integers above 2^53
+    return F.when(F.pmod(c, F.lit(2)) == 0, n / 2).otherwise(n * n)
 
 
 def halve_even_square_odd(n):

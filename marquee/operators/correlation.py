@@ -32,13 +32,3 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             cells.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"),
                                   value.cast("double").alias("corr")))
     return df.agg(F.array(*cells).alias("_cells")).select(F.inline("_cells"))
-
-
-def pair_correlation(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row: ``n_pairs`` (rows where both are non-null) and their Pearson ``corr``."""
-    both = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-    return both.agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.try_divide(F.covar_samp(xd, yd), F.stddev_samp(xd) * F.stddev_samp(yd)).alias("corr"),
-    )

@@ -21,16 +21,6 @@ def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
     return df.filter(F.col(column).contains(text))
 
 
-def filter_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows where the unanchored Java regex ``pattern`` finds a match."""
-    return df.filter(F.col(column).rlike(pattern))
-
-
-def filter_exceeds(df: DataFrame, larger: Column, smaller: Column) -> DataFrame:
-    """Rows where ``larger > smaller``; a null on either side drops the row."""
-    return df.filter(larger > smaller)
-
-
 def rows_where_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is null (NaN is a value, not null)."""
     return df.filter(F.col(column).isNull())

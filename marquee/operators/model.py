@@ -58,13 +58,11 @@ def stable_layout(df: DataFrame, key: str) -> DataFrame:
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, seed: int,
                excluded: Sequence[str] = (), num_trees: int = 20, max_depth: int = 5,
-               max_bins: int = 32, min_instances_per_node: int = 5,
-               feature_subset: str = "onethird", key: str | None = None) -> PipelineModel:
+               max_bins: int = 32, min_instances_per_node: int = 1,
+               feature_subset: str = "auto", key: str | None = None) -> PipelineModel:
     """Random forest for classification (Gini impurity) on ``features``, seeded.
 
-    Leaves keep at least ``min_instances_per_node`` rows and each split considers a
-    third of the features, which keeps trees from fitting noise in small tables. With
-    ``key``, the training rows are first laid out by ``stable_layout`` so that the same
+    Other settings are Spark's defaults. With ``key``, the training rows are first laid out by ``stable_layout`` so that the same
     seed gives the same forest in any session.
     """
     check_features(features, label, excluded)
@@ -77,7 +75,11 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, seed: int,
     rows = train.withColumn(label, F.col(label).cast("double"))
     if key is not None:
         rows = stable_layout(rows, key)
-    return Pipeline(stages=[assembler, forest]).fit(rows)
+    rows = rows.persist()  # the fit passes over them once per tree level
+    try:
+        return Pipeline(stages=[assembler, forest]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def feature_importances(spark, model: PipelineModel, features: Sequence[str]) -> DataFrame:

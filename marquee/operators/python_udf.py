@@ -1,6 +1,6 @@
 """Running a caller's own Python code on the executors, in Arrow batches.
 
-Each function is wrapped in a pandas UDF: rows travel to the Python workers in Arrow
+Each function is wrapped in an Arrow UDF: rows travel to the Python workers in Arrow
 record batches, not one at a time. Prefer the native column expressions in
 ``marquee.functions`` wherever they can express the rule; they stay in the JVM and
 inside whole-stage code generation.
@@ -10,19 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
-def _elementwise(fn: Callable, out_dtype: str | None):
-    def apply(s: pd.Series) -> pd.Series:
-        mask = s.notna()
-        out = pd.Series([None] * len(s), index=s.index, dtype="object")
-        if mask.any():
-            out[mask] = [fn(v) for v in s[mask].tolist()]
-        return out.astype(out_dtype) if out_dtype else out
+def _elementwise(fn: Callable, arrow_type: pa.DataType):
+    """``fn`` over every value that isn't null; NaN is a value."""
+    def apply(column: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in column.to_pylist()], arrow_type)
     return apply
 
 
@@ -34,8 +32,10 @@ def map_values(df: DataFrame, column: str, fn: Callable, out: str,
     With ``vectorized``, ``fn`` takes and returns a whole pandas Series (one Arrow
     batch) instead of one value, and handles nulls itself.
     """
-    dtype = "float64" if isinstance(return_type, (T.DoubleType, T.FloatType)) else None
-    udf = F.pandas_udf(fn if vectorized else _elementwise(fn, dtype), return_type)
+    if vectorized:
+        udf = F.pandas_udf(fn, return_type)
+    else:
+        udf = F.arrow_udf(_elementwise(fn, to_arrow_type(return_type)), return_type)
     cols = keep if keep is not None else df.columns
     return df.select(*cols, udf(F.col(column)).alias(out))
 
@@ -44,13 +44,7 @@ def filter_values(df: DataFrame, column: str, predicate: Callable, deterministic
     """Keep the rows whose ``column`` value ``predicate`` accepts; a false or null
     answer, or a null value, drops the row. Mark random predicates non-deterministic so
     Spark does not re-evaluate or reorder them."""
-    def apply(s: pd.Series) -> pd.Series:
-        mask = s.notna()
-        out = pd.Series(False, index=s.index)
-        if mask.any():
-            out[mask] = [bool(predicate(v)) for v in s[mask].tolist()]
-        return out
-    udf = F.pandas_udf(apply, T.BooleanType())
+    udf = F.arrow_udf(_elementwise(lambda v: bool(predicate(v)), pa.bool_()), T.BooleanType())
     if not deterministic:
         udf = udf.asNondeterministic()
     return df.filter(udf(F.col(column)))

@@ -20,9 +20,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = "ra
         return best
     # At most k rows reach this window.
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-
-
-def arg_best(value: Column, order_key: Column) -> Column:
-    """Aggregate: ``value`` of the row with the least ``order_key`` (a struct compared
-    field by field); rows with a null key are ignored. One pass, no sort."""
-    return F.min(F.when(order_key.isNotNull(), F.struct(order_key.alias("k"), value.alias("v")))).getField("v")

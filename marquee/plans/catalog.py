@@ -18,7 +18,6 @@ from marquee.functions import (
 )
 from marquee.operators.correlation import correlation_matrix
 from marquee.operators.filters import drop_incomplete
-from marquee.operators.joins import skew_safe_join
 from marquee.operators.profile import (
     count_matching,
     count_rows,
@@ -93,7 +92,7 @@ def join_profitable(df: DataFrame) -> DataFrame:
     """Every record paired with every profitable row of equal title (bag semantics:
     repeated titles multiply; null titles never match). ``title`` first, then the
     other catalog columns, then the profitable amounts."""
-    return skew_safe_join(df, profitable_rows(df), ["title"], "inner")
+    return df.join(profitable_rows(df), ["title"], "inner")
 
 
 def recast_joined(joined: DataFrame) -> DataFrame:
@@ -239,13 +238,14 @@ def profitability_report(spark: SparkSession, folder: str, out: str | None = Non
 
 def genre_profitability(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre named in the ``|``-separated genres text: records, profitable records
-    and their share. Names are trimmed; empty names are skipped."""
+    and their share. Names are trimmed, a
+    record that repeats one counts once, and empty names are skipped."""
     df = catalog(spark, folder).select(
-        F.explode(F.split(F.col("genres"), r"\|")).alias("genre"),
+        F.explode(F.array_distinct(F.transform(F.split(F.col("genres"), r"\|"), lambda g: F.trim(g)))).alias("genre"),
         F.coalesce(is_profitable(), F.lit(False)).alias("profitable"),
     )
     return (
-        df.withColumn("genre", F.trim("genre")).filter(F.col("genre") != "")
+        df.filter(F.col("genre") != "")
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("profitable").alias("n_profitable"))
         .withColumn("share", F.col("n_profitable") / F.col("n_records"))
@@ -257,9 +257,9 @@ def release_year(c="release_date"):
     ``yyyy`` (spaces trimmed); null for any other text."""
     t = F.trim(F.col(c))
     return (
-        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(t, 1, 4))
-        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.substring(t, 7, 4))
-        .when(t.rlike(r"^[0-9]{4}$"), t)
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.substring(t, 1, 4))
+        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.substring(t, 7, 4))
+        .when(t.rlike(r"^[0-9]{4}\z"), t)
         .cast("int")
     )
 
@@ -490,7 +490,7 @@ TYPED_INGEST_SQL = (
 GENRE_PROFITABILITY_SQL = (
     "SELECT genre, count(*)::BIGINT AS n_records, count(*) FILTER (WHERE p)::BIGINT AS n_profitable, "
     "(count(*) FILTER (WHERE p))::DOUBLE / count(*) AS share FROM ("
-    f"SELECT trim(unnest(string_split(genres, '|'))) AS genre, coalesce({_PROFITABLE}, false) AS p "
+    f"SELECT unnest(list_distinct(list_transform(string_split(genres, '|'), lambda g: trim(g)))) AS genre, coalesce({_PROFITABLE}, false) AS p "
     "FROM movie_records) WHERE genre <> '' GROUP BY genre"
 )
 

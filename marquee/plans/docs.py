@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions import codepoint_length, parity_transform
 from marquee.operators.filters import filter_equals
-from marquee.operators.joins import skew_safe_join
 from marquee.operators.profile import distinct_values, null_profile
 from marquee.operators.topk import top_k
 from marquee.plans.catalog import write_profile_report
@@ -92,7 +91,7 @@ def docs_title_matches(spark: SparkSession, folder: str) -> DataFrame:
 
     left = docs(spark, folder).select("title", "year")
     right = catalog(spark, folder).select("title", "movie_id", "release_date")
-    return skew_safe_join(left, right, ["title"], "inner").select("title", "year", "movie_id", "release_date")
+    return left.join(right, ["title"], "inner").select("title", "year", "movie_id", "release_date")
 
 
 def extract_length_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +161,7 @@ def run_docs_job(
     out = output_dir.rstrip("/")
     if input_format == "json":
         # Two outputs read the records: parse the JSON once into a columnar copy.
-        df = land(read_json_records(spark, input_path), "docs-landing")
+        df = land(read_json_records(spark, input_path, expected=DOCS_SCHEMA), "docs-landing")
     else:
         df = spark.read.format(input_format).load(input_path)
 
@@ -183,7 +182,7 @@ def ingest_docs(spark: SparkSession, json_path: str, table_path: str, mode: str
     Inference orders columns by name; ``columns`` puts the named ones first, in that
     order, and keeps any others after them.
     """
-    df = read_json_records(spark, json_path)
+    df = read_json_records(spark, json_path, expected=DOCS_SCHEMA)
     if columns:
         first = [c for c in columns if c in df.columns]
         df = df.select(*first, *[c for c in df.columns if c not in first])

@@ -315,7 +315,8 @@ def run_training_job(
         # Nothing to learn from: no model and no accuracy to report.
         return spark.createDataFrame([], "n_test bigint, accuracy double, majority_rate double")
     forest, scored = _train_and_score(clean, seed)
-    forest.write().save(f"{out}/model")
+    writer = forest.write().overwrite() if mode == "overwrite" else forest.write()
+    writer.save(f"{out}/model")
     result = materialize(model.accuracy_summary(scored, LABEL))
     write_scalar_report(result.select("accuracy"), f"{out}/accuracy", label="Accuracy", mode=mode)
     return result

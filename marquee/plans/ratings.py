@@ -1,8 +1,8 @@
 """Rating events: joins to the catalog, per-film summaries, profiles, the merge.
 
 Rating events outnumber catalog records by far, and one film holds about a tenth of
-all events. Joins to the catalog go through ``skew_safe_join`` so that film's events
-are spread over many tasks; per-film counts rely on partial aggregation, which
+all events. Spark's adaptive execution splits that film's
+partition when a join meets it; per-film counts rely on partial aggregation, which
 combines each task's rows before the shuffle; the vote correlation never builds the
 join at all but combines per-film sums.
 
@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import film_number, halve_even_square_odd, keyed_uniform, parity_transform, parse_number
-from marquee.operators.joins import skew_safe_join
-from marquee.operators.profile import describe_numeric, match_share, null_profile
+from marquee.operators.profile import describe_numeric, null_profile
 from marquee.operators.python_udf import filter_values, map_values
 from marquee.operators.topk import top_k
 from marquee.plans.catalog import catalog, is_profitable, write_profile_report
@@ -67,9 +66,9 @@ def is_late(hours: int = 1):
 
 
 def attach_films(events: DataFrame, cat: DataFrame) -> DataFrame:
-    """Each rating row paired with each catalog record of its film (skew-safe)."""
+    """Each rating row paired with each catalog record of its film."""
     films = catalog_films(cat, "title", "release_date")
-    return skew_safe_join(events, films, ["movie_id"], "inner")
+    return events.join(films, ["movie_id"], "inner")
 
 
 def profitable_films(cat: DataFrame) -> DataFrame:
@@ -90,15 +89,19 @@ def vote_correlation(events: DataFrame, cat: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("nr"),
         F.sum("rating").alias("sr"),
         F.sum(F.col("rating") * F.col("rating")).alias("srr"),
+        F.min("rating").alias("least_r"), F.max("rating").alias("most_r"),
     )
+    votes = catalog_films(cat, parse_number("vote_average").alias("v")).filter(F.col("v").isNotNull())
+    # Squares of values far from zero would swallow their spread; measured from the mean they don't.
+    centre = votes.agg(F.avg("v")).first()[0] or 0.0
     v = (
-        catalog_films(cat, parse_number("vote_average").alias("v"))
-        .filter(F.col("v").isNotNull())
+        votes.withColumn("v", F.col("v") - F.lit(centre))
         .groupBy("movie_id")
         .agg(
             F.count(F.lit(1)).cast("double").alias("nv"),
             F.sum("v").alias("sv"),
             F.sum(F.col("v") * F.col("v")).alias("svv"),
+            F.min("v").alias("least_v"), F.max("v").alias("most_v"),
         )
     )
     pairs = r.join(v, "movie_id", "inner")
@@ -109,14 +112,14 @@ def vote_correlation(events: DataFrame, cat: DataFrame) -> DataFrame:
         F.sum(F.col("srr") * F.col("nv")).alias("sxx"),
         F.sum(F.col("svv") * F.col("nr")).alias("syy"),
         F.sum(F.col("sr") * F.col("sv")).alias("sxy"),
+        (F.min("least_r") < F.max("most_r")).alias("x_varies"),
+        (F.min("least_v") < F.max("most_v")).alias("y_varies"),
     )
     n = F.coalesce(F.col("n"), F.lit(0.0))
     cxx = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
     cyy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
     cxy = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
-    # Relative rounding noise of the sums; a spread below it means a constant side.
-    eps = F.lit(1e-12)
-    defined = (n >= 2) & (cxx > eps * F.col("sxx")) & (cyy > eps * F.col("syy"))
+    defined = (n >= 2) & F.col("x_varies") & F.col("y_varies")
     corr = F.when(defined, F.try_divide(cxy, F.sqrt(cxx * cyy)))
     # Clamp rounding overshoot into [-1, 1]; least/greatest skip nulls, so keep null as is.
     clamped = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
@@ -132,7 +135,7 @@ def rating_vote_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def profitable_film_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events on films some catalog record shows as profitable, and the mean
     of their ratings."""
-    events = skew_safe_join(ratings(spark, folder), profitable_films(catalog(spark, folder)),
+    events = ratings(spark, folder).join(profitable_films(catalog(spark, folder)),
                             ["movie_id"], "left_semi")
     per_event = events.groupBy("rating_id").agg(F.max("rating").alias("rating"))
     return per_event.agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("mean_rating"))
@@ -196,7 +199,7 @@ def ratings_with_films(spark: SparkSession, folder: str) -> DataFrame:
 def orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Rating rows whose film number matches no catalog record."""
     films = catalog_films(catalog(spark, folder)).distinct()
-    return skew_safe_join(ratings(spark, folder), films, ["movie_id"], "left_anti").select(*_COLUMNS)
+    return ratings(spark, folder).join(films, ["movie_id"], "left_anti").select(*_COLUMNS)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,8 +230,8 @@ def most_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     # The k best films are computed once and stored; both uses below read them.
     best = materialize(top_k(counts, [F.col("n_ratings").desc(), F.col("movie_id").asc()], k))
     # A title belongs to a film when the record's trimmed id text is the film's number
-    # written out. Both small sides below hold at most k rows: broadcasts of known size.
-    ids = F.broadcast(best.select("movie_id", F.col("movie_id").cast("string").alias("id_text")))
+    # written out.
+    ids = best.select("movie_id", F.col("movie_id").cast("string").alias("id_text"))
     titles = (
         catalog(spark, folder)
         .select(F.trim("movie_id").alias("id_text"), "title")
@@ -237,7 +240,7 @@ def most_rated(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         .groupBy("movie_id").agg(F.min("title").alias("title"))
     )
     return (
-        best.join(F.broadcast(titles), "movie_id", "left")
+        best.join(titles, "movie_id", "left")
         .select(F.col("rank").cast("int"), "movie_id", "n_ratings", "title")
     )
 
@@ -299,16 +302,6 @@ def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
           F.avg("rating").alias("mean_rating"))
 
 
-def pi_estimate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Monte Carlo estimate of pi from the rating events: each distinct event is a point
-    of two keyed uniform draws, and pi is about 4 times the share of points inside the
-    unit quarter circle. Reproducible, and it sharpens as events accumulate."""
-    points = ratings(spark, folder).select("rating_id").distinct().select(
-        keyed_uniform("rating_id", seed, "x").alias("x"), keyed_uniform("rating_id", seed, "y").alias("y"))
-    inside = F.col("x") * F.col("x") + F.col("y") * F.col("y") < 1.0
-    return match_share(points, inside, "n_points", "n_inside", "pi_estimate", scale=4.0)
-
-
 def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre named in a film's catalog records: distinct rating events on films of
     that genre, how many carry a rating, and their mean.
@@ -336,8 +329,6 @@ def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
 # with arrival, so a batch of deliveries touches few ranges and the merge reads only
 # those ranges' ids from the table.
 ID_RANGE_WIDTH = 10_000_000
-# Above this many distinct ranges in one batch the merge reads every range.
-MAX_PRUNED_RANGES = 10_000
 
 
 def ratings_table(spark: SparkSession, path: str, id_range_width: int = ID_RANGE_WIDTH) -> AppendOnlyTable:
@@ -351,18 +342,15 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
     """Insert the events of ``deliveries`` that the ratings table lacks, one row per
     ``rating_id`` from its earliest delivery, in one atomic commit.
 
-    The table is read only in the id ranges the deliveries touch (their list is at most
-    ``MAX_PRUNED_RANGES`` long; beyond that every range is read). Running it again over
+    The table is read only from the lowest to the highest id range the deliveries touch. Running it again over
     the same deliveries inserts nothing; a run stopped before its commit leaves the
     table as it was. Returns the rows this call inserted.
     """
     table = ratings_table(spark, table_path, id_range_width)
     batch = deliveries.select(*_COLUMNS)
     id_range = F.floor(F.col("rating_id") / id_range_width)
-    ranges = [r[0] for r in batch.select(id_range.alias("r")).distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-    known = table.read_partitioned()
-    if len(ranges) <= MAX_PRUNED_RANGES:
-        known = known.filter(F.col("id_range").isin(ranges))
+    low, high = batch.agg(F.min(id_range), F.max(id_range)).first()
+    known = table.read_partitioned().filter(F.col("id_range").between(low, high))
     new = one_per_event(batch).join(known.select("rating_id"), "rating_id", "left_anti")
     cid = table.append(new, commit_id)
     return table.read_commit(cid)
@@ -478,15 +466,6 @@ MONTHLY_COUNTS_SQL = (
     f"count(rating)::BIGINT AS n_rated, avg(rating) AS mean_rating FROM ({_PER_EVENT}) GROUP BY 1"
 )
 
-_DRAW_X = "('0x' || substr(md5('42:x' || rating_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0"
-_DRAW_Y = "('0x' || substr(md5('42:y' || rating_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0"
-PI_ESTIMATE_SQL = (
-    "SELECT count(*)::BIGINT AS n_points, count(*) FILTER (WHERE x * x + y * y < 1.0)::BIGINT AS n_inside, "
-    "CASE WHEN count(*) = 0 THEN NULL ELSE 4.0 * (count(*) FILTER (WHERE x * x + y * y < 1.0))::DOUBLE "
-    "/ count(*) END AS pi_estimate FROM ("
-    f"SELECT {_DRAW_X} AS x, {_DRAW_Y} AS y FROM (SELECT DISTINCT rating_id FROM ratings))"
-)
-
 GENRE_RATINGS_SQL = (
     "WITH g AS (SELECT DISTINCT movie_id, genre FROM (SELECT " + film_no("movie_id") + " AS movie_id, "
     "trim(unnest(string_split(genres, '|'))) AS genre FROM movie_records) WHERE movie_id IS NOT NULL AND genre <> '') "

@@ -31,10 +31,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def materialize(df, purpose: str = "result"):
     """Compute ``df`` once into the shared folder and return the stored copy.
 

@@ -92,13 +92,22 @@ class AppendOnlyTable:
             return commit_id
         staging = f"{self.path}/_staging/{commit_id}-{uuid.uuid4().hex}"
         out = rows.select(*self.schema.names)
-        writer = out.withColumns(self.partition_by).write if self.partition_by else out.write
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+            # One task per folder, or several for a large one: files follow the data's size.
+            out = out.withColumns(self.partition_by).hint("rebalance", *self.partition_by)
+        writer = out.write.partitionBy(*self.partition_by)
         writer.mode("errorifexists").parquet(staging)
-        fs, src = self._fs_path(staging)
-        _, dst = self._fs_path(final)
-        if not fs.rename(src, dst):
-            if not self._exists(final):
-                raise RuntimeError(f"could not publish {staging} as {final}")
+        self._publish(staging, final)
         return commit_id
+
+    def _publish(self, staging: str, final: str) -> None:
+        """Rename; fails when another writer has published ``final`` meanwhile. (The plain
+        file-system rename would move the folder into the existing one.)"""
+        context = self.spark.sparkContext
+        kind = getattr(context._jvm, "org.apache.hadoop.fs.Options$Rename")
+        plain = context._gateway.new_array(kind, 1)
+        plain[0] = kind.NONE
+        _, src = self._fs_path(staging)
+        fs, dst = self._fs_path(final)
+        files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+        files.rename(fs.makeQualified(src), fs.makeQualified(dst), plain)

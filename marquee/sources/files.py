@@ -8,6 +8,7 @@ files; Spark then reads them in parallel. A declared schema skips the inference
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.sources.schemas import CATALOG_TEXT_SCHEMA
@@ -47,39 +48,33 @@ def read_csv_text(
     )
 
 
-def read_csv_inferred(
-    spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0
-) -> DataFrame:
-    """CSV files with a header and per-column type inference (int, double or text).
+def _numeric_or_text(schema: T.StructType) -> T.StructType:
+    """Inferred types reduced to int, double and text."""
+    kinds = {T.IntegerType: T.IntegerType(), T.LongType: T.DoubleType(), T.DecimalType: T.DoubleType(), T.DoubleType: T.DoubleType()}
+    return T.StructType([T.StructField(f.name, kinds.get(type(f.dataType), T.StringType())) for f in schema])
+
+
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV files with a header; each column int, double, or text as soon as one value is no
+    number. Dates and booleans are text, and quoted empty fields stay empty strings.
 
     Inference costs an extra pass over the input; pass a schema to ``read_csv_text`` or
-    ``spark.read.schema`` when the layout is known. ``sampling_ratio`` below 1 infers
-    from that share of the rows: faster on large inputs, but a rare value outside the
-    sample can then fail to fit the inferred type and read as null.
+    ``spark.read.schema`` when the layout is known.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("nanValue", "NaN")
-        .csv(path)
-    )
+    def reader():
+        return (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+                .option("nullValue", _NO_NULL_TEXT).option("nanValue", "NaN"))
 
+    return reader().schema(_numeric_or_text(reader().option("inferSchema", True).csv(path).schema)).csv(path)
 
-def read_json_records(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, sampling_ratio: float = 1.0
-) -> DataFrame:
-    """Multiline JSON (arrays of objects spread over lines). Without a schema the
-    inferred one is the union of all keys; a missing key reads as null.
 
-    ``sampling_ratio`` below 1 infers from a share of the records, which is faster but
-    can miss a key that only rare records carry.
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                      expected: T.StructType | None = None) -> DataFrame:
+    """Multiline JSON (arrays of objects spread over lines). Without a schema the
+    inferred one is the union of all keys; a missing key reads as null. Columns of
+    ``expected`` that no record carries are added as nulls.
     """
     reader = spark.read.option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("samplingRatio", sampling_ratio)
-    return reader.json(path)
+    df = (reader.schema(schema) if schema is not None else reader).json(path)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in expected or [] if f.name not in df.columns}
+    return df.withColumns(absent) if absent else df

@@ -4,11 +4,12 @@ Deliveries land as Parquet files in a folder, in ``received_at`` order. Three jo
 
 - ``start_ingest``: merge every micro-batch into the append-only ratings table, one
   row per ``rating_id`` from its earliest delivery. Each batch commits atomically under
-  its batch id and skips ids the table already holds, so a restart that replays a batch
+  the stream's own id and the batch number, so several streams, or a stream with a new
+  checkpoint, can write to one table. It skips ids the table already holds, so a restart that replays a batch
   neither loses nor doubles an event. Progress lives in the checkpoint folder.
-- ``start_counts``: the same ingest, plus a running-totals table with one row per
-  batch: distinct events, late events (earliest delivery more than an hour after the
-  rating) and events without a rating, cumulated.
+- ``start_counts``: the same ingest, plus a totals table with one row per batch: what the
+  batch added in distinct events, late events (earliest delivery more than an hour after
+  the rating) and events without a rating. The running totals are their sums.
 - ``start_hourly_windows``: hourly counts by event time with a two-hour watermark on
   ``rated_at``; events later than the watermark are dropped, and a window is emitted
   once the watermark passes its end. Duplicates within the watermark count once.
@@ -16,6 +17,8 @@ Deliveries land as Parquet files in a folder, in ``received_at`` order. Three jo
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +53,13 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _commit_id(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name of a batch's commit: batch numbers start again with a new checkpoint, but the
+    id that Spark keeps in the checkpoint belongs to one stream for good."""
+    meta = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{json.loads(meta)['id']}-{batch_id:012d}"
+
+
 def start_ingest(
     spark: SparkSession,
     source: str,
@@ -65,7 +75,7 @@ def start_ingest(
         # The merge reads the batch twice (its id ranges, then its rows): keep it.
         batch.persist()
         try:
-            merge_deliveries(batch.sparkSession, batch, table_path, commit_id=f"{batch_id:012d}")
+            merge_deliveries(batch.sparkSession, batch, table_path, _commit_id(batch.sparkSession, checkpoint, batch_id))
         finally:
             batch.unpersist()
 
@@ -87,37 +97,25 @@ def start_counts(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Ingest as ``start_ingest`` and append the updated totals after each batch."""
+    """Ingest as ``start_ingest`` and append what each batch added to the totals."""
     totals = AppendOnlyTable(spark, totals_path, TOTALS_SCHEMA)
-    # The newest totals: read from the table when the query starts (so a restart picks
-    # up where the last run left off), then carried from batch to batch.
-    running: dict[str, tuple[int, int, int]] = {}
-
-    def previous(session: SparkSession) -> tuple[int, int, int]:
-        if "totals" not in running:
-            prev = latest_totals(session, totals_path).first()
-            running["totals"] = tuple(prev) if prev else (0, 0, 0)
-        return running["totals"]
 
     def merge_and_count(batch: DataFrame, batch_id: int) -> None:
-        cid = f"{batch_id:012d}"
+        cid = _commit_id(batch.sparkSession, checkpoint, batch_id)
         if totals.has_commit(cid):
-            running.pop("totals", None)
             return
         batch.persist()
         try:
             inserted = merge_deliveries(batch.sparkSession, batch, table_path, commit_id=cid)
         finally:
             batch.unpersist()
-        delta = inserted.agg(
+        added = inserted.agg(
+            F.lit(batch_id).cast("long").alias("batch_id"),
             F.count(F.lit(1)).alias("n_events"),
             F.count_if(is_late(1)).alias("n_late"),
             F.count_if(F.col("rating").isNull()).alias("n_no_rating"),
-        ).first()
-        e, lt, nr = previous(batch.sparkSession)
-        now = (e + delta.n_events, lt + delta.n_late, nr + delta.n_no_rating)
-        totals.append(batch.sparkSession.createDataFrame([(batch_id, *now)], TOTALS_SCHEMA), cid)
-        running["totals"] = now
+        )
+        totals.append(added, cid)
 
     writer = (
         delivery_stream(spark, source, files_per_batch)
@@ -128,9 +126,10 @@ def start_counts(
 
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The newest running totals: ``n_events, n_late, n_no_rating``."""
+    """The running totals, ``n_events, n_late, n_no_rating``; no row before the first batch."""
     t = AppendOnlyTable(spark, totals_path, TOTALS_SCHEMA).read()
-    return t.orderBy(F.col("batch_id").desc()).limit(1).select("n_events", "n_late", "n_no_rating")
+    names = ["n_events", "n_late", "n_no_rating"]
+    return t.agg(*[F.sum(c).alias(c) for c in names]).where("n_events IS NOT NULL")
 
 
 def hourly_windows(events: DataFrame, watermark: str = "2 hours") -> DataFrame:

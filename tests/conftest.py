@@ -1,12 +1,11 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
+from helpers import duck_over
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-TABLES = ["movie_records", "movie_docs", "passengers", "ratings"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,11 +17,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    # Tests name their own shared folder only where the environment names none.
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own shared folder only where the environment names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-ckpt-"))
     yield session
 
 
@@ -41,13 +40,6 @@ def tmp(tmp_path):
     return str(tmp_path)
 
 
-def duck_over(folder):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_over(sf001)

@@ -1,5 +1,9 @@
 import math
 
+import duckdb
+
+TABLES = ["movie_records", "movie_docs", "passengers", "ratings"]
+
 
 def norm(v):
     if v is None:
@@ -16,3 +20,11 @@ def norm(v):
 def bag(rows):
     """Rows as an order-free, float-tolerant multiset."""
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck_over(folder):
+    """DuckDB with the tables of a folder as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con

@@ -37,14 +37,6 @@ def test_forest_importances_and_accuracy_on_the_manifest(spark, sf001):
     assert acc.accuracy >= acc.majority_rate
 
 
-def test_pi_estimate_matches_python(spark, sf001):
-    ids = {r.rating_id for r in spark.read.parquet(f"{sf001}/ratings.parquet").select("rating_id").collect()}
-    inside = sum(1 for i in ids if python_draw("42", f"x{i}") ** 2 + python_draw("42", f"y{i}") ** 2 < 1.0)
-    got = ratings.pi_estimate(spark, sf001).first()
-    assert (got.n_points, got.n_inside) == (len(ids), inside)
-    assert abs(got.pi_estimate - 3.14159) < 0.05
-
-
 def test_native_and_python_parity_agree(spark, sf001):
     native = ratings.parity_ids(spark, sf001).collect()
     python = ratings.mapped_ids(spark, sf001).collect()

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from conftest import TABLES, duck_over
-from helpers import bag
+from helpers import TABLES, bag, duck_over
 from test_queries import CASES
 
 

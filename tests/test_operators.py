@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from helpers import bag
 from marquee.operators.correlation import correlation_matrix
 from marquee.operators.filters import drop_incomplete, filter_equals, rows_where_null
-from marquee.operators.joins import _bucket_table, _salted, hot_keys, skew_safe_join
 from marquee.operators.profile import (
     count_rows,
     describe_mixed,
@@ -97,70 +96,20 @@ def test_correlation_agrees_with_mllib(spark):
             assert ours[(x, y)] == pytest.approx(mat[i][j], abs=1e-12)
 
 
-@pytest.fixture
-def no_broadcast(spark):
-    """Joins of these small test frames would be broadcast; turn that off so the
-    salted shuffle join is what runs."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_small_side_skips_detection(spark, tmp):
-    from marquee.operators.joins import broadcast_threshold
-
-    assert broadcast_threshold(spark) == 10 * 1024 * 1024
-    left = spark.createDataFrame([(i, 1) for i in range(300)], "a long, k long")
-    # A side read from files has a size estimate; this one is far under the threshold.
-    spark.createDataFrame([(1, "x")], "k long, b string").write.parquet(f"{tmp}/right")
-    right = spark.read.parquet(f"{tmp}/right")
-    got = skew_safe_join(left, right, ["k"], "inner", hot_rows=10)
-    assert "_marquee_salt" not in got._jdf.queryExecution().optimizedPlan().toString()
-    assert got.count() == 300
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_safe_join_matches_plain_join(spark, no_broadcast, how):
-    # One key holds most left rows; the right side repeats keys and has nulls.
-    left = spark.createDataFrame(
-        [(i, 1 if i % 10 < 7 else i % 13, f"r{i}") for i in range(600)] + [(999, None, "n")],
-        "id long, k long, v string")
-    right = spark.createDataFrame([(1, "one"), (1, "uno"), (2, "two"), (None, "nil"), (50, "x")],
-                                  "k long, name string")
-    expected = left.join(right, ["k"], how)
-    got = skew_safe_join(left, right, ["k"], how, hot_rows=50)
-    assert got.columns == expected.columns
-    assert bag(got.collect()) == bag(expected.collect())
-
-
-def test_skew_safe_join_splits_keys_hot_on_both_sides(spark, no_broadcast):
-    # Made-up rows: key 1 is hot on both sides, key 2 only on the right.
-    left = spark.createDataFrame([(i, 1) for i in range(300)] + [(1000 + i, 2) for i in range(5)] + [(9, None)],
-                                 "a long, k long")
-    right = spark.createDataFrame([(1, i) for i in range(250)] + [(2, i) for i in range(120)] + [(3, 0)],
-                                  "k long, b long")
-    got = skew_safe_join(left, right, ["k"], "inner", hot_rows=100)
-    plain = left.join(right, ["k"], "inner")
-    assert got.count() == 300 * 250 + 5 * 120
-    assert bag(got.collect()) == bag(plain.collect())
-    # Key 1 fills 3 x 3 cells: each left row of it lands in one left bucket and is
-    # repeated for the 3 right buckets; key 2 is split on the right only.
-    table = _bucket_table(["k"], hot_keys(left, ["k"], 100), hot_keys(right, ["k"], 100))
-    assert sorted(tuple(r) for r in table.collect()) == [(1, 3, 3), (2, None, 2)]
-    salted = _salted(left, table, ["k"], "_marquee_bl", "_marquee_br", "l", "r", repeat=True)
-    hot = salted.filter("k = 1")
-    assert hot.count() == 900
-    assert sorted(tuple(r) for r in hot.select("l", "r").distinct().collect()) == [(i, j) for i in range(3) for j in range(3)]
-
-
-def test_skew_safe_join_spreads_the_hot_key(spark, no_broadcast):
-    left = spark.createDataFrame([(i, 1) for i in range(1000)] + [(5000, 2)], "id long, k long")
-    right = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
-    hot = hot_keys(left, ["k"], 100).collect()
-    assert [tuple(r) for r in hot] == [(1, 10)]
-    got = skew_safe_join(left, right, ["k"], "inner", hot_rows=100)
-    assert got.count() == 1001
-    assert "_marquee_salt" in got._jdf.queryExecution().optimizedPlan().toString()
+def test_adaptive_execution_splits_a_hot_key(spark):
+    # Made-up rows: one key, the same row again and again.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        left = spark.range(0, 60_000, 1, 12).selectExpr("if(id < 50000, 1, id) AS k", "uuid() AS v")
+        got = left.join(spark.range(0, 60_000).selectExpr("id AS k", "id AS w"), "k").selectExpr("count(v)", "max(w)")
+        assert got.collect()[0][0] == 60_000
+        assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
 
 
 def test_top_k_orders_ties_and_handles_empty(spark):

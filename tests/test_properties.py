@@ -58,28 +58,3 @@ def test_lenient_rules_match_python(spark, values):
             assert r.d == want or abs(r.d - want) <= 1e-12 * abs(want), v
         assert r.i == python_trunc_int(v), v
         assert r.f == python_film_number(v), v
-
-
-keys = st.one_of(st.none(), st.integers(0, 3))
-
-
-@settings(max_examples=8, deadline=None)
-@given(
-    left=st.lists(keys, min_size=0, max_size=40),
-    right=st.lists(keys, min_size=0, max_size=25),
-    hot_rows=st.integers(1, 6),
-    how=st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
-)
-def test_salted_join_equals_plain_join(spark, left, right, hot_rows, how):
-    from helpers import bag
-    from marquee.operators.joins import skew_safe_join
-
-    l_df = spark.createDataFrame([(i, k) for i, k in enumerate(left)], "a long, k long")
-    r_df = spark.createDataFrame([(k, j) for j, k in enumerate(right)], "k long, b long")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        got = skew_safe_join(l_df, r_df, ["k"], how, hot_rows=hot_rows).collect()
-        want = l_df.join(r_df, ["k"], how).collect()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert bag(got) == bag(want)

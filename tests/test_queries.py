@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import duck_over
-from helpers import bag
+from helpers import bag, duck_over
 from marquee.plans import catalog, docs, manifest, ratings
 
 CASES = [
@@ -70,7 +69,6 @@ CASES = [
     (ratings.monthly_counts, ratings.MONTHLY_COUNTS_SQL),
     (manifest.survival_by_group, manifest.SURVIVAL_BY_GROUP_SQL),
     (catalog.genre_profitability, catalog.GENRE_PROFITABILITY_SQL),
-    (ratings.pi_estimate, ratings.PI_ESTIMATE_SQL),
     (catalog.releases_by_year, catalog.RELEASES_BY_YEAR_SQL),
     (ratings.genre_ratings, ratings.GENRE_RATINGS_SQL),
     (catalog.misparsed_records, catalog.MISPARSED_RECORDS_SQL),

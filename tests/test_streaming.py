@@ -127,7 +127,7 @@ def test_stream_counts_survive_a_restart(spark, tmp):
     assert tuple(latest_totals(spark, totals).first()) == (7, 1, 1)
     per_batch = sorted(tuple(r) for r in spark.read.parquet(totals).select("batch_id", "n_events").collect())
     # File 1 holds events 1 and 2 (twice); file 3 repeats event 2 and adds 5 and 6.
-    assert [n for _, n in per_batch] == [2, 4, 6, 7]
+    assert [n for _, n in per_batch] == [2, 2, 2, 1]
 
 
 def test_hourly_windows_restart_gives_the_same_windows(spark, tmp):
