@@ -31,14 +31,14 @@ CRLF = "\r\n"
 
 def sha1_base32(text: Column) -> Column:
     """Upper-case base32 SHA-1 of a text's UTF-8 bytes."""
-    digest = F.sha1(text.cast("binary"))
 
-    def digit(i: Column) -> Column:  # five hex digits hold four of base 32
+    def digit(digest: Column, i: Column) -> Column:  # five hex digits hold four of base 32
         part = F.conv(F.substring(digest, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
         shifted = F.floor(part / F.element_at(F.array(*[F.lit(1 << s) for s in (15, 10, 5, 0)]), i % 4 + 1))
         return F.substring(F.lit(BASE32), (shifted % 32).cast("int") + 1, F.lit(1))
 
-    return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(31)), digit))
+    spell = lambda digest: F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: digit(digest, i)))
+    return F.element_at(F.transform(F.array(F.sha1(text.cast("binary"))), spell), 1)  # hashed once, not per digit
 
 
 def resolve_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
