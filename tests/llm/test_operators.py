@@ -151,21 +151,32 @@ def test_longest_url_rule_decides(spark):
     assert url_rules.judge_urls(df, spark.createDataFrame([], "host string, path string, verdict string")).where("rule IS NULL").count() == len(urls)
 
 
-@pytest.mark.parametrize("unigram", [False, True])
-def test_pieces_are_the_librarys(odd, tokenizers, unigram):
+def test_pieces_are_the_librarys(odd, tokenizers):
     import sentencepiece
-    from sentencepiece import sentencepiece_model_pb2 as proto
-
-    m = proto.ModelProto()
-    m.ParseFromString((tokenizers / "piece_bpe_32k.model").read_bytes())
-    m.trainer_spec.model_type = 1 if unigram else 2
-    model, theirs = pieces.PieceModel.parse(m.SerializeToString()), sentencepiece.SentencePieceProcessor(model_proto=m.SerializeToString())
-    texts = odd.where("length(text) < 1000 OR text IS NULL")
-    for r in pieces.decode(pieces.encode(texts, model), model).collect():
+
+    data = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    model, theirs = pieces.PieceModel.parse(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+    for r in pieces.decode(pieces.encode(odd, model), model).collect():
         assert r.piece_ids == theirs.encode(ODD[r.doc_id] or "")
         assert r.text == (ODD[r.doc_id] or "")
 
 
+def test_unigram_pieces_have_the_best_summed_score(spark):
+    rng = random.Random(8)
+    stock = ["▁", "a", "b", "▁a", "ab", "ba", "aab", "bb", "▁ab", "abab"]
+    scores = {p: -rng.random() * 5 for p in stock}
+    model = pieces.PieceModel([(p, scores[p], i) for i, p in enumerate(stock)], [], True, 99)
+    texts = ["".join(rng.choice("aab ") for _ in range(rng.randint(1, 14))) for _ in range(30)]
+    rows = pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).collect()
+    for r in rows:
+        marked = "▁" + texts[r.doc_id].replace(" ", "▁")
+        best = [0.0]
+        for end in range(1, len(marked) + 1):
+            best.append(max(best[at] + scores[marked[at:end]] for at in range(end) if marked[at:end] in scores))
+        assert "".join(stock[i] for i in r.piece_ids) == marked
+        assert sum(scores[stock[i]] for i in r.piece_ids) == pytest.approx(best[-1])
+
+
 def test_archives_keep_one_payload_of_each(spark, tmp):
     pages = spark.createDataFrame([(3, "u\r\nx", "same é"), (1, None, "same é"), (2, "v", None), (4, "v", ""), (5, "w", "WARC/1.1\r\n\r\n")],
                                   "page_id long, url string, html string")
