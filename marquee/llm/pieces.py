@@ -9,16 +9,18 @@ over a word's edges then picks its pieces:
   it spans exactly two of the pieces so far. That gives the model's own ids; its scores are
   merge ranks, and the path with the best sum of ranks is another one.
 
-Characters without a piece become their UTF-8 bytes' pieces. Words repeat, so documents are
-put into blocks, and each block's different words are encoded once. A block stays in one
-partition from its words to its documents' ids: texts are shuffled once, and nothing else is.
+Characters without a piece become their UTF-8 bytes' pieces. Words repeat: the commonest of
+the corpus are encoded once and sent to every task. Documents are put into blocks, one per
+shuffle partition, and each block's other words are encoded once a block.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -29,11 +31,12 @@ from pyspark.sql import functions as F
 from marquee.llm.common import id_and_text
 
 SPACE = "▁"
-#: No piece spans the end of a word or a line break, so these parts are independent.
-#: A part without either is cut after a million characters.
-PARTS = f"\n|{SPACE}{{0,1000000}}[^{SPACE}\n]{{1,1000000}}|{SPACE}{{1,1000000}}"
-#: Blocks per shuffle partition. A block's lattice is held in memory at once.
-BLOCKS = 4
+#: Ways to cut a text into parts that no piece spans, the finer first: between letters and
+#: other characters too, or only at spaces and line breaks. A part is cut after a million characters.
+PARTS = [re.compile(f"\n|{SPACE}{{0,1000000}}(?:{body})|{SPACE}{{1,1000000}}") for body in (
+    rf"[^\W\d_]{{1,1000000}}|(?:[^\w{SPACE}\n]|[\d_]){{1,1000000}}", f"[^{SPACE}\n]{{1,1000000}}")]
+#: Words that are encoded once for the whole corpus.
+COMMON = 300_000
 
 
 @dataclass
@@ -45,6 +48,14 @@ class PieceModel:
     unigram: bool
     unknown: int
 
+    @cached_property
+    def parts(self) -> re.Pattern:
+        """The finest way to cut texts that cuts none of the pieces."""
+        for way in PARTS:
+            if all(way.findall(p) == [p] for p, _, _ in self.pieces):
+                return way
+        raise ValueError("pieces that span words or lines are not supported")
+
     @classmethod
     def parse(cls, data: bytes) -> PieceModel:
         from sentencepiece import sentencepiece_model_pb2 as proto
@@ -55,8 +66,6 @@ class PieceModel:
         rows = [(p.piece, p.score, i) for i, p in enumerate(m.pieces) if p.type in (kind.NORMAL, kind.USER_DEFINED)]
         if m.normalizer_spec.name != "identity" or m.normalizer_spec.remove_extra_whitespaces or not m.normalizer_spec.add_dummy_prefix:
             raise ValueError("only models that keep texts as they are, after one space, are supported")
-        if any("\n" in p[0] or SPACE in p[0].lstrip(SPACE) for p in rows):
-            raise ValueError("pieces that span words or lines are not supported")
         return cls(rows, [i for i, p in enumerate(m.pieces) if p.type == kind.BYTE],
                    m.trainer_spec.model_type == proto.TrainerSpec.UNIGRAM, m.trainer_spec.unk_id)
 
@@ -80,8 +89,22 @@ def _id(e: Column) -> Column:
 
 
 def _merged(edges: Column, size: Column) -> Column:
-    """Edges left after merging from the best score down. The state is one character per
-    position, 1 where a piece begins or ends."""
+    """Edges left after merging from the best score down. The state has a bit per position,
+    1 where a piece begins or ends; words too long for that have a character per position."""
+
+    def bits(e: Column) -> Column:
+        left = lambda value: F.call_function("shiftleft", value, _at(e))
+        end = F.call_function("shiftleft", F.lit(1).cast("long"), _size(e))
+        return F.struct(left(end - 2).alias("inner"), left(end + 1).alias("ends"))
+
+    def join(cuts: Column, e: Column) -> Column:
+        within = cuts.bitwiseAND(e["inner"])
+        two = (F.bit_count(within) == 1) & (cuts.bitwiseAND(e["ends"]) == e["ends"])
+        return F.when(two, cuts.bitwiseXOR(within)).otherwise(cuts)
+
+    def whole(cuts: Column, e: Column) -> Column:
+        b = bits(e)
+        return cuts.bitwiseAND(b["inner"] + b["ends"]) == b["ends"]
 
     def merge(cuts: Column, e: Column) -> Column:
         span = F.substring(cuts, _at(e) + 1, _size(e) + 1)
@@ -90,7 +113,10 @@ def _merged(edges: Column, size: Column) -> Column:
 
     alive = lambda cuts, e: F.substring(cuts, _at(e) + 1, _size(e) + 1) == F.concat(F.lit("1"), F.repeat(F.lit("0"), _size(e) - 1), F.lit("1"))
     order = F.sort_array(F.filter(edges, lambda e: _size(e) > 1))
-    return F.aggregate(order, F.repeat(F.lit("1"), size + 1), merge, lambda cuts: F.filter(edges, lambda e: alive(cuts, e)))
+    long = F.aggregate(order, F.repeat(F.lit("1"), size + 1), merge, lambda cuts: F.filter(edges, lambda e: alive(cuts, e)))
+    every = F.call_function("shiftleft", F.lit(2).cast("long"), size) - 1
+    short = F.aggregate(F.transform(order, bits), every, join, lambda cuts: F.filter(edges, lambda e: whole(cuts, e)))
+    return F.when(size <= 61, short).otherwise(long)
 
 
 def _best_path(edges: Column, size: Column, scores: Column) -> Column:
@@ -127,19 +153,22 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     if longest > 63 or len(scores) >= 1 << 18 or any(i >= 1 << 18 for _, _, i in model.pieces):
         raise ValueError("too large a model for packed edges")
     table = spark.createDataFrame([(p, rank[s], i) for p, s, i in model.pieces], "piece string, rank int, id int")
-    spots = (words.select("block", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
-             .select("block", "word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
+    # the number keeps a word's edges together and in order, so grouping them is a sort of sorted rows
+    spots = (words.select(F.monotonically_increasing_id().alias("n"), "block", "word")
+             .select("n", "block", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
+             .select("n", "block", "word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
              .withColumn("piece", F.substring("word", F.col("at") + 1, F.col("size"))))
     none = (1 << 18) - 1  # the id of a character without a piece
     edges = (spots.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")  # one model's pieces
-             .select("block", "word", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
-             .groupBy("block", "word").agg(F.collect_list("edge").alias("edges")))
+             .select("n", "block", "word", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
+             .groupBy("n", "block", "word").agg(F.collect_list("edge").alias("edges")))
     if model.unigram:  # a character without a piece scores ten less than the worst piece
         listed = F.split(F.lit(",".join(map(repr, [*scores, min(scores, default=0.0) - 10]))), ",").cast("array<double>")
         taken = _best_path(F.col("edges"), F.length("word"), listed)
     else:
         taken = _merged(F.col("edges"), F.length("word"))
-    in_order = F.array_sort(F.transform(taken, lambda e: F.struct(_at(e).alias("at"), _id(e).alias("id"))))
+    place = lambda e: e.bitwiseAND(F.lit((1 << 45) - 1))
+    in_order = F.sort_array(F.transform(taken, place))
     if model.byte_ids:
         ids = F.array(*[F.lit(i) for i in model.byte_ids])
         raw = lambda at: F.hex(F.substring("word", at + 1, F.lit(1)).cast("binary"))
@@ -147,34 +176,63 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
             ids, F.conv(F.substring(raw(at), k, F.lit(2)), 16, 10).cast("int") + 1))
     else:
         spelled = lambda at: F.array(F.lit(model.unknown))
-    return edges.select("block", "word", F.flatten(F.transform(
-        in_order, lambda e: F.when(e["id"] == none, spelled(e["at"])).otherwise(F.array(e["id"])))).alias("ids"))
+    taken = edges.select("block", "word", in_order.alias("taken"))
+    unknown = F.flatten(F.transform("taken", lambda e: F.when(_id(e) == none, spelled(_at(e))).otherwise(F.array(_id(e)))))
+    return taken.select("block", "word", F.when(F.exists("taken", lambda e: _id(e) == none), unknown)
+                        .otherwise(F.transform("taken", _id)).alias("ids"))
+
+
+def _known(found: pa.Table) -> dict[str, bytes]:
+    """Words with their ids as 32-bit integers."""
+    if not found.num_rows:
+        return {}
+    ids = found.column("ids").combine_chunks()
+    cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
+    return {w: flat[a:b] for w, a, b in zip(found.column("word").to_pylist(), cuts, cuts[1:], strict=False)}
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece."""
+    spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
-    blocks = BLOCKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    marked = F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))
-    words = rows.select("block", "id", F.explode(F.regexp_extract_all(marked, F.lit(PARTS), F.lit(0))).alias("word"))
-    # reading the id too makes this shuffle the same as that of the texts, and Spark reuses it
-    words = (words.groupBy("block", "word").agg(F.max("id").alias("last"))
-             .where("last IS NOT NULL OR word IS NOT NULL").select("block", "word"))
+    split = model.parts.findall
+    words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
+
+    def uses(texts: pa.Table) -> pa.Table:
+        """Words used four times or more in a block."""
+        found: Counter[str] = Counter()
+        for t in texts.column("text").to_pylist():
+            found.update(words_of(t or ""))
+        often = [(w, n) for w, n in found.items() if n >= 4]
+        return pa.table({"word": pa.array([w for w, _ in often], pa.string()), "n": pa.array([n for _, n in often], pa.int64())})
+
+    common = (rows.groupBy("block").applyInArrow(uses, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "word").limit(COMMON))
+    common = common.select(F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias("block"), "word").repartition(blocks, "block")
+    shared = spark.sparkContext.broadcast(_known(encode_words(common, model).select("word", "ids").toArrow()))  # at most COMMON words
+
+    def others(texts: pa.Table) -> pa.Table:
+        """The block's words that are not common ones."""
+        found: set[str] = set()
+        for t in texts.column("text").to_pylist():
+            found.update(words_of(t or ""))
+        found -= shared.value.keys()
+        return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(list(found), pa.string())})
+
     kind = rows.schema["id"].dataType.simpleString()
-    split = re.compile(PARTS)
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
-        ids = found.column("ids").combine_chunks()
-        cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
-        known = {w: flat[a:b] for w, a, b in zip(found.column("word").to_pylist(), cuts, cuts[1:], strict=False)}
-        out = [b"".join(map(known.__getitem__, split.findall(SPACE + t.replace(" ", SPACE)))) if t else b""
+        own, common = _known(found), shared.value
+        out = [b"".join([common.get(w) or own[w] for w in words_of(t)]) if t else b""
                for t in texts.column("text").to_pylist()]
         offsets = np.append(0, np.cumsum([len(o) // 4 for o in out]))
         return pa.table({"id": texts.column("id"), "piece_ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))})
 
+    words = rows.groupBy("block").applyInArrow(others, "block int, word string").repartition(blocks, "block")
     encoded = encode_words(words, model).select(F.col("block").alias("of_block"), "word", "ids")
     both = rows.groupBy("block").cogroup(encoded.groupBy("of_block"))
     return both.applyInArrow(assemble, f"id {kind}, piece_ids array<int>").withColumnRenamed("id", id_col)
