@@ -167,8 +167,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         taken = _best_path(F.col("edges"), F.length("word"), listed)
     else:
         taken = _merged(F.col("edges"), F.length("word"))
-    place = lambda e: e.bitwiseAND(F.lit((1 << 45) - 1))
-    in_order = F.sort_array(F.transform(taken, place))
+    in_order = F.sort_array(F.transform(taken, lambda e: e.bitwiseAND(F.lit((1 << 45) - 1))))
     if model.byte_ids:
         ids = F.array(*[F.lit(i) for i in model.byte_ids])
         raw = lambda at: F.hex(F.substring("word", at + 1, F.lit(1)).cast("binary"))
@@ -196,23 +195,25 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
     split = model.parts.findall
     words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
 
-    def uses(texts: pa.Table) -> pa.Table:
-        """Words used four times or more in a block."""
-        found: Counter[str] = Counter()
-        for t in texts.column("text").to_pylist():
-            found.update(words_of(t or ""))
-        often = [(w, n) for w, n in found.items() if n >= 4]
-        return pa.table({"word": pa.array([w for w, _ in often], pa.string()), "n": pa.array([n for _, n in often], pa.int64())})
+    def uses(batches):
+        """Words used four times or more in a batch of texts, counted before anything is shuffled."""
+        for b in batches:
+            found: Counter[str] = Counter()
+            for t in b.column(0).to_pylist():
+                found.update(words_of(t or ""))
+            often = [(w, n) for w, n in found.items() if n >= 4]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
-    common = (rows.groupBy("block").applyInArrow(uses, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    common = (rows.select("text").mapInArrow(uses, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "word").limit(COMMON))
     common = common.select(F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias("block"), "word").repartition(blocks, "block")
     shared = spark.sparkContext.broadcast(_known(encode_words(common, model).select("word", "ids").toArrow()))  # at most COMMON words
 
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+
     def others(texts: pa.Table) -> pa.Table:
         """The block's words that are not common ones."""
         found: set[str] = set()
