@@ -199,11 +199,14 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
 
     def uses(batches):
-        """Words used four times or more in a batch of texts, counted before anything is shuffled."""
+        """Words used four times or more in a batch of texts, counted before anything is shuffled.
+        While many are held, those seen once are forgotten: that only changes what is encoded ahead."""
         for b in batches:
             found: Counter[str] = Counter()
-            for t in b.column(0).to_pylist():
-                found.update(words_of(t or ""))
+            for t in b.column(0):
+                found.update(words_of(t.as_py() or ""))
+                if len(found) > COMMON:
+                    found = Counter({w: n for w, n in found.items() if n > 1})
             often = [(w, n) for w, n in found.items() if n >= 4]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
@@ -217,9 +220,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     def others(texts: pa.Table) -> pa.Table:
         """The block's words that are not common ones."""
         found: set[str] = set()
-        for t in texts.column("text").to_pylist():
-            found.update(words_of(t or ""))
-        found -= shared.value.keys()
+        for t in texts.column("text"):
+            found.update(set(words_of(t.as_py() or "")).difference(shared.value))
         return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(list(found), pa.string())})
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -227,8 +229,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
         own, common = _known(found), shared.value
-        out = [b"".join([common.get(w) or own[w] for w in words_of(t)]) if t else b""
-               for t in texts.column("text").to_pylist()]
+        text = (t.as_py() for t in texts.column("text"))  # one at a time, to save memory
+        out = [b"".join([common.get(w) or own[w] for w in words_of(t)]) if t else b"" for t in text]
         offsets = np.append(0, np.cumsum([len(o) // 4 for o in out]))
         return pa.table({"id": texts.column("id"), "piece_ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))})
