@@ -202,11 +202,12 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
         """Words used four times or more in a batch of texts, counted before anything is shuffled.
         While many are held, those seen once are forgotten: that only changes what is encoded ahead."""
         for b in batches:
-            found: Counter[str] = Counter()
+            found, most = Counter(), COMMON
             for t in b.column(0):
                 found.update(words_of(t.as_py() or ""))
-                if len(found) > COMMON:
+                if len(found) > most:
                     found = Counter({w: n for w, n in found.items() if n > 1})
+                    most = len(found) + COMMON
             often = [(w, n) for w, n in found.items() if n >= 4]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
