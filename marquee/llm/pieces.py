@@ -10,8 +10,8 @@ over a word's edges then picks its pieces:
   merge ranks, and the path with the best sum of ranks is another one.
 
 Characters without a piece become their UTF-8 bytes' pieces. Words repeat: the commonest of
-the corpus are encoded once and sent to every task. Documents are put into blocks, one per
-shuffle partition, and each block's other words are encoded once a block.
+the corpus are encoded once and sent to every task. Documents are put into blocks, and
+each block's other words are encoded once a block.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ PARTS = [re.compile(f"\n|{SPACE}{{0,1000000}}(?:{body})|{SPACE}{{1,1000000}}") f
     rf"[^\W\d_]{{1,1000000}}|(?:[^\w{SPACE}\n]|[\d_]){{1,1000000}}", f"[^{SPACE}\n]{{1,1000000}}")]
 #: Words that are encoded once for the whole corpus.
 COMMON = 300_000
+#: Blocks per shuffle partition. A task sorts one block's lattice.
+BLOCKS = 4
 
 
 @dataclass
@@ -194,7 +196,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece."""
     spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = model.parts.findall
     words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
 
