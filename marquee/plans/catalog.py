@@ -7,7 +7,7 @@ that may hold ``n/a``, padding, scientific notation or, in misparsed records, pr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import (
@@ -28,6 +28,7 @@ from marquee.operators.profile import (
     repeated_rows,
     unparseable_counts,
 )
+from marquee.operators.regression import least_squares
 from marquee.operators.sampling import keyed_sample
 from marquee.plans.sqlbits import film_no, not_nan, num, trunc_int
 from marquee.session import land, materialize, scratch_path
@@ -253,9 +254,13 @@ def genre_profitability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_year(c="release_date"):
-    """The year of a release date written ``yyyy-MM-dd``, ``MM/dd/yyyy`` or as a bare
-    ``yyyy`` (spaces trimmed); null for any other text."""
-    t = F.trim(F.col(c))
+    """The year of a release date, padding aside; see ``year_of``."""
+    return year_of(F.trim(F.col(c)))
+
+
+def year_of(t: Column) -> Column:
+    """The year of a text that is wholly ``yyyy-MM-dd``, ``MM/dd/yyyy`` or a bare
+    ``yyyy``; null for any other text."""
     return (
         F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.substring(t, 1, 4))
         .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.substring(t, 7, 4))
@@ -276,6 +281,14 @@ def releases_by_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REVENUE_TERMS = ["budget", "popularity", "runtime", "vote_average", "vote_count"]
+
+
+def revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue explained by five other numbers of a film, over complete records."""
+    return least_squares(complete_records(spark, folder), "revenue", REVENUE_TERMS)
+
+
 def misparsed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records the typed ingest sets aside: their id is not 1 to 18 digits, typically
     because an unescaped quote shifted every field one column; all columns as stored."""
