@@ -9,16 +9,15 @@ over a word's edges then picks its pieces:
   it spans exactly two of the pieces so far. That gives the model's own ids; its scores are
   merge ranks, and the path with the best sum of ranks is another one.
 
-Characters without a piece become their UTF-8 bytes' pieces. Words repeat: the commonest of
-the corpus are encoded once and sent to every task. Documents are put into blocks, and
-each block's other words are encoded once a block.
+Characters without a piece become their UTF-8 bytes' pieces. Words repeat, so each different
+word of the corpus is encoded once. Documents are put into blocks, and the ids of a block's
+words are sent to it.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -29,16 +28,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import id_and_text
+from marquee.session import land
 
 SPACE = "▁"
-#: Ways to cut a text into parts that no piece spans, the finer first: between letters and
-#: other characters too, or only at spaces and line breaks. A part is cut after a million characters.
-PARTS = [re.compile(f"\n|{SPACE}{{0,1000000}}(?:{body})|{SPACE}{{1,1000000}}") for body in (
-    rf"[^\W\d_]{{1,1000000}}|(?:[^\w{SPACE}\n]|[\d_]){{1,1000000}}", f"[^{SPACE}\n]{{1,1000000}}")]
-#: Words that are encoded once for the whole corpus.
-COMMON = 300_000
-#: Blocks per shuffle partition. A task sorts one block's lattice.
-BLOCKS = 4
+#: Blocks of documents per shuffle partition. A task holds the words of one block.
+BLOCKS = 1
+#: Partitions of the lattice per shuffle partition: a word has many more edges than letters.
+LATTICE = 4
 
 
 @dataclass
@@ -52,8 +48,16 @@ class PieceModel:
 
     @cached_property
     def parts(self) -> re.Pattern:
-        """The finest way to cut texts that cuts none of the pieces."""
-        for way in PARTS:
+        """How to cut texts into parts that no piece spans: between letters and other
+        characters too, or only at spaces and line breaks if pieces mix those. A letter-like
+        character that a piece joins to others, as in "².", is one of the others. Parts end
+        after a million characters."""
+        letter = re.compile(r"[^\W\d_]").match
+        mixed = {c for p, _, _ in self.pieces for pair in zip(p, p[1:], strict=False) if SPACE not in pair
+                 for c in pair if letter(c) and not all(map(letter, pair))}
+        own = re.escape("".join(sorted(mixed)))
+        for body in (rf"[^\W\d_{own}]{{1,1000000}}|(?:[^\w{SPACE}\n]|[\d_{own}]){{1,1000000}}", f"[^{SPACE}\n]{{1,1000000}}"):
+            way = re.compile(f"\n|{SPACE}{{0,1000000}}(?:{body})|{SPACE}{{1,1000000}}")
             if all(way.findall(p) == [p] for p, _, _ in self.pieces):
                 return way
         raise ValueError("pieces that span words or lines are not supported")
@@ -147,7 +151,7 @@ def _best_path(edges: Column, size: Column, scores: Column) -> Column:
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``words`` (block, word), each pair once -> (block, word, ids)."""
+    """``words`` (word), each once -> (word, ids)."""
     spark = words.sparkSession
     longest = max((len(p[0]) for p in model.pieces), default=1)
     scores = sorted({s for _, s, _ in model.pieces}, reverse=True)
@@ -155,15 +159,16 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     if longest > 63 or len(scores) >= 1 << 18 or any(i >= 1 << 18 for _, _, i in model.pieces):
         raise ValueError("too large a model for packed edges")
     table = spark.createDataFrame([(p, rank[s], i) for p, s, i in model.pieces], "piece string, rank int, id int")
-    # the number keeps a word's edges together and in order, so grouping them is a sort of sorted rows
-    spots = (words.select(F.monotonically_increasing_id().alias("n"), "block", "word")
-             .select("n", "block", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
-             .select("n", "block", "word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
+    # dealt by word, so that its edges are grouped where they are made
+    parts = LATTICE * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spots = (words.select("word").repartition(parts, "word")
+             .select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
+             .select("word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
              .withColumn("piece", F.substring("word", F.col("at") + 1, F.col("size"))))
     none = (1 << 18) - 1  # the id of a character without a piece
     edges = (spots.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")  # one model's pieces
-             .select("n", "block", "word", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
-             .groupBy("n", "block", "word").agg(F.collect_list("edge").alias("edges")))
+             .select("word", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
+             .groupBy("word").agg(F.collect_list("edge").alias("edges")))
     if model.unigram:  # a character without a piece scores ten less than the worst piece
         listed = F.split(F.lit(",".join(map(repr, [*scores, min(scores, default=0.0) - 10]))), ",").cast("array<double>")
         taken = _best_path(F.col("edges"), F.length("word"), listed)
@@ -177,9 +182,9 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
             ids, F.conv(F.substring(raw(at), k, F.lit(2)), 16, 10).cast("int") + 1))
     else:
         spelled = lambda at: F.array(F.lit(model.unknown))
-    taken = edges.select("block", "word", in_order.alias("taken"))
+    taken = edges.select("word", in_order.alias("taken"))
     unknown = F.flatten(F.transform("taken", lambda e: F.when(_id(e) == none, spelled(_at(e))).otherwise(F.array(_id(e)))))
-    return taken.select("block", "word", F.when(F.exists("taken", lambda e: _id(e) == none), unknown)
+    return taken.select("word", F.when(F.exists("taken", lambda e: _id(e) == none), unknown)
                         .otherwise(F.transform("taken", _id)).alias("ids"))
 
 
@@ -200,46 +205,31 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     split = model.parts.findall
     words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
 
-    def uses(batches):
-        """Words used four times or more in a batch of texts, counted before anything is shuffled.
-        While many are held, those seen once are forgotten: that only changes what is encoded ahead."""
-        for b in batches:
-            found, most = Counter(), COMMON
-            for t in b.column(0):
-                found.update(words_of(t.as_py() or ""))
-                if len(found) > most:
-                    found = Counter({w: n for w, n in found.items() if n > 1})
-                    most = len(found) + COMMON
-            often = [(w, n) for w, n in found.items() if n >= 4]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
-
-    common = (rows.select("text").mapInArrow(uses, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(COMMON))
-    common = common.select(F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias("block"), "word").repartition(blocks, "block")
-    shared = spark.sparkContext.broadcast(_known(encode_words(common, model).select("word", "ids").toArrow()))  # at most COMMON words
-
+    # a number, not a plan's choice: both sides of the cogroup below are dealt alike
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
-    def others(texts: pa.Table) -> pa.Table:
-        """The block's words that are not common ones."""
+    def vocabulary(texts: pa.Table) -> pa.Table:
+        """The different words of a block."""
         found: set[str] = set()
         for t in texts.column("text"):
-            found.update(set(words_of(t.as_py() or "")).difference(shared.value))
+            found.update(words_of(t.as_py() or ""))
         return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(list(found), pa.string())})
 
     kind = rows.schema["id"].dataType.simpleString()
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
-        own, common = _known(found), shared.value
+        get = _known(found).__getitem__
         text = (t.as_py() for t in texts.column("text"))  # one at a time, to save memory
-        out = [b"".join([common.get(w) or own[w] for w in words_of(t)]) if t else b"" for t in text]
+        out = [b"".join(map(get, words_of(t))) if t else b"" for t in text]
         offsets = np.append(0, np.cumsum([len(o) // 4 for o in out]))
         return pa.table({"id": texts.column("id"), "piece_ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))})
 
-    words = rows.groupBy("block").applyInArrow(others, "block int, word string").repartition(blocks, "block")
-    encoded = encode_words(words, model).select(F.col("block").alias("of_block"), "word", "ids")
+    # each word once, with the blocks that want it: stored, as the lattice needs the word alone
+    words = land(rows.groupBy("block").applyInArrow(vocabulary, "block int, word string")
+                 .groupBy("word").agg(F.collect_list("block").alias("blocks")), "words")
+    encoded = words.join(encode_words(words, model), "word").select(F.explode("blocks").alias("of_block"), "word", "ids")
     both = rows.groupBy("block").cogroup(encoded.groupBy("of_block"))
     return both.applyInArrow(assemble, f"id {kind}, piece_ids array<int>").withColumnRenamed("id", id_col)
 
