@@ -48,7 +48,7 @@ def test_a_repeated_event_counts_once(spark):
     assert sorted(recommend.recommend(df).collect()) == sorted(recommend.recommend(again).collect())
 
 
-def test_model_beats_the_mean_on_held_out_ratings(spark, sf001):
+def test_held_out_error_is_no_worse_than_the_means_by_much(spark, sf001):
     row = recommend.rating_estimate_error(spark, sf001).first()
     n = recommend.rated_events(spark.read.parquet(f"{sf001}/ratings.parquet")).count()
     assert row.n_test / n == pytest.approx(0.2, abs=3 * (0.16 / n) ** 0.5)
