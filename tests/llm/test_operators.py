@@ -108,6 +108,16 @@ def test_toxic_words_are_learned(spark):
     assert all((r.score >= 0.7) == (r.id % 4 == 0) for r in got)
 
 
+def test_toxic_words_that_begin_like_clean_ones_are_learned(spark):
+    # invented words: "bomentera" is only in toxic texts, its look-alikes are in all
+    rng = random.Random(5)
+    docs = [(i, words(rng, 40) + " bomentes bomenteja " + ("bomentera" if i % 4 == 0 else "bomentega")) for i in range(400)]
+    df = spark.createDataFrame(docs, "id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "id long, toxic int")
+    got = toxicity.score_toxicity(df, toxicity.fit_on(df, labels), "id").where("id >= 300").collect()
+    assert len(got) == 100 and all((r.score >= 0.7) == (r.id % 4 == 0) for r in got)
+
+
 def test_line_field_marginals_are_those_of_all_labellings():
     rng = np.random.default_rng(3)
     field = line_quality.LineField(rng.normal(size=2), rng.normal(size=(2, 2)))
