@@ -219,6 +219,14 @@ def components(edges: DataFrame) -> DataFrame:
     return out
 
 
+def _rooted(rows: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, first, root) for every different fingerprint of ``rows`` (id, fp): its smallest id
+    and the root of its component."""
+    distinct = land(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    roots = components(links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One row (id, fingerprint, component_id) per row of ``docs``.
@@ -229,9 +237,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while another exists. An empty table gives an empty result.
     """
     rows = land(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = land(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = components(links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(rows, max_bits)
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = land(rooted.join(least, "root").select("fp", "component_id"), "components")
     return (rows.join(named, "fp")
@@ -239,13 +245,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest id.
+    """``docs`` with exactly one row of each component: one with the smallest id.
 
-    Rows that repeat an id count as one document and stay together, as do rows without an id.
+    Rows are told apart by a number stored with them, so repeated and null ids are no
+    exception. A row without an id is kept only where its component has no id at all.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    others = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("other"))
-    return docs.join(others, docs[id_col] == F.col("other"), "left_anti")
+    stored = land(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "documents")
+    doc = F.col("doc")
+    key = F.struct(doc[id_col].isNull().alias("unnamed"), doc[id_col].alias("id"), "row")
+    rows = land(fingerprints(stored.select(key.alias("key"), doc[text_col].alias("text")), "key", "text", shingle), "fingerprints")
+    kept = land(_rooted(rows, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row"), "kept")
+    return stored.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -227,6 +227,16 @@ def test_links_connect_what_a_full_comparison_does(spark, monkeypatch, dense, bi
     assert pairs(label) == pairs([root.get(s, s) for s in signed])
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    rng = random.Random(8)
+    x, y, z, w = (words(rng, 60) for _ in range(4))
+    rows = [(3, x), (5, x), (5, y), (7, z), (7, z), (None, w), (None, w), (None, x)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, x), (5, y), (7, z), (None, w)], key=str)
+
+
 def test_rules_count_repeats_and_measure_divergence(spark):
     rng = random.Random(7)
     rows = [(i, words(rng, 80) + "\nline\nline", "en") for i in range(40)] + [(90, " ".join("$$#%" for _ in range(80)), None), (91, "a b c " * 30, None)]
