@@ -21,16 +21,18 @@ def is_held_out(id_col: str = "doc_id"):
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """(id, text, label) of at most ``max_rows`` labelled documents.
+    """(id, text, label) of at most ``max_rows`` labelled documents, one row for each id.
 
     ``docs`` has (id, text), ``labels`` an ``id`` and the label column. The choice is by
     hash of the id, so it is the same in any layout, and only ``max_rows`` ids, never
-    texts, are ranked.
+    texts, are ranked. Of rows that repeat an id, the one with the smallest text hash counts.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("id").isNotNull())
               .groupBy("id").agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    return docs.join(F.broadcast(chosen), "id")  # at most max_rows small rows
+    rows = docs.join(F.broadcast(chosen), "id")  # at most max_rows small rows
+    return (rows.groupBy("id", "label").agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("least"))
+            .select("id", "least.text", "label"))
 
 
 def slices(texts: list, most_chars: int) -> Iterator[tuple[int, int]]:

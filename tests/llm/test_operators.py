@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from marquee.llm import archives, decontaminate, divergence, language, line_quality, pieces, simhash, token_shards, toxicity, url_rules
+from marquee.llm.common import labelled_sample
 
 ODD = [None, "", " \n\t", "a", "!!! ###", "the cat sat on the mat\n" * 3, "x" * 3000, "é日本😀 <|endoftext|> A.B, don't\r\n"]
 
@@ -118,6 +119,14 @@ def test_toxic_words_that_begin_like_clean_ones_are_learned(spark):
     assert len(got) == 100 and all((r.score >= 0.7) == (r.id % 4 == 0) for r in got)
 
 
+def test_samples_have_one_row_for_each_id(spark):
+    df = spark.createDataFrame([(i % 7 if i < 70 else 7, f"text {i}") for i in range(200)], "id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "id long, good int")
+    sample = labelled_sample(df, labels, "good", 5)
+    assert sample.count() == sample.select("id").distinct().count() == 5
+    assert {tuple(r) for r in sample.collect()} == {tuple(r) for r in labelled_sample(df.repartition(5), labels, "good", 5).collect()}
+
+
 def test_line_field_marginals_are_those_of_all_labellings():
     rng = np.random.default_rng(3)
     field = line_quality.LineField(rng.normal(size=2), rng.normal(size=(2, 2)))
