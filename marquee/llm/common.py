@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts in which a label's ids are ranked, so that no task ranks all ids of a common label.
+SHARES = 16
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator reads, under fixed names, so that other columns of
@@ -20,17 +23,23 @@ def is_held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, per_label: bool = False) -> DataFrame:
     """(id, text, label) of at most ``max_rows`` labelled documents, one row for each id.
+    With ``per_label`` that many of each label, so that rare ones are not missed: all of a
+    label with up to ``max_rows / SHARES`` documents.
 
     ``docs`` has (id, text), ``labels`` an ``id`` and the label column. The choice is by
-    hash of the id, so it is the same in any layout, and only ``max_rows`` ids, never
-    texts, are ranked. Of rows that repeat an id, the one with the smallest text hash counts.
+    hash of the id, so it is the same in any layout, and only ids, never texts, are
+    ranked. Of rows that repeat an id, the one with the smallest text hash counts.
     """
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("id").isNotNull())
-              .groupBy("id").agg(F.max(label).alias("label"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    rows = docs.join(F.broadcast(chosen), "id")  # at most max_rows small rows
+    known = labels.where(F.col(label).isNotNull() & F.col("id").isNotNull()).groupBy("id").agg(F.max(label).alias("label"))
+    by_hash = [F.xxhash64("id"), F.col("id")]
+    if per_label:
+        share = Window.partitionBy("label", F.pmod(by_hash[0], F.lit(SHARES))).orderBy(*by_hash)
+        chosen = known.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= max_rows // SHARES).drop("rank")
+    else:
+        chosen = known.orderBy(*by_hash).limit(max_rows)
+    rows = docs.join(F.broadcast(chosen), "id")  # small rows, bounded by max_rows
     return (rows.groupBy("id", "label").agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("least"))
             .select("id", "least.text", "label"))
 

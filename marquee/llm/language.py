@@ -5,8 +5,8 @@ A sparse multinomial logistic regression over TF-IDF weights of hashed character
 penalty, which leaves most weights exactly zero, and its scores are calibrated with one
 temperature fitted on sampled documents that the training steps did not see.
 
-The model is fitted on a bounded sample of labelled documents (``max_rows``); every
-document is then scored whole. Term frequency is the share of a document's n-grams, so a
+The model is fitted on a bounded sample of the labelled documents of each language
+(``per_language``); every document is then scored whole. Term frequency is the share of a document's n-grams, so a
 document's score is the mean of its n-grams' weights: one table lookup for each n-gram,
 summed in pieces of bounded size however long the text is.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import sys
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,7 +110,8 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 def fit(samples: list[tuple[np.ndarray, np.ndarray, str]], epochs: int = 3, rate: float = 1.0, l1: float = 1e-3,
         l2: float = 1e-3) -> LanguageModel:
-    """Fit on (buckets, counts, language) samples; every fifth only sets the temperature."""
+    """Fit on (buckets, counts, language) samples; every fifth of a language only sets the
+    temperature."""
     samples = [s for s in samples if len(s[0])]
     labels = sorted({s[2] for s in samples})
     if not labels:
@@ -119,8 +121,10 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray, str]], epochs: int = 3, rate
         df[b] += 1
     idf = np.log((1 + len(samples)) / (1 + df)) + 1
     scale = 100.0  # shares are small numbers; this keeps the steps' sizes usual
-    held = samples[4::5] if len(samples) >= 5 * len(labels) else []
-    train = [s for i, s in enumerate(samples) if not held or i % 5 != 4]
+    train, held, seen = [], [], Counter()
+    for s in samples:
+        seen[s[2]] += 1
+        (train if seen[s[2]] % 5 else held).append(s)
     z, n = np.zeros((BUCKETS + 1, len(labels))), np.zeros((BUCKETS + 1, len(labels)))  # the last row is the bias
 
     def weights(rows):
@@ -151,27 +155,24 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray, str]], epochs: int = 3, rate
     return model
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> LanguageModel:
-    """Fit on at most ``max_rows`` documents; ``labels`` has ``id`` and ``lang``.
+def fit_on(docs: DataFrame, labels: DataFrame, per_language: int = 1600) -> LanguageModel:
+    """Fit on at most ``per_language`` documents of each language; ``labels`` has ``id`` and ``lang``.
 
     Tasks reduce each sampled text to its n-gram counts, and only those reach the driver.
     """
-    sample = labelled_sample(docs, labels, "lang", max_rows).select("id", "text", "label")
+    sample = labelled_sample(docs, labels, "lang", per_language, per_label=True).select("id", "text", "label")
 
     def run(batches):
         for b in batches:
-            rows = []
-            for text in b.column(1).to_pylist():
-                bucket = grams([text or ""])[0]
-                rows.append(np.unique(bucket, return_counts=True))
+            rows = [np.unique(grams([t or ""])[0], return_counts=True) for t in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0).cast(pa.string()), pa.array([r[0].tolist() for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1].tolist() for r in rows], pa.list_(pa.int32())), b.column(2).cast(pa.string())],
+                [b.column(0).cast(pa.string()), pa.array([r[0].astype("<i4").tobytes() for r in rows], pa.binary()),
+                 pa.array([r[1].astype("<i4").tobytes() for r in rows], pa.binary()), b.column(2).cast(pa.string())],
                 ["id", "bucket", "n", "lang"])
 
-    rows = sample.mapInArrow(run, "id string, bucket array<int>, n array<int>, lang string").toArrow().to_pylist()
+    rows = sample.mapInArrow(run, "id string, bucket binary, n binary, lang string").toArrow().to_pylist()
     rows.sort(key=lambda r: r["id"])
-    return fit([(np.array(r["bucket"], np.int64), np.array(r["n"], np.float64), r["lang"]) for r in rows])
+    return fit([(np.frombuffer(r["bucket"], "<i4"), np.frombuffer(r["n"], "<i4"), r["lang"]) for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

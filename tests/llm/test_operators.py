@@ -206,6 +206,14 @@ def test_archives_keep_one_payload_of_each(spark, tmp):
     assert got["5"].payload_digest == base64.b32encode(hashlib.sha1(b"WARC/1.1\r\n\r\n").digest()).decode()
 
 
+def test_a_rare_language_is_learned(spark):
+    # invented languages: one document in 3,000 is in the rare one
+    df = spark.range(12000).selectExpr("id", "if(id % 3000 = 7, 'zyx qwu zzyq wuxy qyz', concat('the red stone ', id)) AS text",
+                                       "if(id % 3000 = 7, 'rare', 'common') AS lang")
+    model = language.fit_on(df.select("id", "text"), df.select("id", "lang"))
+    assert model.predict(["qwu zyx zzyq", "the stone"])[0] == ["rare", "common"]
+
+
 def test_languages_of_held_out_rows(spark):
     rng = random.Random(5)
     stock = {"xx": "kolo mani tera supi".split(), "yy": "brzt flkk wrntz gkkl".split()}
