@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import land
+
 #: Parts in which a label's ids are ranked, so that no task ranks all ids of a common label.
 SHARES = 16
 
@@ -23,6 +25,20 @@ def is_held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
 
+def numbered(rows: DataFrame, *order: str, name: str = "number") -> DataFrame:
+    """``rows`` with consecutive numbers from 0 in the order of the columns ``order``. Ranges are
+    numbered apart and put behind each other, so no task sorts all rows, however many are equal."""
+    tie = F.monotonically_increasing_id()
+    own = (rows.withColumn("_tie", tie).repartitionByRange(*order, "_tie").sortWithinPartitions(*order, "_tie").drop("_tie")
+           .withColumn("_row", F.monotonically_increasing_id()))  # partition << 33 | place in it
+    own = land(own.withColumn("_part", F.shiftright("_row", 33)), "numbered")
+    sizes = own.groupBy("_part").agg(F.count(F.lit(1)).alias("n"))  # a row per partition
+    before = F.coalesce(F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return (own.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+            .withColumn(name, F.col("_before") + place).drop("_row", "_part", "_before"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, per_label: bool = False) -> DataFrame:
     """(id, text, label) of at most ``max_rows`` labelled documents, one row for each id.
     With ``per_label`` that many of each label, so that rare ones are not missed: all of a
