@@ -28,6 +28,8 @@ from marquee.session import land
 #: Words per block, and about how many phrases a shard's filter holds.
 BLOCK_WORDS = 1 << 21
 SHARD_PHRASES = 1 << 21
+#: Frequent words that are sent to every task at most.
+SHARED_WORDS = 1 << 20
 #: Bits of the table of phrases that may be frequent, as a power of two.
 TABLE_BITS = 27
 #: A-Z in lower case, a tab as a space, and whatever ends a piece as a line break.
@@ -83,25 +85,45 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "block long, lang string, words array<string>, n array<long>, codes binary")
 
 
-def _renumbered(blocks: DataFrame, uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The text of every block in the numbers of ``vocabulary``, from 1 up; 0 for other words."""
+def _renumbered(blocks: DataFrame, uses: DataFrame, vocabulary: DataFrame, known: int) -> DataFrame:
+    """The text of every block in the numbers of ``vocabulary``, from 1 up; 0 for other words.
 
-    def run(batches):
+    Every task gets the whole vocabulary while that has at most ``SHARED_WORDS`` words. A larger
+    one is joined to the words of each block instead.
+    """
+
+    def recoded(codes, table: np.ndarray) -> bytes:
+        codes = table[np.frombuffer(codes.as_buffer(), np.int32)]
+        return codes[(codes > 0) | np.append(False, codes[:-1] > 0)].tobytes()  # one break in a row is enough
+
+    def look_up(batches):
         for b in batches:
             out = []
-            for i in range(b.num_rows):
-                at, new = (b.column(k)[i].values for k in (1, 2))
-                table = np.zeros(b.column(3)[i].as_py() + 1, np.uint32)
-                if at is not None:
-                    table[at.to_numpy()] = new.to_numpy()
-                codes = table[np.frombuffer(b.column(0)[i].as_buffer(), np.int32)]
-                out.append(codes[(codes > 0) | np.append(False, codes[:-1] > 0)].tobytes())  # one break in a row is enough
+            for codes, lang, words in zip(*b.columns, strict=True):
+                get = numbers.value.get(lang.as_py(), {}).get
+                out.append(recoded(codes, np.array([0, *(get(w, 0) for w in words.as_py())], np.uint32)))
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["codes"])
+
+    def put_in(batches):
+        for b in batches:
+            out = []
+            for codes, at, number, most in zip(*b.columns, strict=True):
+                table = np.zeros(most.as_py() + 1, np.uint32)
+                if at.is_valid:
+                    table[at.values.to_numpy()] = number.values.to_numpy()
+                out.append(recoded(codes, table))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["codes"])
 
-    known = (uses.join(vocabulary, ["lang", "word"]).groupBy("block")
+    if known <= SHARED_WORDS:
+        by_lang: dict[str, dict[str, int]] = {}
+        for lang, word, number in zip(*(c.to_pylist() for c in vocabulary.toArrow().columns), strict=True):
+            by_lang.setdefault(lang, {})[word] = number
+        numbers = blocks.sparkSession.sparkContext.broadcast(by_lang)
+        return blocks.select("codes", "lang", "words").mapInArrow(look_up, "codes binary")
+    found = (uses.join(vocabulary, ["lang", "word"]).groupBy("block")
              .agg(F.sort_array(F.collect_list(F.struct("at", "number"))).alias("found")))  # bounded by a block's words
-    return (blocks.select("block", "codes", F.size("words").alias("most")).join(known, "block", "left")
-            .select("codes", "found.at", "found.number", "most").mapInArrow(run, "codes binary"))
+    return (blocks.select("block", "codes", F.size("words").alias("most")).join(found, "block", "left")
+            .select("codes", "found.at", "found.number", "most").mapInArrow(put_in, "codes binary"))
 
 
 def mix(x: np.ndarray, factors: tuple[int, int] = FACTORS) -> np.ndarray:
@@ -285,7 +307,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     known, total = vocabulary.count(), blocks.agg(F.sum(F.length("codes"))).first()[0] or 0
     bits = max(1, int(known).bit_length())
     shard_bits = max(0, (total // 4 // SHARD_PHRASES).bit_length())
-    texts = land(_renumbered(blocks, uses, vocabulary.select("lang", "word", "number")), "phrase-texts")
+    texts = land(_renumbered(blocks, uses, vocabulary.select("lang", "word", "number"), known), "phrase-texts")
 
     counted, table = [], None
     for size in range(2, longest + 1):

@@ -44,10 +44,10 @@ def texts(rng, n):
         yield ["en", "en", "xx", None, "und"][i % 5], joined + "New York City is big" * (i % 3 == 0)
 
 
-@pytest.mark.parametrize(("block", "shard", "bits"), [(1 << 21, 1 << 21, 27), (300, 50, 7)])
+@pytest.mark.parametrize(("block", "shard", "bits", "shared"), [(1 << 21, 1 << 21, 27, 100), (300, 50, 7, 3)])
 @pytest.mark.parametrize(("least", "covered"), [(6, 100), (4, 60)])
-def test_counts_and_scores_are_those_of_plain_counting(spark, monkeypatch, block, shard, bits, least, covered):
-    for name, value in (("BLOCK_WORDS", block), ("SHARD_PHRASES", shard), ("TABLE_BITS", bits)):
+def test_counts_and_scores_are_those_of_plain_counting(spark, monkeypatch, block, shard, bits, shared, least, covered):
+    for name, value in (("BLOCK_WORDS", block), ("SHARD_PHRASES", shard), ("TABLE_BITS", bits), ("SHARED_WORDS", shared)):
         monkeypatch.setattr(c, name, value)
     rows = [*texts(random.Random(3), 150), ("en", None), (None, ""), ("en", "a b " * 500), ("en", "a b " * 500)]
     df = spark.createDataFrame([(*r, 1, "w") for r in rows], "lang string, text string, n long, word string").repartition(4)
