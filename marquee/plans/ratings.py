@@ -11,6 +11,7 @@ Repeated deliveries share a ``rating_id``; queries about events count each id on
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from marquee.operators.topk import top_k
 from marquee.plans.catalog import catalog, is_profitable, write_profile_report
 from marquee.plans.sqlbits import film_no, num
 from marquee.session import materialize, scratch_path
-from marquee.sinks.table import AppendOnlyTable
+from marquee.sinks.table import AppendOnlyTable, CommitConflict
 from marquee.sources.files import read_table
 from marquee.sources.schemas import RATINGS_SCHEMA
 
@@ -344,16 +345,24 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str
 
     The table is read only from the lowest to the highest id range the deliveries touch. Running it again over
     the same deliveries inserts nothing; a run stopped before its commit leaves the
-    table as it was. Returns the rows this call inserted.
+    table as it was. When another merge commits meanwhile, this one starts again from the
+    new table, so merges at the same time insert an event once. Returns the rows this call
+    inserted.
     """
     table = ratings_table(spark, table_path, id_range_width)
     batch = deliveries.select(*_COLUMNS)
     id_range = F.floor(F.col("rating_id") / id_range_width)
     low, high = batch.agg(F.min(id_range), F.max(id_range)).first()
-    known = table.read_partitioned().filter(F.col("id_range").between(low, high))
-    new = one_per_event(batch).join(known.select("rating_id"), "rating_id", "left_anti")
-    cid = table.append(new, commit_id)
-    return table.read_commit(cid)
+    commit_id = commit_id or uuid.uuid4().hex
+    while not table.has_commit(commit_id):
+        version = table.version()
+        known = table.read_partitioned().filter(F.col("id_range").between(low, high))
+        new = one_per_event(batch).join(known.select("rating_id"), "rating_id", "left_anti")
+        try:
+            table.append(new, commit_id, after=version)
+        except CommitConflict:
+            continue
+    return table.read_commit(commit_id)
 
 
 def merge_delivery_folder(spark: SparkSession, deliveries_path: str, table_path: str) -> DataFrame:

@@ -7,10 +7,11 @@ files; Spark then reads them in parallel. A declared schema skips the inference
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.numbers import NUMBER_PATTERN
 from marquee.sources.schemas import CATALOG_TEXT_SCHEMA
 
 # Only an unquoted empty field is null; a quoted empty field stays an empty string.
@@ -48,24 +49,26 @@ def read_csv_text(
     )
 
 
-def _numeric_or_text(schema: T.StructType) -> T.StructType:
-    """Inferred types reduced to int, double and text."""
-    kinds = {T.IntegerType: T.IntegerType(), T.LongType: T.DoubleType(), T.DecimalType: T.DoubleType(), T.DoubleType: T.DoubleType()}
-    return T.StructType([T.StructField(f.name, kinds.get(type(f.dataType), T.StringType())) for f in schema])
+def _kind(values: Column) -> Column:
+    """``int`` when every value is a whole number of 32 bits, ``double`` when every value is a
+    number or NaN, else ``string``; also that when there is no value."""
+    number = values.rlike(NUMBER_PATTERN)
+    whole = F.when(values.isNotNull(), values.rlike(r"^[+-]?[0-9]+\z") & values.try_cast("int").isNotNull())
+    return (F.when(F.bool_and(whole), "int").when(F.bool_and(number | (values == "NaN")), "double").otherwise("string"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """CSV files with a header; each column int, double, or text as soon as one value is no
-    number. Dates and booleans are text, and quoted empty fields stay empty strings.
+    number in decimal or scientific notation (``1d``, ``0x1F`` and ``Infinity`` are text).
+    Dates and booleans are text, and quoted empty fields stay empty strings.
 
     Inference costs an extra pass over the input; pass a schema to ``read_csv_text`` or
     ``spark.read.schema`` when the layout is known.
     """
-    def reader():
-        return (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
-                .option("nullValue", _NO_NULL_TEXT).option("nanValue", "NaN"))
-
-    return reader().schema(_numeric_or_text(reader().option("inferSchema", True).csv(path).schema)).csv(path)
+    text = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').option("nullValue", _NO_NULL_TEXT).csv(path)
+    column = {name: F.col("`" + name.replace("`", "``") + "`") for name in text.columns}
+    kinds = text.agg(*[_kind(c).alias(name) for name, c in column.items()]).first()
+    return text.select(*[c if kind == "string" else c.cast(kind).alias(name) for (name, c), kind in zip(column.items(), kinds, strict=True)])
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None,

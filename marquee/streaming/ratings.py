@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from marquee.sinks.table import AppendOnlyTable
 from marquee.sources.schemas import RATINGS_SCHEMA
 
 # The zone-less epoch, for moving between wall-clock values and instants.
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -49,7 +49,7 @@ def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def with_trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -84,7 +84,7 @@ def start_ingest(
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def start_counts(
@@ -122,7 +122,7 @@ def start_counts(
         .writeStream.foreachBatch(merge_and_count)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
@@ -132,6 +132,15 @@ def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     return t.agg(*[F.sum(c).alias(c) for c in names]).where("n_events IS NOT NULL")
 
 
+def clock_micros(column: str) -> Column:
+    """Microseconds from the zone-less epoch to a zone-less time."""
+    return F.expr(
+        f"unix_date(to_date({column})) * 86400000000L"
+        f" + (hour({column}) * 3600L + minute({column}) * 60L) * 1000000L"
+        f" + CAST(date_part('SECOND', {column}) * 1000000 AS BIGINT)"
+    )
+
+
 def hourly_windows(events: DataFrame, watermark: str = "2 hours") -> DataFrame:
     """Hourly counts by ``rated_at``, watermarked; duplicates within it count once.
 
@@ -141,20 +150,15 @@ def hourly_windows(events: DataFrame, watermark: str = "2 hours") -> DataFrame:
     changes), and the window bounds are mapped back by zone-less arithmetic: windows
     start on whole clock hours in any session.
     """
-    event_time = F.expr(
-        "timestamp_micros(unix_date(to_date(rated_at)) * 86400000000L"
-        " + (hour(rated_at) * 3600L + minute(rated_at) * 60L) * 1000000L"
-        " + CAST(date_part('SECOND', rated_at) * 1000000 AS BIGINT))"
-    )
     return (
-        events.withColumn("event_time", event_time)
+        events.withColumn("event_time", F.timestamp_micros(clock_micros("rated_at")))
         .withWatermark("event_time", watermark)
         .dropDuplicatesWithinWatermark(["rating_id"])
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("n_ratings"))
         .select(
-            F.expr(f"timestampadd(MICROSECOND, unix_micros(window.start), {_EPOCH})").alias("window_start"),
-            F.expr(f"timestampadd(MICROSECOND, unix_micros(window.end), {_EPOCH})").alias("window_end"),
+            F.expr(f"timestampadd(MICROSECOND, unix_micros(window.start), {EPOCH})").alias("window_start"),
+            F.expr(f"timestampadd(MICROSECOND, unix_micros(window.end), {EPOCH})").alias("window_end"),
             "n_ratings",
         )
     )
@@ -178,4 +182,4 @@ def start_hourly_windows(
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()

@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions import parity_transform, parse_number
 from marquee.operators.python_udf import filter_values, map_values
 from marquee.plans import catalog, docs, manifest, ratings
+from marquee.sinks.table import CommitConflict
 from marquee.sources.files import read_csv_inferred
 from marquee.sources.schemas import RATINGS_SCHEMA
 from marquee.streaming import latest_totals, start_counts
@@ -54,6 +56,17 @@ def test_inferred_csv_is_int_double_or_text(spark, tmp):
     assert df.first().s == ""
 
 
+def test_inferred_numbers_are_decimal_or_nan(spark, tmp):
+    columns = {"d": ["1d", "2f"], "hex": ["0x1F", "1"], "inf": ["Infinity", "1"], "nan": ["NaN", "1"], "big": ["2147483648", "1"],
+               "exp": ["1e3", "-.5"], "int": ["+7", "-2147483648"], "none": ["", ""], "a.b": ["1", ""], "pad": [" 1", "2"]}
+    with open(f"{tmp}/a.csv", "w") as f:
+        f.write("\n".join([",".join(columns), *map(",".join, zip(*columns.values(), strict=True))]) + "\n")
+    df = read_csv_inferred(spark, f"{tmp}/a.csv")
+    assert dict(df.dtypes) == {"d": "string", "hex": "string", "inf": "string", "nan": "double", "big": "double",
+                               "exp": "double", "int": "int", "none": "string", "a.b": "int", "pad": "string"}
+    assert df.first()["exp"] == 1000.0
+
+
 def test_json_without_a_key_anywhere(spark, tmp):
     with open(f"{tmp}/a.json", "w") as f:
         f.write('[\n{"title": "A", "year": 2011}\n]')
@@ -79,9 +92,21 @@ def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp):
     assert latest_totals(spark, f"{tmp}/totals").first().n_events == 2
 
 
-def test_publishing_over_a_commit_fails(spark, tmp):
+def test_a_version_is_published_once(spark, tmp):
     table = ratings.ratings_table(spark, f"{tmp}/table")
-    spark.range(1).write.parquet(f"{tmp}/table/_staging/x")
-    spark.range(1).write.parquet(table.commit_path("a"))
-    with pytest.raises(Exception, match="(?i)exist"):
-        table._publish(f"{tmp}/table/_staging/x", table.commit_path("a"))
+    none = spark.createDataFrame([], RATINGS_SCHEMA)
+    table.append(none, "a", after=0)
+    with pytest.raises(CommitConflict):
+        table.append(none, "b", after=0)
+    assert table.append(none, "a", after=0) == "a"  # published already
+    table.append(none, "c")
+    assert table.version() == 2 and not table.has_commit("b") and table.has_commit("c")
+
+
+def test_merges_at_the_same_time_insert_an_event_once(spark, sf001, tmp):
+    rows = spark.read.parquet(f"{sf001}/ratings.parquet")
+    parts = [rows.where("rating_id % 3 <> 0"), rows.where("rating_id % 3 <> 1"), rows]
+    with ThreadPoolExecutor(3) as pool:
+        inserted = list(pool.map(lambda part: ratings.merge_deliveries(spark, part, f"{tmp}/table").count(), parts))
+    ids = ratings.ratings_table(spark, f"{tmp}/table").read().select("rating_id")
+    assert ids.count() == ids.distinct().count() == rows.select("rating_id").distinct().count() == sum(inserted)
