@@ -18,13 +18,13 @@ def test_queries_match_sql(spark, data_root, folder, query, sql):
 
 
 def test_users_who_like_very_much_are_counted_exactly(spark, sf001, duck):
-    """With far fewer users counted pair by pair, numbers stay exact and few pairs are missed."""
+    """With far fewer films paired per user, numbers stay exact and few pairs are missed."""
     ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
     full = {(r[0], r[1]): r[2:] for r in duck.sql(re.sub("QUALIFY.*", "", similar_films.LIKED_TOGETHER_SQL).replace("row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_movie_id)::INT AS rank, ", "")).fetchall()}
     best = sum(r.similarity for r in similar_films.liked_together(ratings).collect())
     got = similar_films.liked_together(ratings, few=100).collect()
     assert all(full[r.movie_id, r.other_movie_id][0] == r.n_both and abs(full[r.movie_id, r.other_movie_id][1] - r.similarity) < 1e-9 for r in got)
-    assert sum(r.similarity for r in got) <= best + 1e-6
+    assert 0.95 * best <= sum(r.similarity for r in got) <= best + 1e-6
 
 
 def edits(a, b):
