@@ -18,11 +18,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import id_and_text, slices
+from marquee.llm.common import as_bytes, id_and_text, slices
 from marquee.session import scratch_path
 
 #: Ids per shard (a longer document makes a longer shard), rounds of replacement, least
@@ -32,65 +33,89 @@ ROUNDS = 5
 LEAST_USES = 24
 #: Words whose ids a task remembers.
 REMEMBERED = 1_500_000
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Stands for the end of a text; no byte of any UTF-8 text.
+END = b"\xff"
+
+
+def stops_apart(text: bytes) -> bytes:
+    """``text`` with a space before every full stop or comma between an ASCII letter and a space:
+    it is a token of its own there."""
+    data = np.frombuffer(text, np.uint8)
+    at = np.flatnonzero((data[1:-1] == ord(".")) | (data[1:-1] == ord(","))) + 1
+    at = at[(data[at + 1] == ord(" ")) & ((data[at - 1] | 32) - ord("a") < 26)]  # unsigned, so what is below a letter wraps
+    return np.insert(data, at, ord(" ")).tobytes()
 
 
 class Encoder:
-    """Ids of whole texts, as little-endian 32-bit integers.
+    """Ids of whole texts, an end id after each.
 
-    Where the tokenizer drops white space, words are independent of each other: each
-    different word is tokenized once and its ids are remembered.
+    Where the tokenizer drops white space, words are independent of each other: a batch of texts
+    is cut into words, each different word is tokenized once, and its ids are remembered.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-        self.by_word = self._ids("a b.") == self._ids("a") + self._ids("b") + self._ids(".")
+        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        same = lambda text, parts: self._ids([text])[0] == sum(self._ids(parts), [])
+        self.by_word = same("a b. c, d", ["a", "b", ".", "c", ",", "d"]) and not any(b" " in t for t in self.special)
+        self.lowers = same(LETTERS, [LETTERS.lower()])
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.ends = np.zeros(self.vocabulary, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
+        self._forget()
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _forget(self) -> None:
+        """Word -> its place; the ids of all words in a row, and where those of each place begin."""
+        self.known, self.ids, self.starts = {b"": 0, END: 1}, np.array([self.end_id], np.uint32), np.array([0, 0, 1])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
         if not self.by_word:
-            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+            found = [np.array([*ids, self.end_id], np.uint32) for ids in self._ids([t.decode() for t in texts])]
+            return np.concatenate(found), np.array([len(f) for f in found])
+        data = (b" " + END + b" ").join([*texts, b""]).replace(b"\n", b" ")
+        lower = data.lower() if self.lowers else data  # of bytes: A-Z only
+        if all(lower.count(t) == data.count(t) for t in self.special):
+            data = lower
+        words = pc.split_pattern(pa.array([stops_apart(data)], pa.large_binary()), b" ").values.dictionary_encode()
+        different, codes = words.dictionary.to_pylist(), words.indices.to_numpy()
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        new = set().union(*words) - self.known.keys()
+            self._forget()
+        new = [w for w in different if w not in self.known]
         if new:
             self._learn(new)
-        get = self.known.__getitem__
-        return [b"".join(map(get, w)) for w in words]
-
-    def _learn(self, words: set[str]) -> None:
-        """Ids of new words. A full stop or comma after a letter is a token of its own, and
-        plain words are tokenized in lower case anyway, so most words share a stem."""
-        known = self.known
-        stopped = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
-        stems = (words - stopped.keys()).union(stopped.values())
-        lower = {s: s.lower() for s in stems if not s.islower() and s.isascii() and s.isalpha()}
-        new = (stems - lower.keys()).union(lower.values(), ".,") - known.keys()
-        plain = [s for s in new if s.isalpha()]
+        place = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        first, size = self.starts[place], np.diff(self.starts)[place][codes]
+        after = np.cumsum(size)
+        ids = self.ids[np.repeat(first[codes] - after + size, size) + np.arange(after[-1])]
+        return ids, np.diff(after[place[codes] == 1], prepend=0)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenize new words, plain ones together: each of them ends with one mark."""
+        texts = [w.decode() for w in words]
+        plain = [k for k, t in enumerate(texts) if t.isalpha()]
+        found: list[np.ndarray | None] = [None] * len(words)
         parts = [plain[at:at + 256] for at in range(0, len(plain), 256)]
-        for some, found in zip(parts, self.tokenizer.encode_batch_fast(list(map(" ".join, parts)), add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<u4")
-            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(cuts) == len(some):  # one run of ids per word
-                raw = ids.tobytes()
-                known.update(zip(some, [raw[i:j] for i, j in zip([0, *cuts], cuts, strict=False)], strict=True))
-        for s in new - known.keys():
-            known[s] = np.array(self._ids(s), "<u4").tobytes()
-        for s, low in lower.items():
-            known[s] = known[low]
-        tails = {".": known["."], ",": known[","]}
-        for w, s in stopped.items():
-            known[w] = known[s] + tails[w[-1]]
+        for some, ids in zip(parts, self._ids([" ".join([texts[k] for k in part]) for part in parts]), strict=True):
+            ids = np.array(ids, np.uint32)
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) == len(some):
+                for k, i, j in zip(some, [0, *cuts.tolist()], cuts.tolist(), strict=False):
+                    found[k] = ids[i:j]
+        rest = [k for k, f in enumerate(found) if f is None]
+        for k, ids in zip(rest, self._ids([texts[k] for k in rest]), strict=True):
+            found[k] = np.array(ids, np.uint32)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(f) for f in found]))
+        self.ids = np.concatenate([self.ids, *found])
 
 
 def compress(ids: np.ndarray, vocabulary: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +167,13 @@ def expansion_lengths(pairs: np.ndarray, vocabulary: int) -> np.ndarray:
     return lengths[vocabulary:].astype("<u4")
 
 
+def document_cuts(symbols: np.ndarray, lengths: np.ndarray, vocabulary: int, sizes: np.ndarray) -> np.ndarray:
+    """Where each document begins among the symbols, and where the last ends. The end id may also
+    occur within a text, so cuts follow from how many ids a document has."""
+    full = np.concatenate([np.ones(vocabulary, np.int64), lengths])
+    return np.append(0, np.searchsorted(np.cumsum(full[symbols]), np.cumsum(sizes)) + 1)
+
+
 def expand(symbols: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
     full = np.concatenate([np.ones(vocabulary, np.int64), lengths])
@@ -165,37 +197,37 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_id: int, id_co
     """
     rows = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one tokenizer file
-    end = np.array([end_id], "<u4").tobytes()
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches):
-        encoder, part, number = _encoder(shared.value), TaskContext.get().partitionId(), 0
-        ids, found, held = [], [], 0
-
-        def shard():
-            tokens = np.frombuffer(b"".join(found), "<u4")
-            pairs, symbols = compress(tokens, encoder.vocabulary, end_id)
-            row = [part, number, encoder.vocabulary, ids, pairs.tobytes(), expansion_lengths(pairs, encoder.vocabulary).tobytes(),
-                   symbols.dtype.itemsize, symbols.tobytes(), np.append(0, np.flatnonzero(symbols == end_id) + 1).tolist(),
-                   [len(f) // 4 for f in found], len(tokens)]
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
+        encoder, part, number = _encoder(shared.value, end_id), TaskContext.get().partitionId(), 0
+        ids, sizes, tokens = [], np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+        def shard(n: int):
+            """The first ``n`` documents held."""
+            total = int(sizes[:n].sum())
+            pairs, symbols = compress(tokens[:total], encoder.vocabulary, end_id)
+            lengths = expansion_lengths(pairs, encoder.vocabulary)
+            row = [part, number, encoder.vocabulary, ids[:n], pairs.tobytes(), lengths.tobytes(), symbols.dtype.itemsize, symbols.tobytes(),
+                   document_cuts(symbols, lengths, encoder.vocabulary, sizes[:n]), sizes[:n], total]
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names), total
 
         for b in batches:
             if not b.num_rows:
                 continue
             types = [pa.int32(), pa.int32(), pa.int32(), pa.list_(b.column(0).type), pa.binary(), pa.binary(), pa.int32(), pa.binary(),
                      pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
-            for lo, hi in slices(b.column(1).to_pylist(), 1 << 21):
-                texts = [t or "" for t in b.column(1).slice(lo, hi - lo).to_pylist()]
-                for i, raw in zip(b.column(0).slice(lo, hi - lo).to_pylist(), encoder.encode(texts), strict=True):
-                    ids.append(i)
-                    found.append(raw + end)
-                    held += len(raw) // 4 + 1
-                    if held >= SHARD_IDS:
-                        yield shard()
-                        ids, found, held, number = [], [], 0, number + 1
+            texts, own = as_bytes(b.column(1)), b.column(0).to_pylist()
+            for lo, hi in slices(texts, 1 << 23):
+                found, n = encoder.encode([t or b"" for t in texts[lo:hi]])
+                ids, sizes, tokens = ids + own[lo:hi], np.append(sizes, n), np.append(tokens, found)
+                while len(tokens) >= SHARD_IDS:
+                    n = int(np.searchsorted(np.cumsum(sizes), SHARD_IDS)) + 1
+                    out, total = shard(n)
+                    yield out
+                    ids, sizes, tokens, number = ids[n:], sizes[n:], tokens[total:], number + 1
         if ids:
-            yield shard()
+            yield shard(len(ids))[0]
 
     names = ["part", "number", "vocabulary", "ids", "pairs", "lengths", "width", "symbols", "cuts", "n_ids", "total"]
     (rows.repartitionByRange("id").sortWithinPartitions("id")
@@ -211,15 +243,15 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_id: int, id_co
         Window.partitionBy("part").orderBy("number"), "total")).alias("base")).write.parquet(f"{path}/index"))
 
 
-_ENCODERS: dict[int, Encoder] = {}
+_ENCODERS: dict[tuple[int, int], Encoder] = {}
 
 
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, end_id: int) -> Encoder:
     """One encoder per worker process, so that later tasks find known words."""
-    key = zlib.crc32(definition.encode())
+    key = zlib.crc32(definition.encode()), end_id
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(definition)
+        _ENCODERS[key] = Encoder(definition, end_id)
     return _ENCODERS[key]
 
 

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import base64
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -55,34 +56,53 @@ def test_one_row_per_odd_row_and_none_for_none(odd, name):
     assert run(odd.where("doc_id < 0")).count() == 0
 
 
-def test_token_shards_hold_the_tokenizers_ids(spark, odd, tokenizers, tmp):
+QUOTES = ['he said "hi".) then', 'a quote " alone', '"', "Plain Words, here. AND CAPITALS... 3.14 <|ENDOFTEXT|> end. ", "naïve. É, ok."]
+
+
+@pytest.mark.parametrize("lower", [True, False])
+def test_token_shards_hold_the_tokenizers_ids(spark, odd, tokenizers, tmp, monkeypatch, lower):
+    """Also for texts with the end id in them, and for a tokenizer that keeps capitals."""
     from tokenizers import Tokenizer
 
-    definition = (tokenizers / "word_bpe_49k.json").read_text(encoding="utf-8")
-    token_shards.write_shards(odd, tmp + "/shards", definition, end_id=1)
+    monkeypatch.setattr(token_shards, "SHARD_IDS", 60)
+    definition = json.loads((tokenizers / "word_bpe_49k.json").read_text(encoding="utf-8"))
+    if not lower:
+        definition["normalizer"] = None
+    definition = json.dumps(definition)
+    more = spark.createDataFrame([(20 + i, t) for i, t in enumerate(QUOTES)], "doc_id long, text string")
+    token_shards.write_shards(odd.select("doc_id", "text").union(more), tmp + "/shards", definition, end_id=1)
     got = sorted(token_shards.read_shards(spark, tmp + "/shards").collect(), key=lambda r: r.start)
     plain, start = Tokenizer.from_str(definition), 0
-    for r, i in zip(got, [0, 1, 2, 3, 4, 5, 5, 6, 7], strict=True):
-        ids = [*plain.encode(ODD[i] or "", add_special_tokens=False).ids, 1]
+    texts = dict(enumerate(ODD)) | {20 + i: t for i, t in enumerate(QUOTES)}
+    for r, i in zip(got, [0, 1, 2, 3, 4, 5, 5, 6, 7, *range(20, 20 + len(QUOTES))], strict=True):
+        ids = [*plain.encode(texts[i] or "", add_special_tokens=False).ids, 1]
         assert (r.doc_id, r.start, r.n_tokens, r.token_ids) == (i, start, len(ids), ids)
         assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    for shard in spark.read.parquet(tmp + "/shards/shards").collect():
+        for k, i in enumerate(shard.ids):
+            assert token_shards.decode_document(shard.asDict(), k).tolist() == [*plain.encode(texts[i] or "", add_special_tokens=False).ids, 1]
+
+
+def test_an_empty_table_writes_no_shard(spark, odd, tokenizers, tmp):
+    token_shards.write_shards(odd.where("false"), tmp + "/shards", (tokenizers / "word_bpe_49k.json").read_text(encoding="utf-8"), end_id=1)
+    assert token_shards.read_shards(spark, tmp + "/shards").count() == 0
 
 
 @pytest.mark.parametrize("vocabulary", [50, 70_000])
 def test_grammar_round_trip_and_access_to_one_document(vocabulary):
     rng = np.random.default_rng(0)
-    ids = rng.integers(2, 9, 5000)
-    ids[::500] = 1
-    ids = np.append(ids, 1).astype("<u4")
+    ids = rng.integers(1, 9, 5000).astype("<u4")  # the end id is within documents too
+    sizes = np.full(10, 500)
+    ids[499::500] = 1
     pairs, symbols = token_shards.compress(ids, vocabulary, 1)
     lengths = token_shards.expansion_lengths(pairs, vocabulary)
     assert len(pairs) and len(symbols) < len(ids)
     assert (token_shards.expand(symbols, pairs, lengths, vocabulary) == ids).all()
     row = {"symbols": symbols.tobytes(), "width": symbols.dtype.itemsize, "pairs": pairs.tobytes(), "lengths": lengths.tobytes(),
-           "vocabulary": vocabulary, "cuts": np.append(0, np.flatnonzero(symbols == 1) + 1).tolist()}
-    ends = np.flatnonzero(ids == 1) + 1
-    assert (token_shards.decode_document(row, 3) == ids[ends[2]:ends[3]]).all()
+           "vocabulary": vocabulary, "cuts": token_shards.document_cuts(symbols, lengths, vocabulary, sizes).tolist()}
+    for k in range(10):
+        assert (token_shards.decode_document(row, k) == ids[500 * k:500 * (k + 1)]).all()
 
 
 def test_nearest_examples_are_those_of_a_full_search():
