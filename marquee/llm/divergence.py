@@ -1,7 +1,7 @@
 """Quality rules by divergence from how a language is usually written.
 
 Each language has two reference histograms, counted over all documents in it: kinds of
-characters, and its most common short words. A document's own histograms are compared
+characters, and its most common words. A document's own histograms are compared
 with every language's by Jensen-Shannon distance (0 for equal, 1 for disjoint); its
 divergence is that to the nearest language. A histogram of too few characters or words
 says nothing and is not compared.
@@ -38,7 +38,6 @@ KIND_OF[0xC0:, -2] = 1
 for _k, _bytes in enumerate(KINDS.values()):
     KIND_OF[list(_bytes)] = np.eye(len(KINDS) + 2)[_k]
 
-WORD_BYTES = 6
 TOP_WORDS = 40
 MIN_CHARS, MIN_WORDS = 200, 50
 MAX_KIND_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.45
@@ -137,7 +136,7 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
             out = [(lang, None, k, int(n)) for lang, h in kinds.items() for k, n in enumerate(h)]
             for lang, c in words.items():
                 out.append((lang, None, -1, sum(c.values())))
-                out += [(lang, w, 0, n) for w, n in c.items() if len(w) <= WORD_BYTES]
+                out += [(lang, w, 0, n) for w, n in c.items()]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(
                     zip(*out, strict=True), (pa.string(), pa.binary(), pa.int32(), pa.int64()), strict=True)], ["lang", "word", "kind", "n"])

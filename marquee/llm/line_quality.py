@@ -6,7 +6,8 @@ other. The forward-backward algorithm gives each line's probability of being goo
 document's quality is their mean, weighted by line length.
 
 The field is fitted on a bounded sample of labelled documents (``max_rows``), each line
-taking its document's label. All documents are then scored whole.
+taking its document's label. Some are also joined, good ones to bad ones, so that the field
+sees labels change within a text. All documents are then scored whole.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from marquee.llm.common import as_bytes, id_and_text, is_held_out, labelled_samp
 SYMBOLS = b"#*$%&|<>{}[]\\^~_=+@"
 UPPER, DIGITS, MARKS, STOPS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b".,;:"
 N_FEATURES = 11
+#: Texts that each bad document is joined into for fitting.
+JOINED = 4
 
 
 def line_features(text: bytes) -> list[tuple[float, ...]]:
@@ -90,12 +93,12 @@ class LineField:
 
 
 def fit(x: np.ndarray, lengths: np.ndarray, good: np.ndarray, rounds: int = 120, rate: float = 0.2, penalty: float = 1e-3) -> LineField:
-    """Fit on stacked line features; ``good`` is the label of every document."""
+    """Fit on stacked line features; ``good`` is the label of every line."""
     field = LineField(np.zeros(x.shape[1]), np.zeros((2, 2)))
-    y = np.repeat(good, lengths).astype(float)
-    seen = np.zeros((2, 2))
-    for label in (0, 1):  # within a document the label never changes
-        seen[label, label] = (lengths[good == label] - 1).sum()
+    y, seen = good.astype(float), np.zeros((2, 2))
+    inner = np.ones(len(x), bool)
+    inner[np.cumsum(lengths) - lengths] = False
+    np.add.at(seen, (good[np.flatnonzero(inner) - 1], good[inner]), 1)
     theta, m, v = np.zeros(len(field.weights) + 4), 0.0, 0.0
     for k in range(1, rounds + 1):
         p, pairs = field.marginals(x, lengths)
@@ -106,6 +109,19 @@ def fit(x: np.ndarray, lengths: np.ndarray, good: np.ndarray, rounds: int = 120,
     return field
 
 
+def with_joined(each: list[np.ndarray], good: list[int], per_bad: int = JOINED) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Line features and line labels of every document, and of texts joined from a bad document and
+    a good one, in either order."""
+    kinds = [[e for e, g in zip(each, good, strict=True) if g == label] for label in (0, 1)]
+    labels = [np.full(len(e), g) for e, g in zip(each, good, strict=True)]
+    texts = list(each)
+    for k in range(per_bad * len(kinds[0]) if kinds[1] else 0):
+        order = [(0, kinds[0][k // per_bad]), (1, kinds[1][k % len(kinds[1])])][::1 if k % 2 else -1]
+        texts.append(np.vstack([e for _, e in order]))
+        labels.append(np.concatenate([np.full(len(e), label) for label, e in order]))
+    return texts, labels
+
+
 def fit_on(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 2000) -> LineField | None:
     """Fit on at most ``max_rows`` labelled documents; None when none is labelled.
 
@@ -124,8 +140,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
         return None
     rows.sort(key=lambda r: r["id"])
     each = [np.frombuffer(r["x"], np.float32).reshape(-1, N_FEATURES).astype(float) for r in rows]
-    lengths = np.array([len(e) for e in each])
-    return fit(with_neighbours(np.vstack(each), lengths), lengths, np.array([r["good"] for r in rows]))
+    texts, labels = with_joined(each, [r["good"] for r in rows])
+    lengths = np.array([len(t) for t in texts])
+    return fit(with_neighbours(np.vstack(texts), lengths), lengths, np.concatenate(labels))
 
 
 def scores(texts: list[bytes | None], field: LineField) -> np.ndarray:

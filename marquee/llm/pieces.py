@@ -35,6 +35,8 @@ SPACE = "▁"
 BLOCKS = 1
 #: Partitions of the lattice per shuffle partition: a word has many more edges than letters.
 LATTICE = 4
+#: Letters of the longest word that gets a lattice.
+LONG = 10_000
 
 
 @dataclass
@@ -45,19 +47,19 @@ class PieceModel:
     byte_ids: list[int]
     unigram: bool
     unknown: int
+    data: bytes = b""  # the model file
 
     @cached_property
     def parts(self) -> re.Pattern:
         """How to cut texts into parts that no piece spans: between letters and other
         characters too, or only at spaces and line breaks if pieces mix those. A letter-like
-        character that a piece joins to others, as in "².", is one of the others. Parts end
-        after a million characters."""
+        character that a piece joins to others, as in "².", is one of the others."""
         letter = re.compile(r"[^\W\d_]").match
         mixed = {c for p, _, _ in self.pieces for pair in zip(p, p[1:], strict=False) if SPACE not in pair
                  for c in pair if letter(c) and not all(map(letter, pair))}
         own = re.escape("".join(sorted(mixed)))
-        for body in (rf"[^\W\d_{own}]{{1,1000000}}|(?:[^\w{SPACE}\n]|[\d_{own}]){{1,1000000}}", f"[^{SPACE}\n]{{1,1000000}}"):
-            way = re.compile(f"\n|{SPACE}{{0,1000000}}(?:{body})|{SPACE}{{1,1000000}}")
+        for body in (rf"[^\W\d_{own}]+|(?:[^\w{SPACE}\n]|[\d_{own}])+", f"[^{SPACE}\n]+"):
+            way = re.compile(f"\n|{SPACE}*(?:{body})|{SPACE}+")
             if all(way.findall(p) == [p] for p, _, _ in self.pieces):
                 return way
         raise ValueError("pieces that span words or lines are not supported")
@@ -73,7 +75,7 @@ class PieceModel:
         if m.normalizer_spec.name != "identity" or m.normalizer_spec.remove_extra_whitespaces or not m.normalizer_spec.add_dummy_prefix:
             raise ValueError("only models that keep texts as they are, after one space, are supported")
         return cls(rows, [i for i, p in enumerate(m.pieces) if p.type == kind.BYTE],
-                   m.trainer_spec.model_type == proto.TrainerSpec.UNIGRAM, m.trainer_spec.unk_id)
+                   m.trainer_spec.model_type == proto.TrainerSpec.UNIGRAM, m.trainer_spec.unk_id, data)
 
 
 def _pack(rank: Column, at: Column, size: Column, id_: Column) -> Column:
@@ -150,8 +152,34 @@ def _best_path(edges: Column, size: Column, scores: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), first, back, lambda state: state["taken"])
 
 
+def _encode_long(words: DataFrame, model: PieceModel) -> DataFrame:
+    """``words`` (word) -> (word, ids) by the SentencePiece library, which needs less memory for a
+    word of very many letters than a lattice does."""
+    data = model.data
+
+    def run(batches):
+        from sentencepiece import SentencePieceProcessor
+        from sentencepiece import sentencepiece_model_pb2 as proto
+
+        m = proto.ModelProto()
+        m.ParseFromString(data)
+        m.normalizer_spec.add_dummy_prefix = False  # a word brings its own space
+        library = SentencePieceProcessor(model_proto=m.SerializeToString())
+        for b in batches:
+            ids = [library.encode(w.replace(SPACE, " ")) for w in b.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+
+    return words.select("word").mapInArrow(run, "word string, ids array<int>")
+
+
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``words`` (word), each once -> (word, ids)."""
+    if model.data:
+        return _lattice(words.where(F.length("word") <= LONG), model).union(_encode_long(words.where(F.length("word") > LONG), model))
+    return _lattice(words, model)
+
+
+def _lattice(words: DataFrame, model: PieceModel) -> DataFrame:
     spark = words.sparkSession
     longest = max((len(p[0]) for p in model.pieces), default=1)
     scores = sorted({s for _, s, _ in model.pieces}, reverse=True)
@@ -198,7 +226,8 @@ def _known(found: pa.Table) -> dict[str, bytes]:
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece."""
+    """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece. Rows that
+    repeat an id or a text stay separate rows; an empty table gives an empty result."""
     spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
     blocks = BLOCKS * int(spark.conf.get("spark.sql.shuffle.partitions"))

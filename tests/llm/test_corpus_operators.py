@@ -8,6 +8,7 @@ import hashlib
 import json
 import os
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -166,6 +167,19 @@ def test_line_field_marginals_are_those_of_all_labellings():
     assert pairs == pytest.approx(total)
 
 
+def test_lines_of_mixed_texts_get_labels_of_their_own(spark):
+    rng = random.Random(10)
+    good = lambda: "\n".join(words(rng, 9) + "." for _ in range(rng.randint(2, 6)))
+    bad = lambda: "\n".join("CLICK $$$ ### !!! 100% " * rng.randint(1, 3) for _ in range(rng.randint(2, 6)))
+    df = spark.createDataFrame([(i, bad() if i % 5 == 0 else good()) for i in range(200)], "id long, text string")
+    field = line_quality.fit_on(df, spark.range(200).selectExpr("id", "CAST(id % 5 > 0 AS INT) AS quality"))
+    for _ in range(20):
+        parts = [(good(), 1), (bad(), 0)][::rng.choice([1, -1])]
+        x = np.array(line_quality.line_features("\n".join(p for p, _ in parts).encode()))
+        p, _ = field.marginals(line_quality.with_neighbours(x, np.array([len(x)])), np.array([len(x)]))
+        assert ((p > 0.5) == np.concatenate([np.full(t.count("\n") + 1, label) for t, label in parts])).mean() > 0.8
+
+
 def test_edited_items_are_found_and_others_are_not():
     rng = random.Random(4)
     items = [words(rng, 40) for _ in range(8)]
@@ -179,6 +193,14 @@ def test_edited_items_are_found_and_others_are_not():
     assert not list(finder.find(words(rng, 400, "amber copper velvet marble".split())))
 
 
+def test_odd_rows_hold_no_item(spark, odd):
+    items = spark.createDataFrame([(1, "the cat sat on the mat"), (2, None), (3, "")], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(odd, items)
+    assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 7]
+    assert decontaminate.drop_contaminated(odd.where("false"), items).count() == 0
+    assert decontaminate.drop_contaminated(odd, items.where("false")).count() == odd.count()
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("a.com", "/x/y", "allow"), ("b.a.com", "", "block"), ("org", "/", "block")]
     urls = [f"http://{h}{p}" for h in ("com", "A.com", "b.a.com", "ca.com", "d.b.a.com", "z.org", "net") for p in ("", "/", "/x/", "/x/y?q", "/x/yz#f")]
@@ -200,6 +222,17 @@ def test_pieces_are_the_librarys(odd, tokenizers):
         assert r.text == (ODD[r.doc_id] or "")
 
 
+def test_words_of_any_length_are_encoded_whole(spark, tokenizers):
+    import sentencepiece
+
+    data = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("etaoin shr", k=30_000)), "".join(rng.choices("etaoinshr", k=1_100_000)), "a " + "=" * 20_001 + "b", " " * 12_000, "é" * 10_001]
+    model, theirs = pieces.PieceModel.parse(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+    for r in pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).collect():
+        assert r.piece_ids == theirs.encode(texts[r.doc_id])
+
+
 def test_unigram_pieces_have_the_best_summed_score(spark):
     rng = random.Random(8)
     stock = ["▁", "a", "b", "▁a", "ab", "ba", "aab", "bb", "▁ab", "abab"]
@@ -274,6 +307,29 @@ def test_one_row_of_each_component_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, x), (5, y), (7, z), (None, w)], key=str)
 
 
+def test_base_counts_are_those_of_plain_counting():
+    rng = random.Random(11)
+    for _ in range(200):
+        text = "".join(rng.choice(["a ", "b ", "é\t", "\n", "a b c ", "#$", "\x0b", "日 "]) for _ in range(rng.randint(0, 60)))
+        found = re.findall("[^\x20\x09-\x0d]+", text)
+        windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+        inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0d]", line)]
+        want = (len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
+        assert divergence.base_counts(text.encode(), text.encode().split()) == want
+
+
+def test_long_words_tell_languages_apart(spark):
+    # two invented languages whose common words have more than six bytes each
+    rng = random.Random(12)
+    stock = {"xx": "который человек сегодня работать".split(), "yy": "видимость прекрасно однажды страница".split()}
+    docs = spark.createDataFrame([(i, words(rng, 80, stock[lang]), lang) for i in range(60) for lang in ["xx" if i % 2 else "yy"]], "doc_id long, text string, lang string")
+    refs = divergence.references(docs)
+    assert {w.decode() for w in refs.words} == {w for ws in stock.values() for w in ws}
+    text = words(rng, 80, stock["xx"]).encode()
+    assert refs.divergence(text, text.split())[1] < 0.2 and divergence.distances(np.eye(9)[0], refs.word_counts).min() >= 0
+
+
 def test_rules_count_repeats_and_measure_divergence(spark):
     rng = random.Random(7)
     rows = [(i, words(rng, 80) + "\nline\nline", "en") for i in range(40)] + [(90, " ".join("$$#%" for _ in range(80)), None), (91, "a b c " * 30, None)]
