@@ -4,6 +4,10 @@ Each stage takes (spark, docs, sf_dir) and returns the documents it keeps, with
 columns unchanged; the last returns ids. ``sf_dir`` holds the tables that stages learn from
 or compare with. Between stages the documents are written to the shared folder and read
 again, so a lost executor never sends a stage back to the start.
+
+Every stage judges row by row: a null text counts as an empty one, repeated rows and null ids are
+rows like others, and an empty table gives an empty result. Of repeated rows, the near-duplicate
+stage keeps one.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import decontaminate, language, pieces, simhash, toxicity
 from marquee.llm.common import id_and_text, is_held_out, keep_rows
-from marquee.session import land
+from marquee.session import keep_latest, land, made_paths
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +66,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Piece ids of all documents that every stage keeps."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Piece ids of all documents that every stage keeps. Once a stage's result is stored, what it
+    was made from is deleted."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), len(made_paths())
     for name, stage in STAGES:
         docs = land(stage(spark, docs, sf_dir), name)
+        keep_latest(spark, before)
     return docs

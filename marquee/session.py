@@ -7,11 +7,20 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+_made = threading.local()
+
+
+def made_paths() -> list[str]:
+    """Scratch paths that this thread has been given, oldest first."""
+    if not hasattr(_made, "paths"):
+        _made.paths = []
+    return _made.paths
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,7 +37,21 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the shared folder for one run of one job."""
-    return f"{shared_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex}"
+    made_paths().append(path)
+    return path
+
+
+def keep_latest(spark: SparkSession, since: int) -> None:
+    """Delete what was stored at scratch paths given after the first ``since``, all but the latest.
+
+    For jobs of several steps, each of which reads only what the one before it stored.
+    """
+    paths = made_paths()
+    for path in paths[since:-1]:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    del paths[since:-1]
 
 
 def materialize(df, purpose: str = "result"):
