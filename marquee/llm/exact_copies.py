@@ -27,7 +27,7 @@ from marquee.llm.common import as_bytes, id_and_text
 from marquee.session import land
 
 #: Bytes of text that a trie holds before it is emptied.
-HELD = 64 << 20
+HELD = 24 << 20
 
 
 class Node:
