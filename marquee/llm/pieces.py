@@ -11,13 +11,15 @@ over a word's edges then picks its pieces:
 
 Characters without a piece become their UTF-8 bytes' pieces. Words repeat, so each different
 word of the corpus is encoded once. Documents are put into blocks, and the ids of a block's
-words are sent to it.
+words are sent to it. Texts are moved once, compressed, and read both for the words in them
+and to put the ids together.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -28,15 +30,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import id_and_text
-from marquee.session import land
 
 SPACE = "▁"
 #: Blocks of documents per shuffle partition. A task holds the words of one block.
 BLOCKS = 1
 #: Partitions of the lattice per shuffle partition: a word has many more edges than letters.
 LATTICE = 4
-#: Letters of the longest word that gets a lattice.
+#: Letters of the longest word that gets a lattice. The library needs less memory for longer ones.
 LONG = 10_000
+#: Bytes of rows that are compressed together, over all blocks.
+PACK = 32 << 20
 
 
 @dataclass
@@ -152,34 +155,70 @@ def _best_path(edges: Column, size: Column, scores: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), first, back, lambda state: state["taken"])
 
 
-def _encode_long(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``words`` (word) -> (word, ids) by the SentencePiece library, which needs less memory for a
-    word of very many letters than a lattice does."""
-    data = model.data
+class _Ids(dict):
+    """Words with their ids as 32-bit integers. Words too long for a lattice are encoded when asked for."""
+
+    def __init__(self, model: bytes):
+        self.model, self.library = model, None
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) <= LONG:
+            raise KeyError(word)
+        if self.library is None:
+            from sentencepiece import SentencePieceProcessor
+            from sentencepiece import sentencepiece_model_pb2 as proto
+
+            m = proto.ModelProto()
+            m.ParseFromString(self.model)
+            m.normalizer_spec.add_dummy_prefix = False  # a word brings its own space
+            self.library = SentencePieceProcessor(model_proto=m.SerializeToString())
+        return np.array(self.library.encode(word.replace(SPACE, " ")), "<i4").tobytes()
+
+    def add(self, found: pa.Table) -> None:
+        ids = found.column("ids").combine_chunks()
+        cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
+        self.update((w, flat[a:b]) for w, a, b in zip(found.column("word").to_pylist(), cuts, cuts[1:], strict=False))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """``rows`` as (block, packed): many rows of a block in one compressed Arrow stream, so that
+    they take less room on the way to it."""
+    columns = [c for c in rows.columns if c != "block"]
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        block = table.column("block").to_numpy()
+        order = np.argsort(block, kind="stable")
+        numbers, starts = np.unique(block[order], return_index=True)
+        table, streams = table.select(columns).take(order), []
+        for a, b in zip(starts, [*starts[1:], len(block)], strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+                out.write_table(table.slice(a, b - a))
+            streams.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(streams, pa.binary())], ["block", "packed"])
 
     def run(batches):
-        from sentencepiece import SentencePieceProcessor
-        from sentencepiece import sentencepiece_model_pb2 as proto
-
-        m = proto.ModelProto()
-        m.ParseFromString(data)
-        m.normalizer_spec.add_dummy_prefix = False  # a word brings its own space
-        library = SentencePieceProcessor(model_proto=m.SerializeToString())
+        held, size = [], 0
         for b in batches:
-            ids = [library.encode(w.replace(SPACE, " ")) for w in b.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            if held and size + b.nbytes > PACK:
+                yield pack(held)
+                held, size = [], 0
+            held.append(b)
+            size += b.nbytes
+        if size:
+            yield pack(held)
 
-    return words.select("word").mapInArrow(run, "word string, ids array<int>")
+    return rows.mapInArrow(run, "block int, packed binary")
 
 
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``words`` (word), each once -> (word, ids)."""
-    if model.data:
-        return _lattice(words.where(F.length("word") <= LONG), model).union(_encode_long(words.where(F.length("word") > LONG), model))
-    return _lattice(words, model)
+def _unpacked(rows: pa.Table) -> Iterator[pa.Table]:
+    for stream in rows.column("packed"):
+        yield pa.ipc.open_stream(stream.as_buffer()).read_all()
 
 
-def _lattice(words: DataFrame, model: PieceModel) -> DataFrame:
+def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """``words`` (word, blocks), each word once -> (word, blocks, ids)."""
     spark = words.sparkSession
     longest = max((len(p[0]) for p in model.pieces), default=1)
     scores = sorted({s for _, s, _ in model.pieces}, reverse=True)
@@ -187,16 +226,14 @@ def _lattice(words: DataFrame, model: PieceModel) -> DataFrame:
     if longest > 63 or len(scores) >= 1 << 18 or any(i >= 1 << 18 for _, _, i in model.pieces):
         raise ValueError("too large a model for packed edges")
     table = spark.createDataFrame([(p, rank[s], i) for p, s, i in model.pieces], "piece string, rank int, id int")
-    # dealt by word, so that its edges are grouped where they are made
-    parts = LATTICE * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spots = (words.select("word").repartition(parts, "word")
-             .select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
-             .select("word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
-             .withColumn("piece", F.substring("word", F.col("at") + 1, F.col("size"))))
+    spots = (words.select("word", "blocks", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("at"))
+             .select("word", "blocks", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("at")))).alias("size"))
+             .select("word", "at", "size", F.substring("word", F.col("at") + 1, F.col("size")).alias("piece"),
+                     F.when((F.col("at") == 0) & (F.col("size") == 1), F.col("blocks")).alias("blocks")))  # with one edge only
     none = (1 << 18) - 1  # the id of a character without a piece
     edges = (spots.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")  # one model's pieces
-             .select("word", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
-             .groupBy("word").agg(F.collect_list("edge").alias("edges")))
+             .select("word", "blocks", _pack(F.coalesce("rank", F.lit(len(scores))), F.col("at"), F.col("size"), F.coalesce("id", F.lit(none))).alias("edge"))
+             .groupBy("word").agg(F.collect_list("edge").alias("edges"), F.first("blocks", ignorenulls=True).alias("blocks")))
     if model.unigram:  # a character without a piece scores ten less than the worst piece
         listed = F.split(F.lit(",".join(map(repr, [*scores, min(scores, default=0.0) - 10]))), ",").cast("array<double>")
         taken = _best_path(F.col("edges"), F.length("word"), listed)
@@ -210,56 +247,53 @@ def _lattice(words: DataFrame, model: PieceModel) -> DataFrame:
             ids, F.conv(F.substring(raw(at), k, F.lit(2)), 16, 10).cast("int") + 1))
     else:
         spelled = lambda at: F.array(F.lit(model.unknown))
-    taken = edges.select("word", in_order.alias("taken"))
+    taken = edges.select("word", "blocks", in_order.alias("taken"))
     unknown = F.flatten(F.transform("taken", lambda e: F.when(_id(e) == none, spelled(_at(e))).otherwise(F.array(_id(e)))))
-    return taken.select("word", F.when(F.exists("taken", lambda e: _id(e) == none), unknown)
+    return taken.select("word", "blocks", F.when(F.exists("taken", lambda e: _id(e) == none), unknown)
                         .otherwise(F.transform("taken", _id)).alias("ids"))
 
 
-def _known(found: pa.Table) -> dict[str, bytes]:
-    """Words with their ids as 32-bit integers."""
-    if not found.num_rows:
-        return {}
-    ids = found.column("ids").combine_chunks()
-    cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
-    return {w: flat[a:b] for w, a, b in zip(found.column("word").to_pylist(), cuts, cuts[1:], strict=False)}
-
-
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece. Rows that
     repeat an id or a text stay separate rows; an empty table gives an empty result."""
     spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
+    kind = rows.schema["id"].dataType.simpleString()
     blocks = BLOCKS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = model.parts.findall
     words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
 
     # a number, not a plan's choice: both sides of the cogroup below are dealt alike
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    rows = _packed(rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))).repartition(blocks, "block")
+    data, longest = model.data, LONG if model.data else float("inf")
 
     def vocabulary(texts: pa.Table) -> pa.Table:
         """The different words of a block."""
         found: set[str] = set()
-        for t in texts.column("text"):
-            found.update(words_of(t.as_py() or ""))
-        return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(list(found), pa.string())})
-
-    kind = rows.schema["id"].dataType.simpleString()
+        for part in _unpacked(texts):
+            for t in part.column("text"):  # one at a time, to save memory
+                found.update(words_of(t.as_py() or ""))
+        found = sorted(w for w in found if len(w) <= longest)
+        return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(found, pa.string())})
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
-        get = _known(found).__getitem__
-        text = (t.as_py() for t in texts.column("text"))  # one at a time, to save memory
-        out = [b"".join(map(get, words_of(t))) if t else b"" for t in text]
-        offsets = np.append(0, np.cumsum([len(o) // 4 for o in out]))
-        return pa.table({"id": texts.column("id"), "piece_ids": pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))})
-
-    # each word once, with the blocks that want it: stored, as the lattice needs the word alone
-    words = land(rows.groupBy("block").applyInArrow(vocabulary, "block int, word string")
-                 .groupBy("word").agg(F.collect_list("block").alias("blocks")), "words")
-    encoded = words.join(encode_words(words, model), "word").select(F.explode("blocks").alias("of_block"), "word", "ids")
-    both = rows.groupBy("block").cogroup(encoded.groupBy("of_block"))
+        known, done = _Ids(data), []
+        for part in _unpacked(found):
+            known.add(part)
+        for part in _unpacked(texts):
+            out = [b"".join(map(known.__getitem__, words_of(t.as_py()))) if t.as_py() else b"" for t in part.column("text")]
+            offsets = np.append(0, np.cumsum([len(o) // 4 for o in out]))
+            done.append(pa.table({"id": part.column("id"), "piece_ids": pa.ListArray.from_arrays(
+                pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))}))
+        return pa.concat_tables(done)
+
+    # each word once, with the blocks that want it, and dealt so that its edges are grouped where they are made
+    words = (rows.groupBy("block").applyInArrow(vocabulary, "block int, word string")
+             .repartition(LATTICE * int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
+             .groupBy("word").agg(F.collect_list("block").alias("blocks")))
+    encoded = _packed(encode_words(words, model).select(F.explode("blocks").alias("block"), "word", "ids"))
+    both = rows.groupBy("block").cogroup(encoded.groupBy("block"))
     return both.applyInArrow(assemble, f"id {kind}, piece_ids array<int>").withColumnRenamed("id", id_col)
 
 
