@@ -26,6 +26,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ LATTICE = 4
 #: Letters of the longest word that gets a lattice. The library needs less memory for longer ones.
 LONG = 10_000
 #: Bytes of rows that are compressed together, over all blocks.
-PACK = 32 << 20
+PACK = 8 << 20
 
 
 @dataclass
@@ -155,13 +156,42 @@ def _best_path(edges: Column, size: Column, scores: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), first, back, lambda state: state["taken"])
 
 
+_RUNS = re.compile(" *[^ ]+| +")
+
+
+def _units(text: str) -> list[str]:
+    """Texts cut before every run of spaces, where no piece goes on, each without its first space."""
+    text = text.replace(SPACE, " ")  # the model takes them for the same
+    if "  " in text or text.startswith(" "):
+        return [u[1:] for u in _RUNS.findall(" " + text)]
+    return text.split(" ")
+
+
 class _Ids(dict):
-    """Words with their ids as 32-bit integers. Words too long for a lattice are encoded when asked for."""
+    """Units with their ids as 32-bit integers, put together from words when first asked for.
+
+    A word after one space is kept as the unit it makes, others under names that no unit has.
+    Words too long for a lattice are encoded here, by the library.
+    """
+
+    def __init__(self, model: bytes, split):
+        self.model, self.split, self.library = model, split, None
+
+    @staticmethod
+    def _name(word: str) -> str:
+        return word[1:] if word[0] == SPACE else f"{SPACE}\n{word}"
 
-    def __init__(self, model: bytes):
-        self.model, self.library = model, None
+    def __missing__(self, unit: str) -> bytes:
+        ids = b"".join(map(self._of_word, self.split(SPACE + unit.replace(" ", SPACE))))
+        if len(unit) <= LONG:
+            self[unit] = ids
+        return ids
 
-    def __missing__(self, word: str) -> bytes:
+    def _of_word(self, word: str) -> bytes:
+        ids = self.get(self._name(word))
+        return self._of_long(word) if ids is None else ids
+
+    def _of_long(self, word: str) -> bytes:
         if len(word) <= LONG:
             raise KeyError(word)
         if self.library is None:
@@ -177,20 +207,22 @@ class _Ids(dict):
     def add(self, found: pa.Table) -> None:
         ids = found.column("ids").combine_chunks()
         cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
-        self.update((w, flat[a:b]) for w, a, b in zip(found.column("word").to_pylist(), cuts, cuts[1:], strict=False))
+        names = map(self._name, found.column("word").to_pylist())
+        self.update((n, flat[a:b]) for n, a, b in zip(names, cuts, cuts[1:], strict=False))
 
 
 def _packed(rows: DataFrame) -> DataFrame:
-    """``rows`` as (block, packed): many rows of a block in one compressed Arrow stream, so that
-    they take less room on the way to it."""
-    columns = [c for c in rows.columns if c != "block"]
+    """``rows`` as (block, packed): many rows for a block in one compressed Arrow stream, so that
+    they take less room on the way to it. A row goes to each of its ``blocks``."""
+    columns = [c for c in rows.columns if c != "blocks"]
 
     def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        block = table.column("block").to_numpy()
+        lists = table.column("blocks").combine_chunks()
+        block, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
         order = np.argsort(block, kind="stable")
         numbers, starts = np.unique(block[order], return_index=True)
-        table, streams = table.select(columns).take(order), []
+        table, streams = table.select(columns).take(row[order]), []
         for a, b in zip(starts, [*starts[1:], len(block)], strict=True):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
@@ -201,12 +233,14 @@ def _packed(rows: DataFrame) -> DataFrame:
     def run(batches):
         held, size = [], 0
         for b in batches:
-            if held and size + b.nbytes > PACK:
-                yield pack(held)
-                held, size = [], 0
-            held.append(b)
-            size += b.nbytes
-        if size:
+            step = max(1, b.num_rows * PACK // max(b.nbytes, 1))
+            for part in (b.slice(at, step) for at in range(0, b.num_rows, step)):
+                if held and size + part.nbytes > PACK:
+                    yield pack(held)
+                    held, size = [], 0
+                held.append(part)
+                size += part.nbytes
+        if held:
             yield pack(held)
 
     return rows.mapInArrow(run, "block int, packed binary")
@@ -261,28 +295,28 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     kind = rows.schema["id"].dataType.simpleString()
     blocks = BLOCKS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = model.parts.findall
-    words_of = lambda t: split(SPACE + t.replace(" ", SPACE))
 
     # a number, not a plan's choice: both sides of the cogroup below are dealt alike
-    rows = _packed(rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))).repartition(blocks, "block")
+    rows = _packed(rows.withColumn("blocks", F.array(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")))).repartition(blocks, "block")
     data, longest = model.data, LONG if model.data else float("inf")
 
     def vocabulary(texts: pa.Table) -> pa.Table:
         """The different words of a block."""
-        found: set[str] = set()
+        units: set[str] = set()
         for part in _unpacked(texts):
             for t in part.column("text"):  # one at a time, to save memory
-                found.update(words_of(t.as_py() or ""))
-        found = sorted(w for w in found if len(w) <= longest)
+                units.update(_units(t.as_py() or ""))
+        found = sorted({w for u in units for w in split(SPACE + u.replace(" ", SPACE)) if len(w) <= longest})
         return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(found, pa.string())})
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
-        known, done = _Ids(data), []
+        known, done = _Ids(data, split), []
         for part in _unpacked(found):
             known.add(part)
         for part in _unpacked(texts):
-            out = [b"".join(map(known.__getitem__, words_of(t.as_py()))) if t.as_py() else b"" for t in part.column("text")]
+            texts_here = (t.as_py() for t in part.column("text"))
+            out = [b"".join(map(known.__getitem__, _units(t))) if t else b"" for t in texts_here]
             offsets = np.append(0, np.cumsum([len(o) // 4 for o in out]))
             done.append(pa.table({"id": part.column("id"), "piece_ids": pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))}))
@@ -292,7 +326,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     words = (rows.groupBy("block").applyInArrow(vocabulary, "block int, word string")
              .repartition(LATTICE * int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
              .groupBy("word").agg(F.collect_list("block").alias("blocks")))
-    encoded = _packed(encode_words(words, model).select(F.explode("blocks").alias("block"), "word", "ids"))
+    encoded = _packed(encode_words(words, model))
     both = rows.groupBy("block").cogroup(encoded.groupBy("block"))
     return both.applyInArrow(assemble, f"id {kind}, piece_ids array<int>").withColumnRenamed("id", id_col)
 
@@ -301,11 +335,24 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", te
     """``encoded`` with ``text_col`` set to the text that the ids stand for; null for null."""
     pieces = {i: p.replace(SPACE, " ").encode() for p, _, i in model.pieces}
     pieces |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
-
-    @F.pandas_udf("string")
-    def text_of(column):
-        get = lambda i: pieces.get(i, b" \xe2\x81\x87 ")  # what the unknown piece is shown as
-        return column.map(lambda ids: None if ids is None else b"".join(map(get, ids.tolist()))[1:].decode("utf-8", "replace"))
+    top, unknown = max(pieces, default=-1) + 1, b" \xe2\x81\x87 "  # what the unknown piece is shown as
+    stock = [pieces.get(i, unknown) for i in range(top + 1)]
+    stock += [p[1:] for p in stock]  # as first pieces: without the space put before every text
+
+    @F.arrow_udf("string")
+    def text_of(column: pa.Array) -> pa.Array:
+        ids = pc.fill_null(column.values, top).to_numpy(zero_copy_only=False)
+        ids, at = np.where((ids < 0) | (ids > top), top, ids), column.offsets.to_numpy()
+        ids[at[:-1][np.diff(at) > 0]] += top + 1
+        spelled = pa.array(stock, pa.large_binary()).take(pa.array(ids))
+        _, ends, letters = spelled.buffers()  # pieces lie behind each other, so a text is a range of them
+        cuts = np.frombuffer(ends, "<i8")[at]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(cuts), letters])
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that spell no valid text
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return pc.if_else(column.is_valid(), texts, None)
 
     return encoded.withColumn(text_col, text_of(ids_col))
 

@@ -222,6 +222,27 @@ def test_pieces_are_the_librarys(odd, tokenizers):
         assert r.text == (ODD[r.doc_id] or "")
 
 
+def test_runs_of_spaces_and_line_breaks_are_encoded_whole(spark, tokenizers):
+    import sentencepiece
+
+    data = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(["a", "the", " ", "  ", "\n", ".", "▁", "7"], k=rng.randint(1, 12))) for _ in range(300)]
+    model, theirs = pieces.PieceModel.parse(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+    for r in pieces.decode(pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model), model).collect():
+        assert r.piece_ids == theirs.encode(texts[r.doc_id])
+        assert r.text == texts[r.doc_id].replace("▁", " ")
+
+
+def test_decoding_unknown_ids_and_cut_characters(spark, tokenizers):
+    model = pieces.PieceModel.parse((tokenizers / "piece_bpe_32k.model").read_bytes())
+    half = model.byte_ids["é".encode()[0]]
+    space = next(i for p, _, i in model.pieces if p == "▁")
+    rows = [(0, None), (1, []), (2, [space, half]), (3, [space, 10**6]), (4, [space])]
+    got = {r.n: r.text for r in pieces.decode(spark.createDataFrame(rows, "n int, piece_ids array<int>").coalesce(1), model).collect()}
+    assert got == {0: None, 1: "", 2: "\ufffd", 3: " ⁇ ", 4: ""}
+
+
 def test_words_of_any_length_are_encoded_whole(spark, tokenizers):
     import sentencepiece
 
