@@ -11,14 +11,16 @@ over a word's edges then picks its pieces:
 
 Characters without a piece become their UTF-8 bytes' pieces. Words repeat, so each different
 word of the corpus is encoded once. Documents are put into blocks, and the ids of a block's
-words are sent to it. Texts are moved once, compressed, and read both for the words in them
-and to put the ids together.
+words are sent to it. Common words, which nearly every block would ask for, are encoded first
+and sent to all tasks together. Texts are moved once, compressed, and read both for the words
+in them and to put the ids together.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -39,6 +41,10 @@ BLOCKS = 1
 LATTICE = 4
 #: Letters of the longest word that gets a lattice. The library needs less memory for longer ones.
 LONG = 10_000
+#: Most words whose ids every task holds. They save traffic only: ids are the same with any number.
+COMMON = 1 << 17
+#: Ids that are decoded at a time.
+DECODED = 1 << 20
 #: Bytes of rows that are compressed together, over all blocks.
 PACK = 8 << 20
 
@@ -167,15 +173,24 @@ def _units(text: str) -> list[str]:
     return text.split(" ")
 
 
+def _word_ids(encoded: pa.Table) -> Iterator[tuple[str, bytes]]:
+    """Words of ``encoded`` with their ids as 32-bit integers."""
+    for part in encoded.to_batches():
+        ids = part.column("ids")
+        cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
+        yield from ((w, flat[a:b]) for w, a, b in zip(part.column("word").to_pylist(), cuts, cuts[1:], strict=False))
+
+
 class _Ids(dict):
     """Units with their ids as 32-bit integers, put together from words when first asked for.
 
     A word after one space is kept as the unit it makes, others under names that no unit has.
-    Words too long for a lattice are encoded here, by the library.
+    ``common`` has the ids of words that were not sent. Words too long for a lattice are encoded
+    here, by the library.
     """
 
-    def __init__(self, model: bytes, split):
-        self.model, self.split, self.library = model, split, None
+    def __init__(self, model: bytes, split, common: dict[str, bytes]):
+        self.model, self.split, self.common, self.library = model, split, common, None
 
     @staticmethod
     def _name(word: str) -> str:
@@ -188,7 +203,9 @@ class _Ids(dict):
         return ids
 
     def _of_word(self, word: str) -> bytes:
-        ids = self.get(self._name(word))
+        ids = self.common.get(word)
+        if ids is None:
+            ids = self.get(self._name(word))
         return self._of_long(word) if ids is None else ids
 
     def _of_long(self, word: str) -> bytes:
@@ -205,10 +222,7 @@ class _Ids(dict):
         return np.array(self.library.encode(word.replace(SPACE, " ")), "<i4").tobytes()
 
     def add(self, found: pa.Table) -> None:
-        ids = found.column("ids").combine_chunks()
-        cuts, flat = (4 * ids.offsets.to_numpy()).tolist(), ids.values.to_numpy().astype("<i4").tobytes()
-        names = map(self._name, found.column("word").to_pylist())
-        self.update((n, flat[a:b]) for n, a, b in zip(names, cuts, cuts[1:], strict=False))
+        self.update((self._name(word), ids) for word, ids in _word_ids(found))
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -287,14 +301,38 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
                         .otherwise(F.transform("taken", _id)).alias("ids"))
 
 
-def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def common_words(rows: DataFrame, model: PieceModel, most: int) -> dict[str, bytes]:
+    """Up to ``most`` words with their ids: the commonest ones of the first documents, so that few
+    files are read for them."""
+    spark, split = rows.sparkSession, model.parts.findall
+
+    def count(batches):
+        for b in batches:
+            units, words = Counter(), Counter()
+            for t in b.column(0):
+                units.update(_units(t.as_py() or ""))
+            for u, n in units.items():
+                for w in split(SPACE + u.replace(" ", SPACE)):
+                    words[w] += n
+            yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in words.most_common(most) if len(w) <= LONG], pa.string())})
+
+    first = sorted({r.word for r in rows.select("text").mapInArrow(count, "word string").limit(most).collect()})
+    if not first:
+        return {}
+    words = spark.createDataFrame(pa.table({"word": first})).repartition("word").withColumn("blocks", F.array().cast("array<int>"))
+    return dict(_word_ids(encode_words(words, model).select("word", "ids").toArrow()))
+
+
+def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text", common: int = COMMON) -> DataFrame:
     """(id, piece_ids) for every row of ``docs``; null and empty texts have no piece. Rows that
-    repeat an id or a text stay separate rows; an empty table gives an empty result."""
+    repeat an id or a text stay separate rows; an empty table gives an empty result. Every task
+    holds the ids of up to ``common`` words."""
     spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     blocks = BLOCKS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     split = model.parts.findall
+    shared = spark.sparkContext.broadcast(common_words(rows, model, common) if common else {})
 
     # a number, not a plan's choice: both sides of the cogroup below are dealt alike
     rows = _packed(rows.withColumn("blocks", F.array(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")))).repartition(blocks, "block")
@@ -306,12 +344,12 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
         for part in _unpacked(texts):
             for t in part.column("text"):  # one at a time, to save memory
                 units.update(_units(t.as_py() or ""))
-        found = sorted({w for u in units for w in split(SPACE + u.replace(" ", SPACE)) if len(w) <= longest})
+        found = sorted({w for u in units for w in split(SPACE + u.replace(" ", SPACE)) if len(w) <= longest and w not in shared.value})
         return pa.table({"block": pa.array(texts.column("block").to_pylist()[:1] * len(found), pa.int32()), "word": pa.array(found, pa.string())})
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
-        known, done = _Ids(data, split), []
+        known, done = _Ids(data, split, shared.value), []
         for part in _unpacked(found):
             known.add(part)
         for part in _unpacked(texts):
@@ -339,10 +377,10 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", te
     stock = [pieces.get(i, unknown) for i in range(top + 1)]
     stock += [p[1:] for p in stock]  # as first pieces: without the space put before every text
 
-    @F.arrow_udf("string")
-    def text_of(column: pa.Array) -> pa.Array:
-        ids = pc.fill_null(column.values, top).to_numpy(zero_copy_only=False)
-        ids, at = np.where((ids < 0) | (ids > top), top, ids), column.offsets.to_numpy()
+    def spell(column: pa.Array) -> pa.Array:
+        start = column.offsets[0].as_py()
+        ids = pc.fill_null(column.values.slice(start, column.offsets[-1].as_py() - start), top).to_numpy(zero_copy_only=False)
+        ids, at = np.where((ids < 0) | (ids > top), top, ids), column.offsets.to_numpy() - start
         ids[at[:-1][np.diff(at) > 0]] += top + 1
         spelled = pa.array(stock, pa.large_binary()).take(pa.array(ids))
         _, ends, letters = spelled.buffers()  # pieces lie behind each other, so a text is a range of them
@@ -354,6 +392,16 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", te
             texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
         return pc.if_else(column.is_valid(), texts, None)
 
+    @F.arrow_udf("string")
+    def text_of(column: pa.Array) -> pa.Array:
+        done, start = [], 0
+        ends = column.offsets.to_numpy()[1:]
+        while start < len(column):  # some rows at a time, to save memory
+            stop = max(start + 1, int(np.searchsorted(ends, column.offsets[start].as_py() + DECODED, "right")))
+            done.append(spell(column.slice(start, stop - start)))
+            start = stop
+        return pa.concat_arrays(done) if done else pa.array([], pa.string())
+
     return encoded.withColumn(text_col, text_of(ids_col))
 
 

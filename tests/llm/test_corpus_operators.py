@@ -212,24 +212,27 @@ def test_longest_url_rule_decides(spark):
     assert url_rules.judge_urls(df, spark.createDataFrame([], "host string, path string, verdict string")).where("rule IS NULL").count() == len(urls)
 
 
-def test_pieces_are_the_librarys(odd, tokenizers):
+@pytest.mark.parametrize("common", [0, 3, pieces.COMMON])
+def test_pieces_are_the_librarys(odd, tokenizers, common):
     import sentencepiece
 
     data = (tokenizers / "piece_bpe_32k.model").read_bytes()
     model, theirs = pieces.PieceModel.parse(data), sentencepiece.SentencePieceProcessor(model_proto=data)
-    for r in pieces.decode(pieces.encode(odd, model), model).collect():
+    for r in pieces.decode(pieces.encode(odd, model, common=common), model).collect():
         assert r.piece_ids == theirs.encode(ODD[r.doc_id] or "")
         assert r.text == (ODD[r.doc_id] or "")
 
 
-def test_runs_of_spaces_and_line_breaks_are_encoded_whole(spark, tokenizers):
+@pytest.mark.parametrize("common", [0, 40])
+def test_runs_of_spaces_and_line_breaks_are_encoded_whole(spark, tokenizers, common, monkeypatch):
     import sentencepiece
 
     data = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    monkeypatch.setattr(pieces, "DECODED", 50)
     rng = random.Random(4)
     texts = ["".join(rng.choices(["a", "the", " ", "  ", "\n", ".", "▁", "7"], k=rng.randint(1, 12))) for _ in range(300)]
     model, theirs = pieces.PieceModel.parse(data), sentencepiece.SentencePieceProcessor(model_proto=data)
-    for r in pieces.decode(pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model), model).collect():
+    for r in pieces.decode(pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model, common=common), model).collect():
         assert r.piece_ids == theirs.encode(texts[r.doc_id])
         assert r.text == texts[r.doc_id].replace("▁", " ")
 
