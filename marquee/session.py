@@ -66,13 +66,14 @@ def materialize(df, purpose: str = "result"):
     return land(df, purpose)
 
 
-def land(df, purpose: str):
+def land(df, purpose: str, compression: str | None = None):
     """Write ``df`` once as Parquet under the shared folder and return the stored copy.
+    ``compression`` is a Parquet codec, by default the session's; zstd suits whole texts.
 
     Jobs that derive several outputs from a text input (CSV, JSON) parse it once this
     way; every later read is a columnar, column-pruned scan.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
