@@ -250,7 +250,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows are told apart by a number stored with them, so repeated and null ids are no
     exception. A row without an id is kept only where its component has no id at all.
     """
-    stored = land(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "documents")
+    stored = land(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "documents", "zstd")
     doc = F.col("doc")
     key = F.struct(doc[id_col].isNull().alias("unnamed"), doc[id_col].alias("id"), "row")
     rows = land(fingerprints(stored.select(key.alias("key"), doc[text_col].alias("text")), "key", "text", shingle), "fingerprints")
