@@ -44,7 +44,7 @@ LONG = 10_000
 #: Most words whose ids every task holds. They save traffic only: ids are the same with any number.
 COMMON = 1 << 17
 #: Ids that are decoded at a time.
-DECODED = 1 << 17
+DECODED = 1 << 20
 #: Bytes of rows that are compressed together, over all blocks.
 PACK = 8 << 20
 
@@ -340,7 +340,6 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     def vocabulary(texts: pa.Table) -> pa.Table:
         """The different words of a block."""
-        pa.default_memory_pool().release_unused()  # what the block before left
         units: set[str] = set()
         for part in _unpacked(texts):
             for t in part.column("text"):  # one at a time, to save memory
@@ -350,7 +349,6 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Put the ids of a block's words together again, text by text."""
-        pa.default_memory_pool().release_unused()
         known, done = _Ids(data, split, shared.value), []
         for part in _unpacked(found):
             known.add(part)
