@@ -377,12 +377,12 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", te
     stock = [pieces.get(i, unknown) for i in range(top + 1)]
     stock += [p[1:] for p in stock]  # as first pieces: without the space put before every text
 
-    def spell(column: pa.Array) -> pa.Array:
+    def spell(column: pa.Array, spellings: pa.Array) -> pa.Array:
         start = column.offsets[0].as_py()
         ids = pc.fill_null(column.values.slice(start, column.offsets[-1].as_py() - start), top).to_numpy(zero_copy_only=False)
         ids, at = np.where((ids < 0) | (ids > top), top, ids), column.offsets.to_numpy() - start
         ids[at[:-1][np.diff(at) > 0]] += top + 1
-        spelled = pa.array(stock, pa.large_binary()).take(pa.array(ids))
+        spelled = spellings.take(pa.array(ids))
         _, ends, letters = spelled.buffers()  # pieces lie behind each other, so a text is a range of them
         cuts = np.frombuffer(ends, "<i8")[at]
         texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(cuts), letters])
@@ -394,11 +394,11 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", te
 
     @F.arrow_udf("string")
     def text_of(column: pa.Array) -> pa.Array:
-        done, start = [], 0
+        done, start, spellings = [], 0, pa.array(stock, pa.large_binary())
         ends = column.offsets.to_numpy()[1:]
         while start < len(column):  # some rows at a time, to save memory
             stop = max(start + 1, int(np.searchsorted(ends, column.offsets[start].as_py() + DECODED, "right")))
-            done.append(spell(column.slice(start, stop - start)))
+            done.append(spell(column.slice(start, stop - start), spellings))
             start = stop
         return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
