@@ -22,7 +22,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.plans.ratings import is_late, merge_deliveries
 from marquee.sinks.table import AppendOnlyTable
@@ -53,6 +53,19 @@ def with_trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state is split in at most ``state_partitions``, by default the session's
+    shuffle partitions. Every batch loads and stores all of them, however few rows it has, and a
+    restart keeps the number that the checkpoint names."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(usual), state_partitions or int(usual))))
+    try:
+        return writer.start()  # takes its own copy of the session's settings
+    finally:
+        spark.conf.set(key, usual)
+
+
 def _commit_id(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """Name of a batch's commit: batch numbers start again with a new checkpoint, but the
     id that Spark keeps in the checkpoint belongs to one stream for good."""
@@ -173,6 +186,7 @@ def start_hourly_windows(
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly windows appended to a Parquet folder (exactly once via the file sink log)."""
     agg = hourly_windows(delivery_stream(spark, source, files_per_batch), watermark)
@@ -182,4 +196,4 @@ def start_hourly_windows(
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, available_now, interval).start()
+    return start_stateful(spark, with_trigger(writer, available_now, interval), state_partitions)

@@ -100,6 +100,15 @@ def test_hourly_windows_drop_events_behind_the_watermark(spark, tmp):
     assert got == {(h(0), 2), (h(1), 1), (h(2), 1), (h(3), 1), (h(6), 1)}
 
 
+def test_state_is_split_as_asked(spark, tmp):
+    src, ckpt = os.path.join(tmp, "in"), os.path.join(tmp, "ckpt")
+    write_deliveries(spark, src, FILES[:1])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    start_hourly_windows(spark, src, os.path.join(tmp, "out"), ckpt, state_partitions=2).awaitTermination()
+    assert sorted(d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_merge_reads_only_the_id_ranges_of_the_batch(spark, tmp):
     table = os.path.join(tmp, "table")
     first = spark.createDataFrame([(i, 1, 1, 3.0, h(0), h(0)) for i in range(0, 40)], RATINGS_SCHEMA)
