@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.plans.ratings import is_late
-from marquee.streaming.ratings import EPOCH, clock_micros, delivery_stream, with_trigger
+from marquee.streaming.ratings import EPOCH, clock_micros, delivery_stream, start_stateful, with_trigger
 
 HOUR = 3_600_000_000
 BURST = "user_id long, started long, ended long, n_ratings long"
@@ -51,7 +51,8 @@ def finished(events: list[tuple[int, int, bool]], started: int, n: int, before:
 
 
 def start_bursts(spark: SparkSession, source: str, output: str, checkpoint: str, size: int = 3, span_minutes: int = 60,
-                 files_per_batch: int | None = None, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                 files_per_batch: int | None = None, available_now: bool = True, interval: str = "1 minute",
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append every burst that is over to the Parquet folder ``output``; restartable."""
     if size < 2:
         raise ValueError("a burst has two events or more")
@@ -69,14 +70,15 @@ def start_bursts(spark: SparkSession, source: str, output: str, checkpoint: str,
             state.setTimeoutTimestamp(max((ordered[0][0] + HOUR + span) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame([(key[0], *b) for b in out], columns=["user_id", "started", "ended", "n_ratings"]).astype("int64")
+        if out:  # most users have no burst in a batch
+            yield pd.DataFrame([(key[0], *b) for b in out], columns=["user_id", "started", "ended", "n_ratings"], dtype="int64")
 
     # deliveries come in order; a second's delay keeps those that arrive at the same time as the last
     events = (delivery_stream(spark, source, files_per_batch).withColumn("received", F.timestamp_micros(clock_micros("received_at")))
               .withWatermark("received", "1 second").where(~is_late(1)).select("user_id", "rating_id", clock_micros("rated_at").alias("rated"), "received"))
     bursts = events.groupBy("user_id").applyInPandasWithState(update, BURST, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     writer = bursts.writeStream.outputMode("append").format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now, interval).start()
+    return start_stateful(spark, with_trigger(writer, available_now, interval), state_partitions)
 
 
 def all_bursts(spark: SparkSession, output: str, checkpoint: str, size: int = 3, span_minutes: int = 60) -> DataFrame:
