@@ -139,3 +139,10 @@ def test_json_ingest_round_trip_on_odd_rows(spark, odd_folder, tmp):
     assert got.columns == DOCS_SCHEMA.names
     assert dict(got.dtypes) == dict(src.dtypes)
     assert bag(got.collect()) == bag(src.collect())
+
+
+def test_large_csv_parts_are_split(spark, tmp):
+    write_csv(spark.range(120_000).coalesce(1), f"{tmp}/many")
+    assert len([f for f in os.listdir(f"{tmp}/many") if f.endswith(".csv")]) == 3
+    write_csv(spark.range(120_000), f"{tmp}/one", single_file=True)
+    assert len([f for f in os.listdir(f"{tmp}/one") if f.endswith(".csv")]) == 1
