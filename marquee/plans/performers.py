@@ -15,6 +15,7 @@ def separation(records: DataFrame, start: str | None = None) -> DataFrame:
 
     Performers are reached film by film: one round finds everyone who shares a film with those
     found in the round before. Pairs of performers are never built, however large a cast is.
+    The joins are merges: broadcasts would send everyone found through the driver, round by round.
     """
     names = F.array_distinct(F.transform("cast", lambda n: F.trim(n)))
     cast = records.select(F.monotonically_increasing_id().alias("record"), names.alias("names")).select("record", F.explode("names").alias("performer"))
@@ -27,12 +28,12 @@ def separation(records: DataFrame, start: str | None = None) -> DataFrame:
     newest, open_, steps = reached, cast, 0
     while not newest.isEmpty():
         steps += 1
-        films = open_.join(newest, "performer", "left_semi").select("record").distinct()
-        met = open_.join(films, "record", "left_semi").select("performer").distinct()
-        newest = land(met.join(reached, "performer", "left_anti").withColumn("steps", F.lit(steps)), "reached")
-        open_ = land(open_.join(films, "record", "left_anti"), "casts")  # a film leads nowhere twice
+        films = open_.join(newest.hint("merge"), "performer", "left_semi").select("record").distinct()
+        met = open_.join(films.hint("merge"), "record", "left_semi").select("performer").distinct()
+        newest = land(met.join(reached.hint("merge"), "performer", "left_anti").withColumn("steps", F.lit(steps)), "reached")
+        open_ = land(open_.join(films.hint("merge"), "record", "left_anti"), "casts")  # a film leads nowhere twice
         reached = reached.union(newest)
-    return found.join(reached, "performer", "left").select("performer", "n_records", "steps")
+    return found.join(reached.hint("merge"), "performer", "left").select("performer", "n_records", "steps")
 
 
 def performer_separation(spark: SparkSession, folder: str) -> DataFrame:

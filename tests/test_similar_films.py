@@ -109,3 +109,9 @@ def test_steps_between_performers(spark, start):
 def test_performers_of_the_tables(spark, sf001):
     rows = performers.performer_separation(spark, sf001).collect()
     assert sum(r.steps == 0 for r in rows) == 1 and len({r.performer for r in rows}) == len(rows)
+
+
+def test_separation_sends_no_performers_through_the_driver(spark):
+    got = performers.separation(spark.createDataFrame([(["a", "b"],), (["b", "c"],)], "cast array<string>"), "a")
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 0), ("b", 2, 1), ("c", 1, 2)]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
