@@ -115,3 +115,10 @@ def test_separation_sends_no_performers_through_the_driver(spark):
     got = performers.separation(spark.createDataFrame([(["a", "b"],), (["b", "c"],)], "cast array<string>"), "a")
     assert sorted(map(tuple, got.collect())) == [("a", 1, 0), ("b", 2, 1), ("c", 1, 2)]
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_films_of_one_user_take_no_place_from_shared_ones(spark):
+    """Made-up likes: three users share films 1 and 2, and each likes 200 films of their own."""
+    likes = [(u, m, 5.0) for u in range(3) for m in (1, 2, *range(1000 * (u + 1), 1000 * (u + 1) + 200))]
+    got = similar_films.liked_together(spark.createDataFrame(likes, "user_id long, movie_id long, rating double"), few=1)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 3, 1.0), (2, 1, 1, 3, 1.0)]
