@@ -248,14 +248,29 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with exactly one row of each component: one with the smallest id.
 
     Rows are told apart by a number stored with them, so repeated and null ids are no
-    exception. A row without an id is kept only where its component has no id at all.
+    exception. A row without an id is kept only where its component has no id at all. The rows
+    that stay are listed with a bit each, which is small enough to be sent to the texts.
     """
     stored = land(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "documents", "zstd")
     doc = F.col("doc")
     key = F.struct(doc[id_col].isNull().alias("unnamed"), doc[id_col].alias("id"), "row")
     rows = land(fingerprints(stored.select(key.alias("key"), doc[text_col].alias("text")), "key", "text", shingle), "fingerprints")
-    kept = land(_rooted(rows, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row"), "kept")
-    return stored.join(kept, "row", "left_semi").select("doc.*")
+    kept = _rooted(rows, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return _rows_listed(stored, land(_bitmaps(kept), "kept")).select("doc.*")
+
+
+def _bitmaps(rows: DataFrame) -> DataFrame:
+    """(bucket, bits): a bit for each ``row`` number, set for those in ``rows``."""
+    dealt = rows.select(F.bitmap_bucket_number("row").alias("bucket"), F.bitmap_bit_position("row").alias("at")).repartition("bucket")
+    return dealt.groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits"))
+
+
+def _rows_listed(stored: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose ``row`` number has its bit set in ``bitmaps``."""
+    at = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = stored.withColumn("bucket", F.bitmap_bucket_number("row")).join(bitmaps, "bucket")
+    return found.where(F.getbit(byte, at.bitwiseAND(F.lit(7)).cast("int")) == 1)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

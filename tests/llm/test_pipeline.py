@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from marquee.llm import simhash
 from marquee.llm.common import is_held_out
 from marquee.session import made_paths
 
@@ -63,3 +64,23 @@ def test_held_out_rows_are_a_third_by_checksum(spark):
 
     rows = spark.range(300).select("id", is_held_out("id").alias("h")).collect()
     assert all(r.h == (zlib.crc32(str(r.id).encode()) % 3 == 1) for r in rows) and 60 < sum(r.h for r in rows) < 140
+
+
+def test_texts_are_not_shuffled_to_drop_near_duplicates(spark):
+    """The list of rows that stay is too long to be sent as numbers here, but not as bits."""
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(STOCK["xx"], k=20)) + f" {i}" for i in range(6000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:50])], "doc_id long, text string").coalesce(1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    try:
+        single = simhash.drop_near_duplicates(docs, max_bits=0)
+        plan = single._jdf.queryExecution().executedPlan().toString()
+        kept = {r.doc_id for r in single.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    first = {}
+    for r in simhash.fingerprints(docs).collect():
+        first[r.fp] = min(r.id, first.get(r.fp, r.id))
+    assert kept == set(first.values())
