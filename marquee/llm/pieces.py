@@ -28,7 +28,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ LATTICE = 4
 LONG = 10_000
 #: Most words whose ids every task holds. They save traffic only: ids are the same with any number.
 COMMON = 1 << 17
-#: Ids that are decoded at a time.
+#: Ids of a text that are decoded at a time.
 DECODED = 1 << 20
 #: Bytes of rows that are compressed together, over all blocks.
 PACK = 8 << 20
@@ -371,38 +370,18 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
 def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
     """``encoded`` with ``text_col`` set to the text that the ids stand for; null for null."""
-    pieces = {i: p.replace(SPACE, " ").encode() for p, _, i in model.pieces}
-    pieces |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
-    top, unknown = max(pieces, default=-1) + 1, b" \xe2\x81\x87 "  # what the unknown piece is shown as
-    stock = [pieces.get(i, unknown) for i in range(top + 1)]
-    stock += [p[1:] for p in stock]  # as first pieces: without the space put before every text
-
-    def spell(column: pa.Array, spellings: pa.Array) -> pa.Array:
-        start = column.offsets[0].as_py()
-        ids = pc.fill_null(column.values.slice(start, column.offsets[-1].as_py() - start), top).to_numpy(zero_copy_only=False)
-        ids, at = np.where((ids < 0) | (ids > top), top, ids), column.offsets.to_numpy() - start
-        ids[at[:-1][np.diff(at) > 0]] += top + 1
-        spelled = spellings.take(pa.array(ids))
-        _, ends, letters = spelled.buffers()  # pieces lie behind each other, so a text is a range of them
-        cuts = np.frombuffer(ends, "<i8")[at]
-        texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(cuts), letters])
-        try:
-            texts = texts.cast(pa.string())
-        except pa.ArrowInvalid:  # ids that spell no valid text
-            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
-        return pc.if_else(column.is_valid(), texts, None)
-
-    @F.arrow_udf("string")
-    def text_of(column: pa.Array) -> pa.Array:
-        done, start, spellings = [], 0, pa.array(stock, pa.large_binary())
-        ends = column.offsets.to_numpy()[1:]
-        while start < len(column):  # some rows at a time, to save memory
-            stop = max(start + 1, int(np.searchsorted(ends, column.offsets[start].as_py() + DECODED, "right")))
-            done.append(spell(column.slice(start, stop - start), spellings))
-            start = stop
-        return pa.concat_arrays(done) if done else pa.array([], pa.string())
-
-    return encoded.withColumn(text_col, text_of(ids_col))
+    spelled = {i: p.replace(SPACE, " ").encode() for p, _, i in model.pieces}
+    spelled |= {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
+    unknown = " \u2047 ".encode()  # what the unknown piece is shown as
+    # a piece can be part of a character, so pieces are joined as bytes, each written as the Latin-1 letter of its number
+    latin = [spelled.get(i, unknown).decode("latin-1") for i in range(max(spelled, default=-1) + 1)]
+    table = F.split(F.lit("\u0100".join(latin)), "\u0100")
+    ids, most = F.col(ids_col), F.lit(DECODED)
+    spell = lambda part: F.array_join(F.transform(part, lambda i: F.get(table, i)), "", unknown.decode("latin-1"))
+    parts = F.transform(F.sequence(F.lit(1), F.size(ids), most), lambda start: spell(F.slice(ids, start, most)))
+    joined = F.encode(F.when(F.size(ids) <= most, spell(ids)).otherwise(F.array_join(parts, "")), "ISO-8859-1")
+    text = F.substring(joined, 2, (1 << 31) - 1).cast("string")  # without the space put before every text
+    return encoded.withColumn(text_col, F.make_valid_utf8(text))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:

@@ -246,6 +246,18 @@ def test_decoding_unknown_ids_and_cut_characters(spark, tokenizers):
     assert got == {0: None, 1: "", 2: "\ufffd", 3: " ⁇ ", 4: ""}
 
 
+def test_decoding_starts_no_python_worker(spark, tokenizers):
+    """Such a worker would hold the ids and texts of thousands of rows at a time."""
+    model = pieces.PieceModel.parse((tokenizers / "piece_bpe_32k.model").read_bytes())
+    rows = spark.sql("SELECT id, array(5) AS piece_ids FROM range(3)")
+    plan = pieces.decode(rows, model)._jdf.queryExecution().executedPlan()
+    names = [plan.nodeName()]
+    while plan.children().size():
+        plan = plan.children().apply(0)
+        names.append(plan.nodeName())
+    assert not [n for n in names if "Python" in n or "Arrow" in n]
+
+
 def test_words_of_any_length_are_encoded_whole(spark, tokenizers):
     import sentencepiece
 
